@@ -1,0 +1,37 @@
+"""Shared scratch space, so that intermediate results outlive any executor."""
+
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_setup = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder under the cluster's ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    with _setup:
+        named = spark.conf.get(CHECKPOINT_SETTING, None)
+        if context.getCheckpointDir() is None:
+            if not named and not context.master.startswith("local"):
+                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that executors share")
+            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="loanbook-"))
+        return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, unused path in the shared folder."""
+    return f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, for a result that is read several times."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
