@@ -68,24 +68,27 @@ def recommend_terms(
 def choose_terms(clients: DataFrame, model: LinearModel, recovery: float) -> DataFrame:
     """Per client, the ``current`` and the ``proposed`` terms with their risk and earning.
 
-    A client is expected to want their usual amount, as far as the limit allows.
+    A client is expected to use the same share of a new limit as of the old one. Risk is still
+    measured against the old limit, which stands for what the client can bear: granting a higher
+    one does not make anyone safer.
     """
-    wanted = F.coalesce("usual_amount", F.col("credit_limit") * ASSUMED_LIMIT_USE)
-    limit = F.ceil(F.col("credit_limit") * F.col("factor")).cast("double")
-    rate = F.col("interest_rate").cast("double") + F.col("step")
+    usual = F.coalesce("usual_amount", F.col("credit_limit") * ASSUMED_LIMIT_USE)
+    offered = {
+        "new_limit": F.ceil(F.col("credit_limit") * F.col("factor")).cast("double"),
+        "interest_rate": F.col("interest_rate").cast("double") + F.col("step"),
+        "loan_amount": usual * F.col("factor"),
+        "change": F.abs(F.col("factor") - 1) + F.abs("step") / 100,
+    }
     offers = (
         clients.withColumn("factor", F.explode(F.lit(list(LIMIT_FACTORS))))
         .withColumn("step", F.explode(F.lit(list(RATE_STEPS))))
-        .withColumns(
-            {"credit_limit": limit, "interest_rate": rate, "loan_amount": F.least(wanted, limit)}
-        )
+        .withColumns(offered)
         .where((F.col("interest_rate") > 0) | (F.col("step") == 0))
         .withColumn("risk", model.probability(risk_features()))
         .withColumn("earning", _expected_earning(recovery))
-        .withColumn("change", F.abs(F.col("factor") - 1) + F.abs("step") / 100)
     )
     # Offers compare by their first fields: the safest wins, and among equals the least change.
-    offer = F.struct("risk", "change", "earning", "credit_limit", "interest_rate")
+    offer = F.struct("risk", "change", "earning", "new_limit", "interest_rate")
     menus = offers.groupBy("user_id").agg(
         F.min_by(offer, "change").alias("current"), F.collect_list(offer).alias("menu")
     )
@@ -107,10 +110,10 @@ def as_requests(choices: DataFrame, as_of: datetime) -> DataFrame:
         "user_id",
         F.lit(APPROVED).alias("status"),
         F.lit(None).cast("int").alias("batch"),
-        "proposed.credit_limit",
+        F.col("proposed.new_limit").alias("credit_limit"),
         "proposed.interest_rate",
         F.lit(None).cast("string").alias("denied_reason"),
-        F.col("current.credit_limit").alias("current_credit_limit"),
+        F.col("current.new_limit").alias("current_credit_limit"),
         F.col("current.interest_rate").alias("current_interest_rate"),
         F.col("current.risk").alias("current_default_probability"),
         F.col("proposed.risk").alias("default_probability"),

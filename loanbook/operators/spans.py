@@ -29,7 +29,7 @@ class Period:
         started = spans.where(F.col("start").isNotNull())
         return started.withColumns(bounds).where(F.col("start") < F.col("end"))
 
-    def daily_totals(self, spans: DataFrame, **totals: Column) -> DataFrame:
+    def daily_totals(self, spans: DataFrame, /, **totals: Column) -> DataFrame:
         """For every ``day``, additive aggregates over the spans that cover it; 0 if none do.
 
         A span adds its values on its first day and takes them back on its end day, so the

@@ -5,16 +5,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from loanbook.functions.csv_fields import QUOTING
+
 TIME_LAYOUT = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
-# RFC 4180 quoting. A null is an empty field and empty text is "".
+# A null is an empty field and empty text is "".
 CSV_LAYOUT = {
     "header": True,
     "encoding": "UTF-8",
-    "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    **QUOTING,
     **TIME_LAYOUT,
 }
 

@@ -5,15 +5,19 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 import loanbook
 from loanbook.sources import schemas
+from loanbook.sources.store import DELTA, Release
 
 TABLES = {t.name: t for t in vars(schemas).values() if isinstance(t, schemas.Table)}
 STATEMENTS = {file.stem: file for file in sorted(Path(loanbook.__path__[0]).glob("*/sql/*.sql"))}
@@ -78,6 +82,34 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in (result.select(*columns) if columns else result).collect()]
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The text that ``explain("formatted")`` prints."""
+    jvm = result.sparkSession._jvm
+    return jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_while_writing(table: str, label: str = "") -> Iterator[None]:
+    """Expect a job to die just after it writes ``table`` in a release whose label has ``label``."""
+    write = Release.replace
+
+    def write_and_stop(release: Release, name: str, rows: DataFrame) -> DataFrame:
+        written = write(release, name, rows)
+        if name.removesuffix(DELTA) == table and label in release.label:
+            raise Stopped("stopped midway")
+        return written
+
+    with (
+        mock.patch.object(Release, "replace", write_and_stop),
+        pytest.raises((Stopped, StreamingQueryException), match="stopped midway"),
+    ):
+        yield
+
+
 def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None:
     """The same rows in any order; doubles may differ by the noise of adding them up."""
 
