@@ -4,39 +4,69 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, TimestampNTZType
-
-from loanbook.functions.columns import all_labels, has_status
+from pyspark.sql.types import (
+    FractionalType,
+    IntegralType,
+    StringType,
+    StructField,
+    TimestampNTZType,
+)
+
+from loanbook.functions.columns import all_labels, any_of, has_status
 from loanbook.operators.joins import lookup
 from loanbook.operators.keyed import union_all
 from loanbook.policy import APPROVED, DEFAULT, DENIED, ONGOING, PAID
 from loanbook.sources.schemas import BORROWERS, LOANS, STAGED_LOANS, USER_DETAILS, Table
 
+VALUE_SLOTS = {
+    "whole": IntegralType,
+    "fractional": FractionalType,
+    "moment": TimestampNTZType,
+    "text": StringType,
+}
 
-def describe_columns(rows: DataFrame, table: Table) -> DataFrame:
-    """One row per column with its nulls, exact distinct values and range, from a single scan."""
 
-    def describe(name: str) -> Column:
-        def value_if(kind: type) -> Column:
-            return F.col(name) if isinstance(table.columns[name], kind) else F.lit(None)
+def describe_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per column of the named tables, with its nulls, exact distinct values and range.
 
-        number = value_if(NumericType).cast("double")
-        moment = value_if(TimestampNTZType).cast("timestamp_ntz")
-        return F.struct(
-            F.lit(table.name).alias("table_name"),
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.col(name).isNull()).alias("null_count"),
-            F.count_distinct(name).alias("distinct_count"),
+    Each table is scanned once and its cells are counted by value. That keeps the shuffled rows
+    narrow, where one distinct count per column would repeat every row with all its columns.
+    """
+    cells = union_all(_cells(name, rows) for name, rows in tables.items())
+    present = any_of(F.col(slot).isNotNull() for slot in VALUE_SLOTS)
+    number = F.coalesce(F.col("whole").cast("double"), "fractional")
+    return (
+        cells.groupBy("table_name", "column_name", *VALUE_SLOTS)
+        .agg(F.sum("rows").alias("rows"))
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.sum(F.when(~present, F.col("rows"))).alias("null_count"),
+            F.count_if(present).alias("distinct_count"),
             F.min(number).alias("min_number"),
             F.max(number).alias("max_number"),
-            F.min(moment).alias("earliest"),
-            F.max(moment).alias("latest"),
-            F.max(F.char_length(value_if(StringType))).alias("max_length"),
+            F.min("moment").alias("earliest"),
+            F.max("moment").alias("latest"),
+            F.max(F.char_length("text")).alias("max_length"),
         )
+    )
+
 
-    described = rows.agg(F.array(*map(describe, table.columns)).alias("columns"))
-    return described.select(F.inline("columns"))
+def _cells(table_name: str, rows: DataFrame) -> DataFrame:
+    """One row per cell, with the value in the slot for its type."""
+
+    def cell(field: StructField) -> Column:
+        slots = [
+            (F.col(field.name) if isinstance(field.dataType, family) else F.lit(None)).alias(slot)
+            for slot, family in VALUE_SLOTS.items()
+        ]
+        return F.struct(F.lit(field.name).alias("column_name"), *slots)
+
+    # A row of nulls that counts for nothing makes the columns of an empty table appear too.
+    blank = rows.sparkSession.range(1, numPartitions=1).toDF("rows")
+    return union_all([rows.withColumn("rows", F.lit(1)), blank]).select(
+        F.lit(table_name).alias("table_name"), F.inline(F.array(*map(cell, rows.schema))), "rows"
+    )
 
 
 def constraint_violations(

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.audits import integrity, lending, sampling
-from loanbook.operators.keyed import union_all
 from loanbook.policy import LendingTerms
 from loanbook.sources.book import Book
 from loanbook.sources.schemas import STORED_TABLES
@@ -12,7 +11,7 @@ from loanbook.sources.schemas import STORED_TABLES
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and range of each stored column; fails on a wrong schema."""
     book = Book(spark, data_dir, strict=True)
-    return union_all(integrity.describe_columns(book.read(t), t) for t in STORED_TABLES)
+    return integrity.describe_columns({table.name: book.read(table) for table in STORED_TABLES})
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +60,11 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return lending.ledger_reconciliation(book.loans, book.loan_events)
 
 
+def duplicate_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers that the feed holds twice under different ids, and the money they overstate."""
+    return lending.duplicate_movements(Book(spark, data_dir).loan_events)
+
+
 def audit_sample(
     spark: SparkSession, data_dir: str, *, one_in: int = 50, seed: int = 0
 ) -> DataFrame:

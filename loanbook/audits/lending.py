@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.columns import all_labels, first_label, has_kind, has_status
-from loanbook.functions.money import interest_share, or_zero, sum_or_zero, two_places
+from loanbook.functions.money import exact, interest_share, or_zero, sum_or_zero, two_places
 from loanbook.functions.times import days
 from loanbook.operators.joins import lookup
 from loanbook.operators.scans import Ordering, max_before, min_before
 from loanbook.policy import DEFAULT, DENIED, PAYMENT, STANDARD_TERMS, LendingTerms
+from loanbook.reports.timeline import cash_movements
 
 PRICE_TOLERANCE = 0.05
 
@@ -77,6 +78,25 @@ def lending_rule_audit(borrowers: DataFrame, loans: DataFrame) -> DataFrame:
     return in_context.select("loan_id", "user_id", F.explode(all_labels(rules)).alias("rule"))
 
 
+def duplicate_movements(events: DataFrame) -> DataFrame:
+    """Payouts and payments that were entered more than once, under different event ids.
+
+    Removing copies by id does not catch these. ``excess_amount`` is what the repeats add.
+    """
+    movement = ["loan_id", "kind", "ts", "amount"]
+    return (
+        cash_movements(events)
+        .where(F.col("amount").isNotNull())
+        .groupBy(*movement)
+        .agg(
+            F.min("event_id").alias("first_event_id"),
+            F.count_distinct("event_id").alias("times_entered"),
+        )
+        .where(F.col("times_entered") > 1)
+        .withColumn("excess_amount", two_places(exact("amount") * (F.col("times_entered") - 1)))
+    )
+
+
 def ledger_reconciliation(loans: DataFrame, events: DataFrame) -> DataFrame:
     """Loans whose stored amount paid is not the sum of their payments, or that one side lacks."""
     # Other events only show that the ledger knows the loan, so they collapse to one row per loan.

@@ -50,8 +50,12 @@ def count_at_most(ascending: Column, length: int, value: Column) -> Column:
     """
     steps = [2**power for power in reversed(range(length.bit_length()))]
 
-    def advance(found: Column, step: Column) -> Column:
-        probe = found + step
-        return F.when(F.try_element_at(ascending, probe) <= value, probe).otherwise(found)
+    def search(sought: Column) -> Column:
+        def advance(found: Column, step: Column) -> Column:
+            probe = found + step
+            return F.when(F.try_element_at(ascending, probe) <= sought, probe).otherwise(found)
 
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+        return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+    # Passing the value through an array evaluates it once, rather than at every step.
+    return F.transform(F.array(value), search)[0]

@@ -22,12 +22,23 @@ def _issued(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint(loans_at_issue(book.borrowers, loans))
 
 
+def _scored(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+    cutoff = first_of_month(as_of, -PREDICTED_MONTHS)
+    return repayment.default_probabilities(_issued(spark, data_dir), cutoff)
+
+
 def default_probability_model(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF
 ) -> DataFrame:
     """The probability that each recent loan defaults, from what was known when it was issued."""
-    cutoff = first_of_month(as_of, -PREDICTED_MONTHS)
-    return repayment.default_probabilities(_issued(spark, data_dir), cutoff)
+    return _scored(spark, data_dir, as_of).select("loan_id", "user_id", "default_probability")
+
+
+def default_model_calibration(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Whether recent loans defaulted as often as the model said, per band of probability."""
+    return repayment.calibration(_scored(spark, data_dir, as_of), as_of)
 
 
 def days_to_repay_model(

@@ -52,16 +52,25 @@ def fit(
     examples = rows.select(
         label.cast("double").alias("label"), *[value.alias(n) for n, value in features.items()]
     )
-    moments = [f"array(avg({name}), stddev_pop({name})) as {name}" for name in examples.columns]
-    found = examples.selectExpr("count(*) as size", *moments).first()
-    means = {name: found[name][0] for name in features if found[name][1]}
-    spreads = {name: found[name][1] for name in means}
-    label_mean, label_spread = found.label
+    moments = (
+        examples.unpivot([], None, "name", "value")
+        .groupBy("name")
+        .agg(
+            F.count("*").alias("rows"),
+            F.avg("value").alias("mean"),
+            F.stddev_pop("value").alias("spread"),
+        )
+    )
+    found = {row.name: row for row in moments.collect()}
+    if not found:
+        return LinearModel(0.0, {}, {}, 0)
+    _, size, level, label_spread = found["label"]
+    means = {name: found[name].mean for name in features if found[name].spread}
+    spreads = {name: found[name].spread for name in means}
     if not means or not label_spread:
-        level = label_mean or 0.0
         if logistic:
-            level = math.log((level * found.size + 0.5) / ((1 - level) * found.size + 0.5))
-        return LinearModel(level, {}, {}, found.size)
+            level = math.log((level * size + 0.5) / ((1 - level) * size + 0.5))
+        return LinearModel(level, {}, {}, size)
 
     scaled = [F.coalesce((F.col(name) - means[name]) / spreads[name], F.lit(0.0)) for name in means]
     vectors = examples.select("label", array_to_vector(F.array(*scaled)).alias("features"))
@@ -72,7 +81,7 @@ def fit(
         vectors.unpersist()
     weights = {name: value / spreads[name] for name, value in zip(means, coefficients, strict=True)}
     intercept -= sum(weights[name] * means[name] for name in means)
-    return LinearModel(intercept, weights, means, found.size)
+    return LinearModel(intercept, weights, means, size)
 
 
 def _solve(vectors: DataFrame, logistic: bool, ridge: float) -> tuple[float, list[float]]:

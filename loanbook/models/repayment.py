@@ -11,6 +11,7 @@ from loanbook.models.features import risk_features
 from loanbook.models.linear import LinearModel, fit
 from loanbook.operators.joins import lookup
 from loanbook.policy import DEFAULT, PAID
+from loanbook.reports.defaults import default_rate
 from loanbook.sources.workspace import checkpoint
 
 # Just enough to settle the weights of rare batches and of features that nearly coincide.
@@ -32,8 +33,25 @@ def default_probabilities(issued: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the loans issued before ``cutoff``, and score all those issued since."""
     older = F.col("created_at") < instant(cutoff)
     probability = fit_default_model(issued.where(older)).probability(risk_features())
-    return issued.where(~older).select(
-        "loan_id", "user_id", probability.alias("default_probability")
+    return issued.where(~older).withColumn("default_probability", probability)
+
+
+def calibration(scored: DataFrame, as_of: datetime, band_width: int = 5) -> DataFrame:
+    """Predicted against observed default rates, in percent, for scored loans that have matured.
+
+    A row covers predictions from ``band_from`` up to ``band_width`` points above it.
+    """
+    predicted = F.col("default_probability") * 100
+    band = F.floor(predicted / band_width).cast("int") * band_width
+    return (
+        scored.where(matured(as_of))
+        .groupBy(band.alias("band_from"))
+        .agg(
+            F.count("*").alias("loan_issued"),
+            F.count_if(has_status(DEFAULT)).alias("default_cnt"),
+            F.avg(predicted).alias("predicted_rate"),
+        )
+        .select("*", default_rate())
     )
 
 
@@ -52,8 +70,8 @@ def days_to_repay(issued: DataFrame, cutoff: date) -> DataFrame:
 def default_risk_terms(borrowers: DataFrame, loans: DataFrame, as_of: datetime) -> DataFrame:
     """How rate, use of the limit and size of the limit each move the log odds of default.
 
-    High rates go to weak clients, so a plain comparison of rates overstates their effect. The fit
-    has no penalty, so that the coefficients can be read as they are.
+    Clients with high rates may differ in their limits too, which a plain comparison of rates would
+    put down to the rate. The fit has no penalty, so the coefficients can be read as they are.
     """
     terms = {
         "interest_rate": F.col("interest_rate") / 100,

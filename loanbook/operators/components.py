@@ -48,7 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
     """``(node, root)`` for the components that each partition of ``edges`` forms on its own."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (held := list(batches)):
             return
         a, b, rank_a, rank_b = (part.to_numpy() for part in pa.Table.from_batches(held).columns)
@@ -65,4 +65,4 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
         yield pa.record_batch([nodes, nodes[root]], names=["node", "root"])
 
     ranks = [F.xxhash64(end, F.lit(seed)).alias(f"rank_{end}") for end in "ab"]
-    return edges.select("a", "b", *ranks).mapInArrow(contract, "node long, root long")
+    return edges.select("a", "b", *ranks).mapInArrow(join_up, "node long, root long")

@@ -75,9 +75,10 @@ def monthly_profitability(totals: DataFrame) -> DataFrame:
     :func:`matured_profitability` leaves them out. ``default_amount`` is the amount due on
     defaulted loans, not their principal.
     """
-    in_time = Window.orderBy(F.asc_nulls_last("years"), "months")
-    growth = _growth(F.col("total_loan_amount"), F.lag("total_loan_amount").over(in_time))
-    return totals.select(*_profitability_columns(), growth.alias("growth_percentage"))
+    in_time = [F.asc_nulls_last("years"), "months"]
+    previous = F.lag("total_loan_amount").over(Window.orderBy(*in_time))
+    growth = _growth(F.col("total_loan_amount"), previous).alias("growth_percentage")
+    return totals.select(*_profitability_columns(), growth).orderBy(*in_time)
 
 
 def matured_profitability(totals: DataFrame, before: date) -> DataFrame:

@@ -253,6 +253,14 @@ def expected_credit_loss(
     return receivables.expected_credit_loss(book.borrowers, book.loans, as_of)
 
 
+def collections_forecast(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, weeks: int = 13
+) -> DataFrame:
+    """The repayments to expect from ongoing loans in each coming week, for planning cash."""
+    book = Book(spark, data_dir)
+    return receivables.collections_forecast(book.borrowers, book.loans, as_of, weeks)
+
+
 def client_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every client's full account statement with a running balance."""
     return histories.client_statements(Book(spark, data_dir).loan_events)

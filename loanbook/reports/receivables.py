@@ -1,15 +1,23 @@
-"""What is still owed: by age, by expected loss, and by whom to contact."""
+"""What is still owed: its age, how much of it will come in and when, and whom to contact."""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions.columns import has_status
-from loanbook.functions.money import exact_sum, outstanding, percent, sum_or_zero, two_places
-from loanbook.functions.times import elapsed_days, instant
+from loanbook.functions.money import (
+    exact_sum,
+    or_zero,
+    outstanding,
+    percent,
+    sum_or_zero,
+    two_places,
+)
+from loanbook.functions.times import elapsed_days, instant, whole_days
 from loanbook.operators.joins import lookup
 from loanbook.policy import DEFAULT, ONGOING, PAID
+from loanbook.reports.vintages import repayment_survival
 
 BAND_DAYS = 30
 FIRST_BAND, LAST_BAND = -3, 12
@@ -59,6 +67,46 @@ def expected_credit_loss(borrowers: DataFrame, loans: DataFrame, as_of: datetime
     )
 
 
+def collections_forecast(
+    borrowers: DataFrame, loans: DataFrame, as_of: datetime, weeks: int
+) -> DataFrame:
+    """How many ongoing loans will be repaid in each coming week, and the cash that brings.
+
+    A loan that is unpaid at its present age is expected to follow its batch's repayment curve
+    from there on, and to pay its whole balance on the day it is repaid. What the curve leaves
+    unpaid is never collected. Loans of one batch and age share a forecast, so they are added up
+    before being spread over the days.
+    """
+    now = instant(as_of)
+    unpaid = F.col("paid_at").isNull() | (F.col("paid_at") > now)
+    running = loans.where(has_status(ONGOING) & unpaid & (F.col("created_at") <= now))
+    cohorts = (
+        lookup(running, borrowers.select("user_id", "batch"), "user_id", spread_by="loan_id")
+        .groupBy("batch", whole_days("created_at", now).alias("age_now"))
+        .agg(F.count("*").alias("loans"), exact_sum(outstanding()).cast("double").alias("balance"))
+        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(weeks * 7 - 1))))
+        .withColumn("age_days", F.col("age_now") + F.col("ahead"))
+    )
+    point = F.struct("batch", "age_days").alias("point")
+    hazards = repayment_survival(borrowers, loans, as_of).select(
+        point, (F.col("repaid") / F.col("at_risk")).alias("hazard")
+    )
+    days_before = Window.partitionBy("batch", "age_now").orderBy("ahead")
+    days_before = days_before.rowsBetween(Window.unboundedPreceding, -1)
+    still_unpaid = F.coalesce(F.product(1 - F.col("hazard")).over(days_before), F.lit(1.0))
+    week_start = F.date_add(F.lit(as_of.date()), F.col("ahead") - F.col("ahead") % 7)
+    return (
+        cohorts.select("*", point)
+        .join(hazards, "point", "left")
+        .withColumn("chance", still_unpaid * or_zero("hazard"))
+        .groupBy(week_start.alias("week_start"))
+        .agg(
+            F.sum(F.col("chance") * F.col("loans")).alias("expected_loans"),
+            F.sum(F.col("chance") * F.col("balance")).alias("expected_amount"),
+        )
+    )
+
+
 def defaulted_loans_with_contacts(loans: DataFrame, user_details: DataFrame) -> DataFrame:
     """Every defaulted loan with the client's name and address where known, for collections."""
     contacts = user_details.select("user_id", "user_name", "user_address")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.policy import AS_OF, LOOKBACK_DAYS
 from loanbook.reports.timeline import recent_activity
-from loanbook.servicing import outbox, reminders
+from loanbook.servicing import delivery, outbox, reminders
 from loanbook.servicing.outbox import REMINDER, SUMMARY, Wording
 from loanbook.sources.book import Book
 from loanbook.sources.store import Store
@@ -32,6 +32,17 @@ def missed_reminders(spark: SparkSession, data_dir: str, *, as_of: datetime = AS
     return reminders.missed_reminders(book.loans, book.user_details, book.mail_log, as_of)
 
 
+def mail_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries and failures of each reminder run, flagging outages and runs that broke off."""
+    return delivery.run_health(Book(spark, data_dir).mail_log)
+
+
+def undeliverable_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose email is missing, malformed or never works, so it can be corrected."""
+    book = Book(spark, data_dir)
+    return delivery.undeliverable_contacts(book.user_details, book.mail_log)
+
+
 def reminder_outbox(
     spark: SparkSession,
     data_dir: str,

@@ -98,9 +98,10 @@ def summary_message(
 
 
 def summary_reports(borrowers: DataFrame, loans: DataFrame) -> dict[str, DataFrame]:
-    """The two reports that go with the summary, by attachment name."""
+    """The summary's two reports by attachment name, each a single file with a row per period."""
+    yearly = defaults.status_summary(defaults.status_totals(borrowers, loans, ["years"]))
     return {
-        YEARLY_REPORT: defaults.status_summary(defaults.status_totals(borrowers, loans, ["years"])),
+        YEARLY_REPORT: yearly.coalesce(1).orderBy(F.asc_nulls_last("years")),
         MONTHLY_REPORT: issuance.monthly_profitability(issuance.monthly_totals(loans)),
     }
 

@@ -10,12 +10,21 @@ from loanbook.policy import DEFAULT
 from loanbook.sources.book import Book
 from loanbook.sources.schemas import STORED_TABLES
 
+# The salt spreads a very large account over many tasks; its client row is repeated to match.
 LARGE_LOANS = """
-    select l.loan_id, l.user_id, l.created_at, l.loan_amount, b.batch, u.user_email
-    from loans l
-    join borrowers b on b.user_id = l.user_id
-    left join user_details u on u.user_id = l.user_id
-    where l.status = :status and l.created_at >= :since and l.loan_amount >= :min_amount
+    with picked as (
+        select loan_id, user_id, created_at, loan_amount, pmod(hash(loan_id), 4096) as salt
+        from loans
+        where status = :status and created_at >= :since and loan_amount >= :min_amount
+    ), clients as (
+        select user_id, salt, batch, user_email
+        from (select distinct user_id, salt from picked)
+        join borrowers using (user_id)
+        left join user_details using (user_id)
+    )
+    select loan_id, user_id, created_at, loan_amount, batch, user_email
+    from picked
+    join clients using (user_id, salt)
 """
 RECENT_DEFAULTS = {"status": DEFAULT, "since": datetime(2023, 1, 1), "min_amount": 1000}
 

@@ -57,6 +57,14 @@ class Release:
         numbered = rows.withColumn(RELEASE_COLUMN, F.lit(self.number))
         return self.replace(table + DELTA, numbered).drop(RELEASE_COLUMN)
 
+    def replace_all(self, **tables: DataFrame) -> list[DataFrame]:
+        """:meth:`replace` several tables side by side."""
+        return in_parallel(self.store.spark, lambda name: self.replace(name, tables[name]), tables)
+
+    def add_all(self, **tables: DataFrame) -> list[DataFrame]:
+        """:meth:`add` to several tables side by side."""
+        return in_parallel(self.store.spark, lambda name: self.add(name, tables[name]), tables)
+
     def read(self, table: str) -> DataFrame:
         """The whole ``table`` as this release wrote it."""
         return self.store.scan(table, [self])
@@ -98,7 +106,7 @@ class Store:
     def publish(self, label: str, tables: Mapping[str, DataFrame]) -> None:
         """Write whole tables side by side and commit them as one release."""
         with self.release(label) as release:
-            in_parallel(self.spark, lambda name: release.replace(name, tables[name]), tables)
+            release.replace_all(**tables)
 
     def find(self, label: str) -> Release | None:
         """The newest committed release with this label."""

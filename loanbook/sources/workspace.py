@@ -32,6 +32,18 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, for a result that is read several times."""
+    """Compute ``rows`` once into the shared folder, for a result that is read whole, repeatedly."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet.
+
+    That costs more to write. In return, readers skip the columns and rows they do not need, and
+    Spark knows the table's true size when it chooses how to join it.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -2,7 +2,7 @@
 
 A request can arrive after one that was made later. So the stream remembers, per client, the two
 requests that decide the client's row, and rebuilds that row from the opening table whenever a
-batch touches it. Copies and replays change nothing, since they leave those two the same.
+batch changes them. Copies and replays change nothing, since they leave those two the same.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from loanbook.changes.requests import apply_changes, net_changes, outcomes, screen
 from loanbook.operators.joins import lookup
 from loanbook.operators.keyed import union_all
-from loanbook.parallel import in_parallel
 from loanbook.sources.store import Release, Store
 from loanbook.sources.workspace import checkpoint
 from loanbook.streaming.runner import Stream
@@ -33,18 +32,19 @@ def follow_requests(stream: Stream, requests: DataFrame, borrowers: DataFrame) -
 
     def write(arrived: DataFrame, release: Release) -> None:
         touched = arrived.where(F.col("fault").isNull()).select("user_id").distinct()
-        stored = opening.join(touched, "user_id", "left_semi")
-        earlier = None
         if store.has(DECIDING):
             earlier = store.read(DECIDING, "user_id").join(touched, "user_id", "left_semi")
-        changes = release.add(DECIDING, net_changes(arrived, earlier))
-        if earlier is not None:
+            earlier = checkpoint(earlier)
+            changes = release.add(DECIDING, net_changes(arrived, earlier))
+            news = changes.subtract(earlier)
             arrived = _with_overtaken(store, arrived, earlier, changes)
+        else:
+            news = changes = release.add(DECIDING, net_changes(arrived))
         tables = {
-            "borrowers": apply_changes(stored, changes),
-            OUTCOMES: outcomes(stored, changes, arrived),
+            "borrowers": apply_changes(opening.join(news, "user_id", "left_semi"), news),
+            OUTCOMES: outcomes(opening.join(changes, "user_id", "left_semi"), changes, arrived),
         }
-        in_parallel(store.spark, lambda name: release.add(name, tables[name]), tables)
+        release.add_all(**tables)
 
     stream.run(screen(requests), write, KEYS)
     return store.read("borrowers", "user_id")

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from loanbook.functions.columns import column, first_label, has_kind
 from loanbook.functions.money import exact_sum, sum_or_zero, two_places
 from loanbook.functions.times import day_of, days
-from loanbook.parallel import in_parallel
 from loanbook.policy import ISSUED, PAYMENT, SETTLED
 from loanbook.sources.store import Release
 from loanbook.streaming.runner import Stream, cached, first_copies
@@ -59,8 +58,7 @@ def land_events(stream: Stream, events: DataFrame) -> DataFrame:
 
     def write(batch: DataFrame, release: Release) -> None:
         with cached(batch):
-            tables = _sorted_out(batch)
-            in_parallel(batch.sparkSession, lambda name: release.add(name, tables[name]), tables)
+            release.add_all(**_sorted_out(batch))
 
     stream.run(first_copies(events, "event_id"), write)
     return stream.result("clean_events", _sorted_out(events)["clean_events"].schema)

@@ -7,6 +7,7 @@ import pytest
 from loanbook.catalog import JOBS
 from loanbook.changes import jobs
 from loanbook.changes.deliveries import CLIENT_DELIVERY
+from loanbook.changes.loans import monthly_report
 from loanbook.policy import AS_OF
 from loanbook.sources.book import Book
 from loanbook.sources.store import Store
@@ -125,6 +126,19 @@ def test_a_stop_leaves_the_old_table_and_a_rerun_changes_nothing(spark, own_book
     assert stored() == changed
 
 
+def test_the_daily_close_equals_its_steps_run_one_by_one(spark, own_book, tmp_path):
+    at_once = write_book(tmp_path / "at_once", **awkward_tables(seed=1))
+    jobs.refresh_monthly_report(spark, at_once, at_once)
+    JOBS["daily_close_run"](spark, at_once, at_once)
+    for step in (jobs.merge_staged_loans, jobs.close_day_statuses, jobs.deny_defaulters):
+        step(spark, own_book, own_book)
+    closed, stepwise = Store(spark, at_once), Store(spark, own_book)
+    for table in ("loans", "borrowers", "rejected_staged_loans", "status_changes", "newly_denied"):
+        assert_same_rows(rows_of(closed.read(table)), rows_of(stepwise.read(table)))
+    recomputed = monthly_report(stepwise.read("loans"))
+    assert_same_rows(rows_of(closed.read("monthly_report")), rows_of(recomputed))
+
+
 def test_csv_files_are_loaded_or_quarantined_line_by_line(spark, empty_book, tmp_path):
     # Made-up lines, most of them damaged on purpose.
     lines = {

@@ -63,6 +63,18 @@ def test_default_probabilities_rank_later_loans(spark, data_root, scale, least_a
     assert abs(ended.default_probability.mean() - defaulted.mean()) <= 0.03
 
 
+def test_calibration_summarises_the_scored_loans(spark, sample_book):
+    loans = known_loans(sample_book)
+    ended = loans[loans.status.isin(["paid", "default"]) & (loans.due_at <= AS_OF)]
+    scored = jobs.default_probability_model(spark, sample_book).toPandas().merge(ended)
+    expected = []
+    for band, group in scored.groupby(scored.default_probability * 100 // 5):
+        defaults, predicted = int((group.status == "default").sum()), group.default_probability
+        rates = float(100 * predicted.mean()), 100 * defaults / len(group)
+        expected.append((int(band) * 5, len(group), defaults, *rates))
+    assert_same_rows(rows_of(jobs.default_model_calibration(spark, sample_book)), expected)
+
+
 def test_predicted_days_beat_the_median(spark, sample_book):
     loans = known_loans(sample_book)
     repaid = loans[(loans.status == "paid") & (loans.days >= 0)]
