@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions.times import issue_year
+from loanbook.sources.workspace import scratch_table
 
-# A stratum is cut into 2**12 slices by the leading bits of its loans' tickets.
-SLICE_BITS = 12
+# A stratum is cut into 2**14 slices by the leading bits of its loans' tickets.
+SLICE_BITS = 14
 
 
 def audit_sample(loans: DataFrame, one_in: int = 50, seed: int = 0) -> DataFrame:
@@ -14,7 +15,7 @@ def audit_sample(loans: DataFrame, one_in: int = 50, seed: int = 0) -> DataFrame
 
     Each loan gets a ticket by hashing its id with ``seed``, and a stratum's lowest tickets are
     drawn, so the sample does not depend on the order of the rows. Counting tickets per slice
-    tells which slices the draw reaches; only those are sorted, each on its own.
+    tells which slices the draw reaches; only those are shuffled and sorted, each on its own.
     """
     ticket = F.xxhash64(F.lit(seed), "loan_id")
     entries = loans.select(
@@ -34,7 +35,7 @@ def audit_sample(loans: DataFrame, one_in: int = 50, seed: int = 0) -> DataFrame
     in_slice = Window.partitionBy("stratum", "slice").orderBy(ticket, "loan_id")
     weight = F.col("stratum_size") / F.col("quota")
     return (
-        entries.join(reached, ["stratum", "slice"])
+        entries.join(scratch_table(reached), ["stratum", "slice"])
         .withColumn("place", F.col("lower") + F.row_number().over(in_slice))
         .where(F.col("place") <= F.col("quota"))
         .select("loan_id", "stratum.*", "stratum_size", weight.alias("weight"))

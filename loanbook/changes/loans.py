@@ -19,6 +19,7 @@ from loanbook.operators.joins import lookup
 from loanbook.operators.keyed import latest_per_key, union_all, upsert
 from loanbook.policy import DEFAULT, ONGOING, PAID
 from loanbook.sources.schemas import LOANS
+from loanbook.sources.workspace import scratch_table
 
 
 def screen_staged(staged: DataFrame, borrowers: DataFrame) -> DataFrame:
@@ -30,9 +31,14 @@ def screen_staged(staged: DataFrame, borrowers: DataFrame) -> DataFrame:
 
 
 def winning_versions(screened: DataFrame) -> DataFrame:
-    """The newest storable version of each staged loan."""
+    """The newest storable version of each staged loan.
+
+    The result is written out. Spark then knows its size, and can merge a small batch by
+    broadcasting it, without shuffling the loan table.
+    """
     storable = screened.where(F.col("reason").isNull())
-    return latest_per_key(storable, "loan_id", ["staged_at", "stage_id"]).select(*LOANS.columns)
+    newest = latest_per_key(storable, "loan_id", ["staged_at", "stage_id"])
+    return scratch_table(newest.select(*LOANS.columns))
 
 
 def closing_status(as_of: datetime) -> Column:

@@ -72,32 +72,31 @@ def apply_changes(
 ) -> DataFrame:
     """The client table after the :func:`net_changes`.
 
-    New clients and denials are dated ``as_of``, or else by their own request.
+    New clients and denials are dated ``as_of``, or else by their own request. Stored and new
+    clients are joined apart, since a full outer join could not broadcast a small set of changes.
     """
     insert, update = F.col("first_insert"), F.col("last_update")
-    stored = F.col("stored").isNotNull()
-    follows_insert = update.isNotNull() & (_place(update) > _place(insert))
-    deciding = F.when(stored | follows_insert, update).otherwise(insert)
 
     def stamp(request: Column) -> Column:
         return instant(as_of) if as_of else request.requested_at
 
-    request = F.col("deciding")
-    overwritten = {name: request[name] for name in [*TERMS, "denied_reason"]}
-    overwritten["denied_at"] = F.when(request.status == DENIED, stamp(request))
-    set_once = {"created_at": stamp(insert), "batch": insert.batch}
-    values = {
-        **{n: F.when(request.isNull(), F.col(n)).otherwise(new) for n, new in overwritten.items()},
-        **{n: F.when(stored, F.col(n)).otherwise(new) for n, new in set_once.items()},
+    def set_by(request: Column) -> dict[str, Column]:
+        values = {name: request[name] for name in [*TERMS, "denied_reason"]}
+        return values | {"denied_at": F.when(request.status == DENIED, stamp(request))}
+
+    updated = {
+        name: F.when(update.isNull(), F.col(name)).otherwise(value)
+        for name, value in set_by(update).items()
     }
-    return (
-        borrowers.withColumn("stored", F.lit(True))
-        .join(changes, "user_id", "full")
-        .where(stored | insert.isNotNull())
-        .withColumn("deciding", deciding)
-        .withColumns(values)
-        .select(*BORROWERS.columns)
+    stored = borrowers.join(changes, "user_id", "left").withColumns(updated)
+    created = {"created_at": stamp(insert), "batch": insert.batch}
+    # Requests compare by their leading fields, so the greater of two is the one made later.
+    new = (
+        changes.where(insert.isNotNull())
+        .join(borrowers, "user_id", "left_anti")
+        .withColumns(created | set_by(F.greatest(insert, update)))
     )
+    return union_all([stored, new]).select(*BORROWERS.columns)
 
 
 def outcomes(borrowers: DataFrame, changes: DataFrame, screened: DataFrame) -> DataFrame:

@@ -1,8 +1,6 @@
 """General-purpose column helpers."""
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,7 +28,11 @@ def has_kind(*kinds: str) -> Column:
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where at least one condition holds; false if there are none."""
-    return reduce(or_, conditions, F.lit(False))
+    pending = list(conditions) or [F.lit(False)]
+    # Pairing keeps the expression shallow; a long chain would overflow the optimiser's stack.
+    while len(pending) > 1:
+        pending = [*pending[2:], pending[0] | pending[1]]
+    return pending[0]
 
 
 def first_label(rules: Mapping[str, Column], otherwise: str | None = None) -> Column:
@@ -40,7 +42,8 @@ def first_label(rules: Mapping[str, Column], otherwise: str | None = None) -> Co
 
 def all_labels(rules: Mapping[str, Column]) -> Column:
     """An array with the label of every rule whose condition is true."""
-    return F.array_compact(F.array(*[F.when(holds, label) for label, holds in rules.items()]))
+    found = [F.when(holds, F.lit([label])).otherwise(F.array()) for label, holds in rules.items()]
+    return F.concat(*found)
 
 
 def count_at_most(ascending: Column, length: int, value: Column) -> Column:

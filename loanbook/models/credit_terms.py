@@ -9,6 +9,7 @@ them achieves. Steps are small for that reason, and proposals should be tried on
 """
 
 from datetime import datetime
+from itertools import product, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from loanbook.functions.columns import has_kind, has_status
 from loanbook.functions.money import exact_sum, interest_share, ratio
 from loanbook.functions.times import instant
-from loanbook.models.features import clients_at, loans_at_issue, risk_features
-from loanbook.models.linear import LinearModel
+from loanbook.models.features import clients_at, loans_at_issue, risk_features, term_features
+from loanbook.models.linear import LinearModel, probability
 from loanbook.models.repayment import fit_default_model, matured
 from loanbook.policy import APPROVED, DEFAULT, PAYMENT, STANDARD_TERMS, UPDATE
 from loanbook.sources.workspace import checkpoint
@@ -62,7 +63,9 @@ def recommend_terms(
         .join(habits, "user_id", "left")
         .where(F.col("defaults").isNull() | (F.col("defaults") == 0))
     )
-    return as_requests(choose_terms(clients, model, recovery_share(loans, events, as_of)), as_of)
+    # Without the checkpoint, any later filter would repeat the whole search inside its condition.
+    choices = checkpoint(choose_terms(clients, model, recovery_share(loans, events, as_of)))
+    return as_requests(choices, as_of)
 
 
 def choose_terms(clients: DataFrame, model: LinearModel, recovery: float) -> DataFrame:
@@ -72,28 +75,34 @@ def choose_terms(clients: DataFrame, model: LinearModel, recovery: float) -> Dat
     measured against the old limit, which stands for what the client can bear: granting a higher
     one does not make anyone safer.
     """
+    amount, rate = F.col("loan_amount"), F.col("interest_rate").cast("double")
     usual = F.coalesce("usual_amount", F.col("credit_limit") * ASSUMED_LIMIT_USE)
-    offered = {
-        "new_limit": F.ceil(F.col("credit_limit") * F.col("factor")).cast("double"),
-        "interest_rate": F.col("interest_rate").cast("double") + F.col("step"),
-        "loan_amount": usual * F.col("factor"),
-        "change": F.abs(F.col("factor") - 1) + F.abs("step") / 100,
-    }
-    offers = (
-        clients.withColumn("factor", F.explode(F.lit(list(LIMIT_FACTORS))))
-        .withColumn("step", F.explode(F.lit(list(RATE_STEPS))))
-        .withColumns(offered)
-        .where((F.col("interest_rate") > 0) | (F.col("step") == 0))
-        .withColumn("risk", model.probability(risk_features()))
-        .withColumn("earning", _expected_earning(recovery))
+    adjustable = term_features(amount, rate)
+    given = {name: value for name, value in risk_features().items() if name not in adjustable}
+
+    def offer(move: Column) -> Column:
+        new_amount, new_rate = amount * move.factor, rate + move.step
+        terms = model.contribution(term_features(new_amount, new_rate))
+        risk = probability(F.col("own_log_odds") + terms)
+        # Offers compare by their first fields: the safest wins, and among equals the least change.
+        return F.struct(
+            risk.alias("risk"),
+            (F.abs(move.factor - 1) + F.abs(move.step) / 100).alias("change"),
+            _expected_earning(new_amount, new_rate, risk, recovery).alias("earning"),
+            F.ceil(F.col("credit_limit") * move.factor).cast("double").alias("credit_limit"),
+            new_rate.alias("interest_rate"),
+        )
+
+    def acceptable(other: Column) -> Column:
+        possible = (other.interest_rate > 0) | (other.interest_rate == rate)
+        return possible & (other.earning >= F.col("current.earning"))
+
+    menu = F.transform(F.array(*starmap(_move, product(LIMIT_FACTORS, RATE_STEPS))), offer)
+    return (
+        clients.withColumns({"loan_amount": usual, "own_log_odds": model.predict(given)})
+        .withColumn("current", offer(_move(1.0, 0)))
+        .select("user_id", "current", F.array_min(F.filter(menu, acceptable)).alias("proposed"))
     )
-    # Offers compare by their first fields: the safest wins, and among equals the least change.
-    offer = F.struct("risk", "change", "earning", "new_limit", "interest_rate")
-    menus = offers.groupBy("user_id").agg(
-        F.min_by(offer, "change").alias("current"), F.collect_list(offer).alias("menu")
-    )
-    affordable = F.filter("menu", lambda other: other.earning >= F.col("current.earning"))
-    return menus.select("user_id", "current", F.array_min(affordable).alias("proposed"))
 
 
 def as_requests(choices: DataFrame, as_of: datetime) -> DataFrame:
@@ -110,10 +119,10 @@ def as_requests(choices: DataFrame, as_of: datetime) -> DataFrame:
         "user_id",
         F.lit(APPROVED).alias("status"),
         F.lit(None).cast("int").alias("batch"),
-        F.col("proposed.new_limit").alias("credit_limit"),
+        "proposed.credit_limit",
         "proposed.interest_rate",
         F.lit(None).cast("string").alias("denied_reason"),
-        F.col("current.new_limit").alias("current_credit_limit"),
+        F.col("current.credit_limit").alias("current_credit_limit"),
         F.col("current.interest_rate").alias("current_interest_rate"),
         F.col("current.risk").alias("current_default_probability"),
         F.col("proposed.risk").alias("default_probability"),
@@ -122,9 +131,12 @@ def as_requests(choices: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def _expected_earning(recovery: float) -> Column:
+def _move(factor: float, step: int) -> Column:
+    return F.struct(F.lit(factor).alias("factor"), F.lit(step).alias("step"))
+
+
+def _expected_earning(amount: Column, rate: Column, risk: Column, recovery: float) -> Column:
     """Expected receipts on one loan, less its principal and tax."""
     outlay = 1 + STANDARD_TERMS.tax_share
-    due = outlay + interest_share("interest_rate", STANDARD_TERMS)
-    collected = 1 - F.col("risk") * (1 - recovery)
-    return F.col("loan_amount") * (due * collected - outlay)
+    due = outlay + interest_share(rate, STANDARD_TERMS)
+    return amount * (due * (1 - risk * (1 - recovery)) - outlay)

@@ -66,6 +66,14 @@ def _outcomes(loans: DataFrame) -> DataFrame:
     return union_all([repaid, missed]).select("user_id", "loan_id", "at", *TRACK_RECORD)
 
 
+def term_features(loan_amount: Column, interest_rate: Column) -> dict[str, Column]:
+    """The model inputs that the lender can change, for a row with ``credit_limit``."""
+    return {
+        "interest_rate": _clipped(interest_rate / 100, 0.0, 2.0),
+        "limit_use": _clipped(ratio(loan_amount, "credit_limit"), 0.0, 2.0),
+    }
+
+
 def risk_features() -> dict[str, Column]:
     """Model inputs for a row with ``loan_amount``, the traits and a track record.
 
@@ -75,8 +83,7 @@ def risk_features() -> dict[str, Column]:
     repaid, missed = F.col("loans_repaid"), F.col("due_dates_missed")
     slot = F.pmod("batch", F.lit(BATCH_SLOTS))
     return {
-        "interest_rate": _clipped(F.col("interest_rate") / 100, 0.0, 2.0),
-        "limit_use": _clipped(ratio("loan_amount", "credit_limit"), 0.0, 2.0),
+        **term_features(F.col("loan_amount"), F.col("interest_rate")),
         "log_limit": F.log("credit_limit"),
         "never_repaid": (repaid == 0).cast("double"),
         "experience": F.log1p(F.least(repaid, F.lit(20))),

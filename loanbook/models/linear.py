@@ -23,17 +23,23 @@ class LinearModel:
     means: Mapping[str, float]
     training_rows: int
 
-    def predict(self, features: Mapping[str, Column]) -> Column:
-        """The linear predictor; never null."""
+    def contribution(self, features: Mapping[str, Column]) -> Column:
+        """What these features add to the linear predictor; never null."""
         terms = (
-            F.coalesce(features[name], F.lit(self.means[name])) * weight
-            for name, weight in self.weights.items()
+            F.coalesce(value, F.lit(self.means[name])) * self.weights[name]
+            for name, value in features.items()
+            if name in self.weights
         )
-        return sum(terms, F.lit(self.intercept))
+        return sum(terms, F.lit(0.0))
+
+    def predict(self, features: Mapping[str, Column]) -> Column:
+        """The linear predictor, which for a logistic model is in log odds."""
+        return self.contribution(features) + self.intercept
+
 
-    def probability(self, features: Mapping[str, Column]) -> Column:
-        """The predicted probability of a logistic model."""
-        return 1 / (1 + F.exp(-self.predict(features)))
+def probability(log_odds: Column) -> Column:
+    """The probability with these log odds."""
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def fit(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanbook.functions.columns import has_status
 from loanbook.functions.times import elapsed_days, instant
 from loanbook.models.features import risk_features
-from loanbook.models.linear import LinearModel, fit
+from loanbook.models.linear import LinearModel, fit, probability
 from loanbook.operators.joins import lookup
 from loanbook.policy import DEFAULT, PAID
 from loanbook.reports.defaults import default_rate
@@ -32,8 +32,8 @@ def fit_default_model(issued: DataFrame) -> LinearModel:
 def default_probabilities(issued: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the loans issued before ``cutoff``, and score all those issued since."""
     older = F.col("created_at") < instant(cutoff)
-    probability = fit_default_model(issued.where(older)).probability(risk_features())
-    return issued.where(~older).withColumn("default_probability", probability)
+    log_odds = fit_default_model(issued.where(older)).predict(risk_features())
+    return issued.where(~older).withColumn("default_probability", probability(log_odds))
 
 
 def calibration(scored: DataFrame, as_of: datetime, band_width: int = 5) -> DataFrame:

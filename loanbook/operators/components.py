@@ -8,6 +8,7 @@ are spread over all tasks and no component has to fit in one.
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,9 @@ from pyspark.sql import functions as F
 from loanbook.operators.joins import lookup
 from loanbook.sources.workspace import checkpoint
 
+# Arrow batches hold 10,000 rows by default, so a task keeps about two million edges in memory.
+BATCHES_PER_CHUNK = 200
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` of the undirected edges ``(a, b)`` with its ``component``.
@@ -25,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     levels = []
     while True:
-        # A node has at most one row per task here, which bounds its window.
+        # A node has at most one row per chunk of edges here, which bounds its window.
         parent = F.min("root").over(Window.partitionBy("node"))
         roots = _local_roots(edges.distinct(), seed=len(levels))
         level = checkpoint(roots.withColumn("parent", parent).distinct())
@@ -46,23 +50,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
-    """``(node, root)`` for the components that each partition of ``edges`` forms on its own."""
+    """``(node, root)`` for the components that each chunk of ``edges`` forms on its own."""
 
-    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (held := list(batches)):
-            return
-        a, b, rank_a, rank_b = (part.to_numpy() for part in pa.Table.from_batches(held).columns)
+    def join_up(chunk: pa.Table) -> pa.RecordBatch:
+        a, b, rank_a, rank_b = (part.to_numpy() for part in chunk.columns)
         nodes, first, ends = np.unique(np.append(a, b), return_index=True, return_inverse=True)
         by_rank = np.argsort(np.append(rank_a, rank_b)[first], kind="stable")
         nodes = nodes[by_rank]
         left, right = np.argsort(by_rank)[ends].reshape(2, -1)
+        # Hang each tree under the lowest tree it has an edge to, flatten the trees, and repeat.
         root = np.arange(len(nodes))
         while (apart := root[left] != root[right]).any():
             left, right = root[left[apart]], root[right[apart]]
             np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
             while not np.array_equal(root, root[root]):
                 root = root[root]
-        yield pa.record_batch([nodes, nodes[root]], names=["node", "root"])
+        return pa.record_batch([nodes, nodes[root]], names=["node", "root"])
+
+    def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
+            yield join_up(pa.Table.from_batches(chunk))
 
     ranks = [F.xxhash64(end, F.lit(seed)).alias(f"rank_{end}") for end in "ab"]
-    return edges.select("a", "b", *ranks).mapInArrow(join_up, "node long, root long")
+    # Sorted, a partition falls into the same chunks if a lost executor makes Spark redo it.
+    ranked = edges.sortWithinPartitions("a", "b").select("a", "b", *ranks)
+    return ranked.mapInArrow(in_chunks, "node long, root long")

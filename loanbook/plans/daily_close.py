@@ -10,7 +10,6 @@ from loanbook.operators.keyed import union_all, upsert
 from loanbook.policy import AS_OF, DEFAULT, PAID
 from loanbook.sources.book import Book
 from loanbook.sources.store import Store
-from loanbook.sources.workspace import scratch_table
 
 
 def daily_close_run(
@@ -24,7 +23,7 @@ def daily_close_run(
     """
     book = Book(spark, data_dir, strict=True)
     screened = loans.screen_staged(book.staged_loans, book.borrowers)
-    versions = scratch_table(loans.winning_versions(screened))
+    versions = loans.winning_versions(screened)
     merged = upsert(book.loans, versions, "loan_id")
     moves = loans.status_changes(merged, as_of).withColumn("run_date", F.lit(as_of.date()))
 

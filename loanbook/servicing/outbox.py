@@ -108,7 +108,7 @@ def summary_reports(borrowers: DataFrame, loans: DataFrame) -> dict[str, DataFra
 
 def is_queued(store: Store, job: str, run_date: date) -> bool:
     """Whether this job's run for the date has finished."""
-    return store.find(f"{job}-{run_date}") is not None
+    return store.find(_label(job, run_date)) is not None
 
 
 def queue(
@@ -131,11 +131,15 @@ def queue(
         ],
     )
     reports = attachments or {}
-    with store.release(f"{job}-{run_date}") as release:
+    with store.release(_label(job, run_date)) as release:
         in_parallel(store.spark, lambda n: write_export(reports[n], release.path(n)), reports)
         release.add(OUTBOX, rows)
 
 
 def queued(store: Store, job: str, run_date: date) -> DataFrame:
-    """The messages of one run, as they stand in the outbox."""
-    return store.read(OUTBOX).where((F.col("job") == job) & (F.col("run_date") == run_date))
+    """The messages of one finished run, as they stand in the outbox."""
+    return store.find(_label(job, run_date)).added(OUTBOX)
+
+
+def _label(job: str, run_date: date) -> str:
+    return f"{job}-{run_date}"

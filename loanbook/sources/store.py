@@ -54,8 +54,8 @@ class Release:
 
     def add(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to ``table`` without rewriting it, and return them as written."""
-        numbered = rows.withColumn(RELEASE_COLUMN, F.lit(self.number))
-        return self.replace(table + DELTA, numbered).drop(RELEASE_COLUMN)
+        self.replace(table + DELTA, rows.withColumn(RELEASE_COLUMN, F.lit(self.number)))
+        return self.added(table)
 
     def replace_all(self, **tables: DataFrame) -> list[DataFrame]:
         """:meth:`replace` several tables side by side."""
@@ -69,6 +69,10 @@ class Release:
         """The whole ``table`` as this release wrote it."""
         return self.store.scan(table, [self])
 
+    def added(self, table: str) -> DataFrame:
+        """The rows that this release added to ``table``."""
+        return self.read(table + DELTA).drop(RELEASE_COLUMN)
+
 
 class Store:
     """The releases under ``root`` as of opening, plus those committed through this object.

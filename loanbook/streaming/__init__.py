@@ -1,6 +1,6 @@
 """Structured Streaming jobs over the loan, request and mail feeds. ``jobs`` runs them.
 
-Events can arrive over a year late and copies can be days apart, and a ledger may lose neither.
-No stream therefore has a watermark. State lives in RocksDB, on disk, and grows by one small entry
-per id; the work per batch depends on the batch, not on the history.
+Events can arrive over a year late, and a ledger may not lose them, so no stream has a watermark
+on event time. State lives on disk, in RocksDB or in tables, and each batch writes only the rows
+that it adds or changes.
 """

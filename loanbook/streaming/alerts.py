@@ -1,5 +1,6 @@
 """Streams that raise alerts: payouts against the rules, and loans that run out unpaid."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,29 +13,36 @@ from loanbook.operators.joins import lookup
 from loanbook.policy import ISSUED, SETTLED, STANDARD_TERMS
 from loanbook.sources.store import Release
 from loanbook.streaming.ledger import of_kind
-from loanbook.streaming.runner import Stream, cached, first_copies
+from loanbook.streaming.runner import Stream, cached
 
 ISSUANCE_ALERT_SCHEMA = "event_id long, rule string, loan_id long, user_id long, ts timestamp_ntz"
 
 
 def issuance_alerts(payouts: DataFrame, borrowers: DataFrame) -> DataFrame:
     """One row per payout event and rule that it breaks."""
-    clients = client_limits(borrowers).withColumn("known", F.lit(True))
+    paid_out_to = payouts.select("user_id").distinct()
+    clients = client_limits(borrowers.join(paid_out_to, "user_id", "left_semi"))
+    clients = clients.withColumn("known", F.lit(True))
     rules = {"unknown_client": F.col("known").isNull(), **limit_breaches("ts", "amount")}
     return lookup(payouts, clients, "user_id", "left", spread_by="event_id").select(
         "event_id", F.explode(all_labels(rules)).alias("rule"), "loan_id", "user_id", "ts"
     )
 
 
-def watch_issuance(stream: Stream, events: DataFrame, borrowers: DataFrame) -> DataFrame:
-    """Add the alerts for each new payout to ``issuance_alerts``, and return that table."""
+def watch_issuance(
+    stream: Stream, events: DataFrame, read_borrowers: Callable[[], DataFrame]
+) -> DataFrame:
+    """Add the alerts for each new payout to ``issuance_alerts``, and return that table.
+
+    Clients are read anew for every batch, so a denial takes effect without a restart.
+    """
 
     def write(batch: DataFrame, release: Release) -> None:
         with cached(batch):
-            release.add("issuance_alerts", issuance_alerts(batch, borrowers))
+            release.add("issuance_alerts", issuance_alerts(batch, read_borrowers()))
 
     payouts = events.where(has_kind(ISSUED)).drop("kind", "recorded_at")
-    stream.run(first_copies(payouts, "event_id"), write)
+    stream.run(stream.first_copies(payouts, "event_id"), write)
     return stream.result("issuance_alerts", ISSUANCE_ALERT_SCHEMA)
 
 

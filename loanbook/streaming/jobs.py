@@ -3,6 +3,7 @@
 Each reads feeds from ``data_dir``, keeps its tables and checkpoint in ``out_dir``, and returns its
 main table once it has caught up. Run it again with the same ``out_dir`` to take in the files that
 have arrived since, or give an ``interval`` such as ``"1 minute"`` to keep it running.
+``remember_ids_for`` bounds the state that recognises copies; see :class:`Stream`.
 """
 
 from datetime import datetime
@@ -24,11 +25,12 @@ def weekly_activity_stream(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
+    remember_ids_for: str | None = None,
 ) -> DataFrame:
     """Keep the loans issued and settled per week up to date."""
     events = read_feed(spark, data_dir, LOAN_EVENTS, files_per_batch)
-    stream = Stream("weekly-activity", Store(spark, out_dir), interval)
-    return stream.upsert(ledger.weekly_activity(events), "weekly_activity", "week_start")
+    stream = Stream("weekly-activity", Store(spark, out_dir), interval, remember_ids_for)
+    return ledger.follow_weekly_activity(stream, events)
 
 
 def loan_balance_stream(
@@ -38,11 +40,12 @@ def loan_balance_stream(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
+    remember_ids_for: str | None = None,
 ) -> DataFrame:
     """Keep each loan's payments so far and its settlement time up to date."""
     events = read_feed(spark, data_dir, LOAN_EVENTS, files_per_batch)
-    stream = Stream("loan-balances", Store(spark, out_dir), interval)
-    return stream.upsert(ledger.loan_balances(events), "loan_balances", "loan_id")
+    stream = Stream("loan-balances", Store(spark, out_dir), interval, remember_ids_for)
+    return ledger.follow_balances(stream, events)
 
 
 def loan_event_ingest_stream(
@@ -52,10 +55,12 @@ def loan_event_ingest_stream(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
+    remember_ids_for: str | None = None,
 ) -> DataFrame:
     """Land the raw event feed without copies, marking late events and setting bad ones aside."""
     events = read_feed(spark, data_dir, LOAN_EVENTS, files_per_batch)
-    return ledger.land_events(Stream("event-landing", Store(spark, out_dir), interval), events)
+    stream = Stream("event-landing", Store(spark, out_dir), interval, remember_ids_for)
+    return ledger.land_events(stream, events)
 
 
 def issuance_alert_stream(
@@ -65,11 +70,12 @@ def issuance_alert_stream(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
+    remember_ids_for: str | None = None,
 ) -> DataFrame:
     """Alert on payouts to unknown or denied clients, or above the credit limit."""
     events = read_feed(spark, data_dir, LOAN_EVENTS, files_per_batch)
-    stream = Stream("issuance-alerts", Store(spark, out_dir), interval)
-    return alerts.watch_issuance(stream, events, Book(spark, data_dir).borrowers)
+    stream = Stream("issuance-alerts", Store(spark, out_dir), interval, remember_ids_for)
+    return alerts.watch_issuance(stream, events, lambda: Book(spark, data_dir).borrowers)
 
 
 def overdue_alert_stream(
@@ -106,9 +112,10 @@ def reminder_response_stream(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
+    remember_ids_for: str | None = None,
 ) -> DataFrame:
     """Track the payments that follow each delivered reminder within two days."""
     mail_log = read_feed(spark, data_dir, MAIL_LOG, files_per_batch)
     events = read_feed(spark, data_dir, LOAN_EVENTS, files_per_batch)
-    stream = Stream("reminder-responses", Store(spark, out_dir), interval)
+    stream = Stream("reminder-responses", Store(spark, out_dir), interval, remember_ids_for)
     return responses.follow_responses(stream, mail_log, events)

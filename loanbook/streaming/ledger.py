@@ -8,7 +8,7 @@ from loanbook.functions.money import exact_sum, sum_or_zero, two_places
 from loanbook.functions.times import day_of, days
 from loanbook.policy import ISSUED, PAYMENT, SETTLED
 from loanbook.sources.store import Release
-from loanbook.streaming.runner import Stream, cached, first_copies
+from loanbook.streaming.runner import Stream, cached
 
 LATE_AFTER_DAYS = 1
 
@@ -18,11 +18,12 @@ def of_kind(kind: str, value: Column | str) -> Column:
     return F.when(has_kind(kind), column(value))
 
 
-def weekly_activity(events: DataFrame) -> DataFrame:
-    """Loans issued and settled per week. Seven-day windows start on Thursdays."""
+def follow_weekly_activity(stream: Stream, events: DataFrame) -> DataFrame:
+    """Keep ``weekly_activity`` current: loans issued and settled per week, from Thursday."""
     dated = events.where(has_kind(ISSUED, SETTLED) & F.col("ts").isNotNull())
-    return (
-        first_copies(dated.select("event_id", "kind", "ts", "amount"), "event_id")
+    # Windows are aligned to 1 January 1970, which was a Thursday.
+    weeks = (
+        stream.first_copies(dated.select("event_id", "kind", "ts", "amount"), "event_id")
         .groupBy(F.window("ts", "7 days"))
         .agg(
             day_of("window.start").alias("week_start"),
@@ -31,16 +32,16 @@ def weekly_activity(events: DataFrame) -> DataFrame:
             F.count_if(has_kind(SETTLED)).alias("loan_paid"),
             exact_sum(of_kind(SETTLED, "amount")).cast("double").alias("total_paid_amount"),
         )
-        .drop("window")
     )
+    return stream.upsert(weeks.drop("window"), "weekly_activity", "week_start")
 
 
-def loan_balances(events: DataFrame) -> DataFrame:
-    """Per loan: its payout, the payments so far and its settlement, in whatever order they come."""
+def follow_balances(stream: Stream, events: DataFrame) -> DataFrame:
+    """Keep ``loan_balances`` current: each loan's payout, payments so far and settlement."""
     dated = events.where(has_kind(ISSUED, PAYMENT, SETTLED) & F.col("ts").isNotNull())
     issue = F.min(of_kind(ISSUED, F.struct("ts", "event_id", "amount")))
-    return (
-        first_copies(dated.select("event_id", "loan_id", "kind", "ts", "amount"), "event_id")
+    balances = (
+        stream.first_copies(dated.select("event_id", "loan_id", "kind", "ts", "amount"), "event_id")
         .groupBy("loan_id")
         .agg(
             issue.ts.alias("issued_at"),
@@ -51,6 +52,7 @@ def loan_balances(events: DataFrame) -> DataFrame:
             F.min(of_kind(SETTLED, "ts")).alias("paid_at"),
         )
     )
+    return stream.upsert(balances, "loan_balances", "loan_id")
 
 
 def land_events(stream: Stream, events: DataFrame) -> DataFrame:
@@ -60,7 +62,7 @@ def land_events(stream: Stream, events: DataFrame) -> DataFrame:
         with cached(batch):
             release.add_all(**_sorted_out(batch))
 
-    stream.run(first_copies(events, "event_id"), write)
+    stream.run(stream.first_copies(events, "event_id"), write)
     return stream.result("clean_events", _sorted_out(events)["clean_events"].schema)
 
 

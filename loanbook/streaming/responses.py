@@ -18,7 +18,7 @@ from loanbook.policy import DELIVERED, PAYMENT
 from loanbook.servicing.responses import RESPONSE_DAYS, reminder_responses
 from loanbook.sources.store import Release
 from loanbook.sources.workspace import checkpoint
-from loanbook.streaming.runner import Stream, first_copies
+from loanbook.streaming.runner import Stream
 
 LOG, RESPONSES = "mails_and_payments", "reminder_responses"
 RESPONSE_SCHEMA = (
@@ -47,7 +47,7 @@ def follow_responses(stream: Stream, mail_log: DataFrame, events: DataFrame) ->
         )
         release.add(RESPONSES, answered)
 
-    stream.run(first_copies(entries, "mail_id", "event_id"), write, {RESPONSES: "mail_id"})
+    stream.run(stream.first_copies(entries, "mail_id", "event_id"), write, {RESPONSES: "mail_id"})
     return stream.result(RESPONSES, RESPONSE_SCHEMA, "mail_id")
 
 

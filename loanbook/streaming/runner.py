@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanbook.sources.schemas import Table
@@ -38,32 +39,42 @@ def read_feed(
     return reader.option("maxFileAge", "36500d").parquet(path).select(*table.columns)
 
 
-def first_copies(feed: DataFrame, *keys: str) -> DataFrame:
-    """A stream without the rows whose ``keys`` it has seen before.
-
-    Streaming deduplication has no partial step before its shuffle. Copies are collapsed within
-    each Arrow batch first, so that a flood of one resent row does not land on a single task.
-    """
-
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from rows.aggregate([]).to_batches()
-
-    return feed.mapInArrow(collapse, feed.schema.toNullable()).dropDuplicates(list(keys))
-
-
 @dataclass(frozen=True)
 class Stream:
     """A named streaming query that publishes into ``store``, where its checkpoint lives too.
 
     Without an ``interval`` it works through the files that have arrived and then stops. With one,
     such as ``"1 minute"``, it keeps running.
+
+    Ids are remembered for good, so a copy is recognised however late it comes. If the feed
+    guarantees that copies arrive within some time of each other, give that time, such as
+    ``"30 days"``, as ``remember_ids_for`` to keep the state from growing.
     """
 
     name: str
     store: Store
     interval: str | None = None
+    remember_ids_for: str | None = None
+
+    def first_copies(self, feed: DataFrame, *keys: str) -> DataFrame:
+        """``feed`` without the rows whose ``keys`` it has had before.
+
+        Streaming deduplication has no partial step before its shuffle. Copies are collapsed within
+        each Arrow batch first, so that a flood of one resent row does not land on a single task.
+        """
+
+        def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+                yield from rows.aggregate([]).to_batches()
+
+        thinned = feed.mapInArrow(collapse, feed.schema.toNullable())
+        if self.remember_ids_for is None:
+            return thinned.dropDuplicates(list(keys))
+        # The watermark follows processing time, so it expires ids but never drops a late row.
+        seen = thinned.withColumn("seen_at", F.current_timestamp())
+        seen = seen.withWatermark("seen_at", self.remember_ids_for)
+        return seen.dropDuplicatesWithinWatermark(list(keys)).drop("seen_at")
 
     def run(
         self,

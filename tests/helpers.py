@@ -44,7 +44,9 @@ def deliver(folder: Path | str, name: str, rows: Sequence[Mapping]) -> None:
     """Add one Parquet file with ``rows`` to a table of the book in ``folder``."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"{len(list(table.iterdir())):04d}.parquet")
+    file, hidden = table / f"{len(list(table.iterdir())):04d}.parquet", table / ".arriving"
+    pq.write_table(arrow_table(name, rows), hidden)
+    hidden.rename(file)
 
 
 def write_book(folder: Path, **tables: Sequence[Mapping]) -> str:
@@ -77,6 +79,12 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement on this book."""
+    with duck(data_dir) as connection:
+        return connection.sql(statement).fetchall()
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in the order in which Spark returns them."""
     return [tuple(row) for row in (result.select(*columns) if columns else result).collect()]

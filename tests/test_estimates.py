@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loanbook.audits.sampling import audit_sample
 from loanbook.reports import jobs
 from loanbook.sources.book import Book
-from tests.helpers import duck, rows_of
+from tests.helpers import rows_of, sql_rows
 
 
 @pytest.fixture(params=["large", "awkward", "empty"])
@@ -20,29 +20,30 @@ def data_dir(request, data_root, awkward_book, empty_book):
 
 
 def test_active_clients_are_within_five_percent(spark, data_dir):
-    exact = duck(data_dir).sql("""
+    exact = """
         select kind, period, count(distinct user_id)
         from (
             select *, unnest([strftime(ts, '%Y-%m'), strftime(ts, '%Y'), 'all']) as period
             from loan_events where kind in ('issued', 'payment') and ts is not null
         )
         group by all order by all
-    """)
+    """
     estimates = sorted(rows_of(jobs.approx_active_clients(spark, data_dir)))
-    for (*group, estimate), (*wanted, true) in zip(estimates, exact.fetchall(), strict=True):
+    counts = sql_rows(data_dir, exact)
+    for (*group, estimate), (*wanted, true) in zip(estimates, counts, strict=True):
         assert group == wanted and abs(estimate - true) <= max(2, 0.05 * true)
 
 
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
-    exact = duck(data_dir).sql("""
+    exact = """
         select batch, measure, list(amount order by amount)
         from (
             select batch, loan_amount, epoch(paid_at - l.created_at) / 86400 as days_to_repay
             from loans l join borrowers using (user_id)
         ) unpivot (amount for measure in (loan_amount, days_to_repay))
         group by all
-    """)
-    groups = {(batch, measure): values for batch, measure, values in exact.fetchall()}
+    """
+    groups = {(batch, measure): values for batch, measure, values in sql_rows(data_dir, exact)}
     found = rows_of(jobs.approx_loan_quantiles(spark, data_dir))
     assert len(found) == 5 * len(groups)
     for batch, measure, percentile, count, estimate in found:
@@ -54,13 +55,13 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
 
 
 def test_client_percentiles_are_within_one_point_and_monotone(spark, data_dir):
-    exact = duck(data_dir).sql("""
+    exact = """
         select round(sum(amount_paid::decimal(28, 6)), 2)::double, user_id
         from loans where status = 'paid' and amount_paid is not null group by all order by all
-    """)
+    """
     result = jobs.approx_client_percentiles(spark, data_dir)
     found = sorted(rows_of(result, "total_paid_amount", "user_id", "percentile"))
-    assert [row[:2] for row in found] == exact.fetchall()
+    assert [row[:2] for row in found] == sql_rows(data_dir, exact)
     totals, percentiles = [row[0] for row in found], [row[2] for row in found]
     assert percentiles == sorted(percentiles)
     assert len(set(zip(totals, percentiles, strict=True))) == len(set(totals))
@@ -70,7 +71,7 @@ def test_client_percentiles_are_within_one_point_and_monotone(spark, data_dir):
 
 
 def test_every_stratum_gives_exactly_its_quota(spark, data_dir):
-    loans = duck(data_dir).sql("select loan_id, year(created_at), status from loans").fetchall()
+    loans = sql_rows(data_dir, "select loan_id, year(created_at), status from loans")
     sizes = Counter(row[1:] for row in loans)
     sample = rows_of(audit_sample(Book(spark, data_dir).loans))
     assert len({row[:3] for row in sample} & set(loans)) == len(sample)

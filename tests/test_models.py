@@ -1,6 +1,7 @@
 """Models, checked on held-out loans and against plain NumPy."""
 
 from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -9,13 +10,13 @@ import pytest
 from loanbook.catalog import SECTIONS
 from loanbook.changes.requests import apply_changes, net_changes, screen
 from loanbook.models import jobs
-from loanbook.models.credit_terms import choose_terms
+from loanbook.models.credit_terms import LIMIT_FACTORS, RATE_STEPS, choose_terms
 from loanbook.models.features import TRACK_RECORD, TRAITS, loans_at_issue
 from loanbook.models.linear import LinearModel
 from loanbook.policy import AS_OF
 from loanbook.sources.book import Book
 from tests.awkward import awkward_tables
-from tests.helpers import assert_same_rows, at, duck, rows_of, write_book
+from tests.helpers import assert_same_rows, at, duck, rows_of, sql_rows, write_book
 
 
 def area_under_curve(outcome: pd.Series, score: pd.Series) -> float:
@@ -28,7 +29,8 @@ def known_loans(data_dir: str) -> pd.DataFrame:
         select l.*, credit_limit, interest_rate, epoch(paid_at - l.created_at) / 86400 as days
         from loans l join borrowers using (user_id)
     """
-    return duck(data_dir).sql(statement).df()
+    with duck(data_dir) as connection:
+        return connection.sql(statement).df()
 
 
 def test_features_hold_only_what_was_known_before_issue(spark, awkward_book):
@@ -119,14 +121,14 @@ def test_risk_coefficients_maximise_the_likelihood(spark, request, book):
 def test_segments_are_compact(spark, data_root, scale):
     data_dir = str(data_root / scale)
     result = jobs.client_segments(spark, data_dir)
-    habits = duck(data_dir).sql("""
+    habits = """
         select user_id, count(*), sum(loan_amount), avg(epoch(paid_at - l.created_at) / 86400)
         from loans l join borrowers b using (user_id)
         where b.status = 'approved' and l.status = 'paid'
             and loan_amount > 0 and paid_at >= l.created_at
         group by user_id
-    """)
-    assert_same_rows(rows_of(result.drop("segment")), habits.fetchall())
+    """
+    assert_same_rows(rows_of(result.drop("segment")), sql_rows(data_dir, habits))
     clients = result.toPandas()
     points = np.log(clients[["loan_count", "total_loan_amount"]]).join(clients.avg_days)
     points = (points - points.mean()) / points.std(ddof=0)
@@ -152,19 +154,30 @@ def test_proposed_terms_are_safer_earn_no_less_and_can_be_applied(spark, sample_
     assert set(rows_of(changed, "user_id", *terms)) == set(rows_of(requests, "user_id", *terms))
 
 
-def test_terms_shrink_for_a_losing_client_and_stay_when_nothing_is_safer(spark):
+def test_proposed_terms_equal_trying_every_offer(spark):
+    def offer(rate, usual, factor, step):
+        log_odds = -3 + 1.5 * (rate + step) / 100 + 2 * usual * factor / 1_000 - 0.1 * np.log(1_000)
+        risk = 1 / (1 + np.exp(-log_odds))
+        due = 1.04538 + (rate + step) / 100 * 90 / 365
+        earning = usual * factor * ((1 - risk) * due + risk * due * 0.3 - 1.04538)
+        return risk, earning, 1_000 * factor, rate + step
+
+    cases = list(product([5, 20, 50, 90], [100.0, 500.0, 950.0, None]))
+    expected = []
+    for rate, usual in cases:
+        moves = product(LIMIT_FACTORS, [step for step in RATE_STEPS if rate + step > 0])
+        offers = [offer(rate, usual or 500, *move) for move in moves]
+        least = offer(rate, usual or 500, 1, 0)[1]
+        expected.append(min(found for found in offers if found[1] >= least)[2:])
+
+    weights = {"interest_rate": 1.5, "limit_use": 2.0, "log_limit": -0.1}
+    model = LinearModel(-3.0, weights, dict.fromkeys(weights, 0.0), training_rows=1)
     clients = spark.createDataFrame(
-        [(1, 1, 1_000, 20, 900.0, 0, 0.0, 0)],
+        [(1, 1, 1_000, rate, usual, 0, 0.0, 0) for rate, usual in cases],
         ["user_id", *TRAITS, "usual_amount", *TRACK_RECORD],
     )
-
-    def proposal(weights):
-        model = LinearModel(-2.0, weights, dict.fromkeys(weights, 0.0), training_rows=1)
-        chosen = choose_terms(clients, model, recovery=0.0)
-        return rows_of(chosen, "proposed.new_limit", "proposed.interest_rate")
-
-    assert proposal({"limit_use": 2.0, "interest_rate": 1.0, "log_limit": -0.1}) == [(500, 10)]
-    assert proposal({"log_limit": -0.1}) == [(1_000, 20)]
+    chosen = choose_terms(clients, model, recovery=0.3)
+    assert rows_of(chosen, "proposed.credit_limit", "proposed.interest_rate") == expected
 
 
 @pytest.mark.parametrize("name", SECTIONS["Models"])

@@ -1,5 +1,7 @@
 """Streams end in the same tables however their input is ordered, divided or interrupted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -13,6 +15,7 @@ from tests.helpers import (
     Stopped,
     assert_matches_sql,
     deliver,
+    frame,
     rows_of,
     settings,
     stopped_while_writing,
@@ -88,6 +91,39 @@ def test_a_batch_that_was_published_but_not_checkpointed_is_not_doubled(
     assert sorted(rows_of(landed, "event_id", "is_late")) == [(1, False), (2, True)]
 
 
+def test_bounded_memory_of_ids_still_keeps_late_events(spark, tmp_path):
+    for arrived in ([event(1, "payment", 0)], [event(1, "payment", 0), event(2, "payment", 400)]):
+        deliver(tmp_path, "loan_events", arrived)
+        balances = jobs.loan_balance_stream(spark, tmp_path, tmp_path, remember_ids_for="1 day")
+    assert rows_of(balances, "payment_count", "amount_paid") == [(2, 20)]
+
+
+def test_a_running_stream_sees_new_files_and_new_denials(spark, tmp_path):
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 120
+        while not Store(spark, tmp_path / "out").find(f"issuance-alerts-batch-{number}"):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    deliver(tmp_path, "borrowers", [{"user_id": 1}])
+    deliver(tmp_path, "loan_events", [event(1, "issued", 0)])
+    denial = {"user_id": 1, "status": "denied", "denied_at": AS_OF - timedelta(days=1)}
+    denied = frame(spark, "borrowers", [denial])
+    with ThreadPoolExecutor(1) as pool:
+        job = jobs.issuance_alert_stream
+        running = pool.submit(job, spark, tmp_path, tmp_path / "out", interval="200 milliseconds")
+        try:
+            wait_for_batch(0)
+            Store(spark, tmp_path).publish("deny", {"borrowers": denied})
+            deliver(tmp_path, "loan_events", [event(2, "issued", 0)])
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert rows_of(running.result(), "event_id", "rule") == [(2, "after_denial")]
+
+
 def test_overdue_alerts_follow_the_clock_and_late_settlements(spark, tmp_path):
     def alerts(days_later):
         as_of = AS_OF + timedelta(days=days_later)
