@@ -11,6 +11,7 @@ from loanbook.operators.keyed import union_all
 from loanbook.operators.scans import max_before, scan, sum_before
 from loanbook.policy import STANDARD_TERMS
 
+LOAN_COLUMNS = ["loan_id", "user_id", "created_at", "due_at", "paid_at", "status", "loan_amount"]
 TRAITS = ["batch", "credit_limit", "interest_rate"]
 TRACK_RECORD = ["loans_repaid", "days_taken", "due_dates_missed"]
 
@@ -25,7 +26,7 @@ def loans_at_issue(borrowers: DataFrame, loans: DataFrame) -> DataFrame:
     instant, so nothing about a loan's own future can leak into its features.
     """
     traits = F.struct(*TRAITS).alias("traits")
-    issues = loans.where(F.col("created_at").isNotNull())
+    issues = loans.where(F.col("created_at").isNotNull()).select(*LOAN_COLUMNS)
     entries = union_all(
         [
             issues.withColumns({"at": F.col("created_at"), "is_outcome": F.lit(False)}),
@@ -37,7 +38,7 @@ def loans_at_issue(borrowers: DataFrame, loans: DataFrame) -> DataFrame:
     order = ["at", "is_outcome", "loan_id"]
     timeline = scan(entries, ["user_id"], order, client=max_before("traits"), **so_far)
     return timeline.where(~F.col("is_outcome") & F.col("client").isNotNull()).select(
-        *loans.columns, "client.*", *[F.col(f"{name}_before").alias(name) for name in TRACK_RECORD]
+        *LOAN_COLUMNS, "client.*", *[F.col(f"{name}_before").alias(name) for name in TRACK_RECORD]
     )
 
 

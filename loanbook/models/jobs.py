@@ -18,8 +18,7 @@ PREDICTED_MONTHS = 6
 
 def _issued(spark: SparkSession, data_dir: str) -> DataFrame:
     book = Book(spark, data_dir)
-    loans = book.loans.drop("tax", "due_amount", "amount_paid")
-    return checkpoint(loans_at_issue(book.borrowers, loans))
+    return checkpoint(loans_at_issue(book.borrowers, book.loans))
 
 
 def _scored(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:

@@ -6,7 +6,7 @@ The probe only plans how rows are spread over tasks. No result depends on which
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Pieces are hashed onto shuffle partitions, so several per partition even out collisions.
@@ -34,8 +34,7 @@ def hot_groups(
     the cuts fills at least one piece on its own and counts as hot. At most ``MAX_PIECES`` cuts
     are returned, whatever the size of ``rows``.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = min(partitions * PIECES_PER_PARTITION, MAX_PIECES)
+    pieces = min(_shuffle_partitions(rows.sparkSession) * PIECES_PER_PARTITION, MAX_PIECES)
     fraction = min(1.0, pieces * PROBES_PER_PIECE / max(rows.count(), 1))
     probe = rows.select(position(keys, order).alias("cut")).sample(fraction, seed=0)
     spaced = F.filter(
@@ -49,3 +48,8 @@ def hot_groups(
     for group, cut in cuts.collect():
         by_group[group].append(cut)
     return {group: found for group, found in by_group.items() if len(found) > 1}
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -76,7 +76,7 @@ def _summary_runs(book: Book, dates: list[date], wording: Wording, email: str) -
     lookback = timedelta(days=LOOKBACK_DAYS)
     reports = outbox.summary_reports(book.borrowers, book.loans)
     shared = [daily_activity(book.loans, dates[0] - lookback), *reports.values()]
-    activity, *computed = in_parallel(book.store.spark, checkpoint, shared)
+    activity, *computed = in_parallel(book.spark, checkpoint, shared)
     attachments = dict(zip(reports, computed, strict=True))
     for day in dates:
         recent = total_activity(activity.where(F.col("day") > day - lookback))

@@ -56,10 +56,10 @@ def default_rates(totals: DataFrame) -> DataFrame:
 def lowest_default_rate(totals: DataFrame) -> DataFrame:
     """The non-null groups with the lowest default rate; ties on the exact fraction are kept."""
     rates = default_rates(totals).dropna(subset=_groups(totals))
-    lowest = F.min(F.struct("default_rate", "default_cnt", "loan_issued"))
+    lowest = rates.agg(F.min(F.struct("default_rate", "default_cnt", "loan_issued"))).scalar()
     defaults, issued = (F.col(n).cast("decimal(18,0)") for n in ("default_cnt", "loan_issued"))
     tied = defaults * F.col("lowest.loan_issued") == issued * F.col("lowest.default_cnt")
-    return rates.withColumn("lowest", lowest.over(Window.partitionBy())).where(tied).drop("lowest")
+    return rates.withColumn("lowest", lowest).where(tied).drop("lowest")
 
 
 def adherence(totals: DataFrame) -> DataFrame:
@@ -123,10 +123,9 @@ def default_rate_significance(totals: DataFrame) -> DataFrame:
 
 
 def _independence_test(totals: DataFrame, factor: str) -> DataFrame:
-    all_levels = Window.partitionBy()
-    levels = roll_up(totals.where(F.col(factor).isNotNull()), [factor]).withColumn(
-        "share", ratio(F.sum("default_cnt").over(all_levels), F.sum("loan_issued").over(all_levels))
-    )
+    known = totals.where(F.col(factor).isNotNull())
+    share = known.agg(ratio(F.sum("default_cnt"), F.sum("loan_issued"))).scalar()
+    levels = roll_up(known, [factor]).withColumn("share", share)
     expected = F.col("loan_issued") * F.col("share")
     # A level's two cells, defaulted and not, miss their expected counts by the same number.
     both_cells = ratio((F.col("default_cnt") - expected) ** 2, expected * (1 - F.col("share")))

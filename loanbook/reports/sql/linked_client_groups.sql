@@ -1,18 +1,21 @@
--- Accounts connected by shared emails or phones, as a full transitive closure (DuckDB)
+-- Accounts connected by shared emails or phones, by passing lower ids along links (DuckDB)
 with recursive contacts as (
     select
         user_id,
         nullif(lower(trim(user_email, ' ')), '') as email,
         nullif(nullif(trim(phone_number, ' '), ''), '0000000000') as phone
     from user_details
-), links as (
-    select a.user_id as here, b.user_id as there from contacts a join contacts b using (email)
+), spokes as (
+    select user_id, min(user_id) over (partition by channel, contact) as hub
+    from contacts unpivot (contact for channel in (email, phone))
+), links (here, there) as (
+    select user_id, hub from spokes
     union
-    select a.user_id, b.user_id from contacts a join contacts b using (phone)
+    select hub, user_id from spokes
 ), reach (user_id, other) as (
     select user_id, user_id from contacts
     union
-    select user_id, there from reach join links on here = other
+    select there, other from reach join links on here = user_id where other < there
 ), members as (
     select
         user_id,

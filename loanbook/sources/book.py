@@ -19,6 +19,7 @@ class Book:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, *, strict: bool = False) -> None:
+        self.spark = spark
         self.store = Store(spark, data_dir)
         self._strict = strict
         self._opened: dict[str, DataFrame] = {}
@@ -31,11 +32,13 @@ class Book:
 
     def _open(self, table: Table) -> DataFrame:
         if self.store.has(table.name):
-            return self.store.read(table.name, table.key).select(*table.columns)
+            published = self.store.read(table.name, table.key)
+            table.verify(published.schema)
+            return published.select(*table.columns)
         path = f"{self.store.root}/{table.name}.parquet"
         if self._strict:
-            table.verify(self.store.spark.read.parquet(path).schema)
-        return self.store.spark.read.schema(table.schema).parquet(path).select(*table.columns)
+            table.verify(self.spark.read.parquet(path).schema)
+        return self.spark.read.schema(table.schema).parquet(path).select(*table.columns)
 
     @property
     def borrowers(self) -> DataFrame:

@@ -41,4 +41,4 @@ def ask(book: Book, text: str, parameters: Mapping[str, object]) -> DataFrame:
         name: instant(value) if isinstance(value, datetime) and not value.tzinfo else value
         for name, value in parameters.items()
     }
-    return book.store.spark.sql(text, args=values)
+    return book.spark.sql(text, args=values)

@@ -36,6 +36,7 @@ def read_feed(
     # As a pattern, the path may be a single file as well as a folder.
     path = f"{data_dir}/{{{table.name}.parquet}}"
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
+    # By default, Spark ignores a new file whose modification time is over a week behind.
     return reader.option("maxFileAge", "36500d").parquet(path).select(*table.columns)
 
 

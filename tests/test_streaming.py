@@ -124,6 +124,43 @@ def test_a_running_stream_sees_new_files_and_new_denials(spark, tmp_path):
     assert rows_of(running.result(), "event_id", "rule") == [(2, "after_denial")]
 
 
+def test_responses_reach_across_batches_in_both_directions(spark, tmp_path):
+    def mail(mail_id, days_ago):
+        sent = {"sent_at": AS_OF - timedelta(days=days_ago), "status": "Success"}
+        return {"mail_id": mail_id, "loan_id": 1, "user_id": 1, **sent}
+
+    arrivals = [
+        ([mail(1, 10.25), mail(2, 6)], [event(1, "payment", 10.125), event(2, "payment", 4)]),
+        ([], [event(3, "payment", 8.25)]),
+        ([mail(3, 5.5)], []),
+    ]
+    for mails, events in arrivals:
+        deliver(tmp_path, "mail_log", mails)
+        deliver(tmp_path, "loan_events", events)
+        responses = jobs.reminder_response_stream(spark, tmp_path, tmp_path)
+    assert dict(rows_of(responses, "mail_id", "payment_count")) == {1: 2, 2: 1, 3: 1}
+    second_batch = Store(spark, tmp_path).find("reminder-responses-batch-1")
+    assert rows_of(second_batch.added("reminder_responses"), "mail_id") == [(1,)]
+
+
+def test_a_late_insert_revises_the_outcomes_it_overtakes(spark, tmp_path):
+    def request(request_id, op, days_ago):
+        made = {"requested_at": AS_OF - timedelta(days=days_ago), "user_id": 7}
+        return {"request_id": request_id, "op": op, "batch": days_ago, "status": op, **made}
+
+    def outcomes_after(*requests):
+        deliver(tmp_path, "borrower_requests", requests)
+        clients = rows_of(jobs.client_change_stream(spark, tmp_path, tmp_path), "batch", "status")
+        outcomes = Store(spark, tmp_path).read("request_outcomes", "request_id")
+        return clients, dict(rows_of(outcomes, "request_id", "outcome"))
+
+    deliver(tmp_path, "borrowers", [])
+    at_first = outcomes_after(request(1, "update", 2), request(2, "insert", 1))
+    assert at_first == ([(1, "insert")], {1: "unknown_client", 2: "inserted"})
+    in_the_end = outcomes_after(request(3, "insert", 3))
+    assert in_the_end == ([(3, "update")], {1: "updated", 2: "duplicate_key", 3: "inserted"})
+
+
 def test_overdue_alerts_follow_the_clock_and_late_settlements(spark, tmp_path):
     def alerts(days_later):
         as_of = AS_OF + timedelta(days=days_later)
