@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions.times import issue_year
-from loanbook.sources.workspace import scratch_table
+from loanbook.workspace import scratch_table
 
 # A stratum is cut into 2**14 slices by the leading bits of its loans' tickets.
 SLICE_BITS = 14

@@ -19,7 +19,7 @@ from loanbook.operators.joins import lookup
 from loanbook.operators.keyed import latest_per_key, union_all, upsert
 from loanbook.policy import DEFAULT, ONGOING, PAID
 from loanbook.sources.schemas import LOANS
-from loanbook.sources.workspace import scratch_table
+from loanbook.workspace import scratch_table
 
 
 def screen_staged(staged: DataFrame, borrowers: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from loanbook.models.features import clients_at, loans_at_issue, risk_features,
 from loanbook.models.linear import LinearModel, probability
 from loanbook.models.repayment import fit_default_model, matured
 from loanbook.policy import APPROVED, DEFAULT, PAYMENT, STANDARD_TERMS, UPDATE
-from loanbook.sources.workspace import checkpoint
+from loanbook.workspace import checkpoint
 
 LIMIT_FACTORS = (0.5, 0.75, 1.0, 1.25)
 RATE_STEPS = (-10, -5, 0, 5, 10)
@@ -63,9 +63,7 @@ def recommend_terms(
         .join(habits, "user_id", "left")
         .where(F.col("defaults").isNull() | (F.col("defaults") == 0))
     )
-    # Without the checkpoint, any later filter would repeat the whole search inside its condition.
-    choices = checkpoint(choose_terms(clients, model, recovery_share(loans, events, as_of)))
-    return as_requests(choices, as_of)
+    return as_requests(choose_terms(clients, model, recovery_share(loans, events, as_of)), as_of)
 
 
 def choose_terms(clients: DataFrame, model: LinearModel, recovery: float) -> DataFrame:
@@ -93,15 +91,20 @@ def choose_terms(clients: DataFrame, model: LinearModel, recovery: float) -> Dat
             new_rate.alias("interest_rate"),
         )
 
-    def acceptable(other: Column) -> Column:
-        possible = (other.interest_rate > 0) | (other.interest_rate == rate)
-        return possible & (other.earning >= F.col("current.earning"))
-
-    menu = F.transform(F.array(*starmap(_move, product(LIMIT_FACTORS, RATE_STEPS))), offer)
+    moves = F.array(*starmap(_move, product(LIMIT_FACTORS, RATE_STEPS)))
+    move = F.col("move")
+    earns_enough = F.col("offer.earning") >= F.col("current.earning")
     return (
         clients.withColumns({"loan_amount": usual, "own_log_odds": model.predict(given)})
         .withColumn("current", offer(_move(1.0, 0)))
-        .select("user_id", "current", F.array_min(F.filter(menu, acceptable)).alias("proposed"))
+        .withColumn("move", F.explode(moves))
+        .where((move.step == 0) | (rate + move.step > 0))
+        .withColumn("offer", offer(move))
+        .groupBy("user_id")
+        .agg(
+            F.first("current").alias("current"),
+            F.min(F.when(earns_enough, F.col("offer"))).alias("proposed"),
+        )
     )
 
 

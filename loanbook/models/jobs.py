@@ -10,7 +10,7 @@ from loanbook.models.features import loans_at_issue
 from loanbook.models.segments import borrowing_habits, segment_clients
 from loanbook.policy import AS_OF
 from loanbook.sources.book import Book
-from loanbook.sources.workspace import checkpoint
+from loanbook.workspace import checkpoint
 
 # Loans of the current month and the six before it are predicted; older ones are learnt from.
 PREDICTED_MONTHS = 6

@@ -12,7 +12,7 @@ from loanbook.models.linear import LinearModel, fit, probability
 from loanbook.operators.joins import lookup
 from loanbook.policy import DEFAULT, PAID
 from loanbook.reports.defaults import default_rate
-from loanbook.sources.workspace import checkpoint
+from loanbook.workspace import checkpoint
 
 # Just enough to settle the weights of rare batches and of features that nearly coincide.
 RIDGE = 0.005

@@ -10,7 +10,7 @@ from loanbook.functions.money import exact_sum
 from loanbook.functions.times import elapsed_days
 from loanbook.parallel import in_parallel
 from loanbook.policy import APPROVED, PAID
-from loanbook.sources.workspace import checkpoint
+from loanbook.workspace import checkpoint
 
 # k-means can settle in a poor optimum, so it is started several times and the best fit is kept.
 STARTS = 3

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.operators.joins import lookup
-from loanbook.sources.workspace import checkpoint
+from loanbook.workspace import checkpoint
 
 # Arrow batches hold 10,000 rows by default, so a task keeps about two million edges in memory.
 BATCHES_PER_CHUNK = 200

@@ -16,7 +16,7 @@ from loanbook.servicing.outbox import OUTBOX, REMINDER, SUMMARY, Wording
 from loanbook.servicing.reminders import not_yet_due, payments_due
 from loanbook.sources.book import Book
 from loanbook.sources.store import Store
-from loanbook.sources.workspace import checkpoint
+from loanbook.workspace import checkpoint
 
 CATCH_UP_DAYS = 14
 

@@ -19,7 +19,7 @@ from loanbook.reports import (
     vintages,
 )
 from loanbook.sources.book import Book
-from loanbook.sources.workspace import checkpoint
+from loanbook.workspace import checkpoint
 
 # Loans of the current month and of the two before it may still be within their term.
 MONTHS_TO_MATURE = 2

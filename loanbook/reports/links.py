@@ -7,7 +7,7 @@ from loanbook.functions.columns import has_status
 from loanbook.operators.components import connected_components
 from loanbook.operators.joins import lookup
 from loanbook.policy import DEFAULT
-from loanbook.sources.workspace import checkpoint
+from loanbook.workspace import checkpoint
 
 PLACEHOLDER_PHONE = "0000000000"
 

@@ -19,6 +19,7 @@ from loanbook.functions.times import (
 from loanbook.operators.keyed import union_all
 from loanbook.operators.spans import Period
 from loanbook.policy import ISSUED, PAYMENT
+from loanbook.workspace import checkpoint
 
 # A loan is in the first of these states whose end, in days after its due time, lies ahead.
 ARREARS_STATES = {"current": 0, "late_30": 30, "late_60": 60, "late_90": 90}
@@ -73,33 +74,23 @@ def rolling_activity(loans: DataFrame, period: Period, lookbacks: tuple[int, ...
         .groupBy("day", "previous_day")
         .agg(F.count("*").alias("borrowing_clients"))
     )
-    spans = (
-        union_all([daily_activity(loans, reach), borrowing_days])
-        .withColumn("lookback_days", F.explode(F.lit(list(lookbacks))))
-        .withColumn("start", F.greatest("day", F.date_add("previous_day", "lookback_days")))
-        .withColumn("end", F.date_add("day", "lookback_days"))
-    )
-    figures = {
-        "loan_issued": F.col,
-        "total_issued_amount": two_places,
-        "borrowing_clients": F.col,
-        "loan_paid": F.col,
-        "total_paid_amount": two_places,
-    }
-    totals = {
-        f"{name}_{length}": F.sum(F.when(F.col("lookback_days") == length, F.col(name)))
-        for name in figures
-        for length in lookbacks
-    }
-    windows = [
-        F.struct(
+    activity = checkpoint(union_all([daily_activity(loans, reach), borrowing_days]))
+    totals = {name: F.sum(name) for name in activity.drop("day", "previous_day").columns}
+
+    def trailing(length: int) -> DataFrame:
+        start = F.greatest("day", F.date_add("previous_day", length))
+        spans = activity.withColumns({"start": start, "end": F.date_add("day", length)})
+        return period.daily_totals(spans, **totals).select(
+            F.col("day").alias("report_date"),
             F.lit(length).alias("lookback_days"),
-            *[shown(f"{name}_{length}").alias(name) for name, shown in figures.items()],
+            "loan_issued",
+            two_places("total_issued_amount").alias("total_issued_amount"),
+            "borrowing_clients",
+            "loan_paid",
+            two_places("total_paid_amount").alias("total_paid_amount"),
         )
-        for length in lookbacks
-    ]
-    daily = period.daily_totals(spans, **totals)
-    return daily.select(F.col("day").alias("report_date"), F.inline(F.array(*windows)))
+
+    return union_all(map(trailing, lookbacks))
 
 
 def daily_open_book(loans: DataFrame, period: Period) -> DataFrame:

@@ -3,9 +3,9 @@
 Parquet folders have no transactions, so a job never changes files in place. It writes everything
 into a new numbered release and adds a marker file last::
 
-    <root>/releases/000007-daily-close/loans/             the whole table
-    <root>/releases/000007-daily-close/outbox.delta/      rows added to, or replaced in, a table
-    <root>/releases/000007-daily-close/_COMMITTED
+    <root>/releases/000007-<label>/<table>/           the whole table
+    <root>/releases/000007-<label>/<table>.delta/     rows added to, or replaced in, the table
+    <root>/releases/000007-<label>/_COMMITTED
 
 Readers ignore releases without the marker. All tables of a release therefore appear at once, and
 a job that stops midway leaves the previous tables readable. Nothing is ever deleted. One root
@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from loanbook.operators.keyed import latest_per_key, upsert
 from loanbook.parallel import in_parallel
-from loanbook.sources.workspace import scratch_folder
+from loanbook.workspace import scratch_folder
 
 MARKER = "_COMMITTED"
 DELTA = ".delta"

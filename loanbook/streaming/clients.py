@@ -12,8 +12,8 @@ from loanbook.changes.requests import apply_changes, net_changes, outcomes, scre
 from loanbook.operators.joins import lookup
 from loanbook.operators.keyed import union_all
 from loanbook.sources.store import Release, Store
-from loanbook.sources.workspace import checkpoint
 from loanbook.streaming.runner import Stream
+from loanbook.workspace import checkpoint
 
 DECIDING, OUTCOMES = "deciding_requests", "request_outcomes"
 KEYS = {"borrowers": "user_id", DECIDING: "user_id", OUTCOMES: "request_id"}

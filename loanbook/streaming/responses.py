@@ -17,8 +17,8 @@ from loanbook.operators.keyed import union_all
 from loanbook.policy import DELIVERED, PAYMENT
 from loanbook.servicing.responses import RESPONSE_DAYS, reminder_responses
 from loanbook.sources.store import Release
-from loanbook.sources.workspace import checkpoint
 from loanbook.streaming.runner import Stream
+from loanbook.workspace import checkpoint
 
 LOG, RESPONSES = "mails_and_payments", "reminder_responses"
 RESPONSE_SCHEMA = (

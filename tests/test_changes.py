@@ -7,7 +7,8 @@ import pytest
 from loanbook.catalog import JOBS
 from loanbook.changes import jobs
 from loanbook.changes.deliveries import CLIENT_DELIVERY
-from loanbook.changes.loans import monthly_report
+from loanbook.changes.loans import monthly_report, screen_staged, winning_versions
+from loanbook.operators.keyed import upsert
 from loanbook.policy import AS_OF
 from loanbook.sources.book import Book
 from loanbook.sources.store import Store
@@ -18,7 +19,9 @@ from tests.helpers import (
     assert_same_rows,
     at,
     deliver,
+    physical_plan,
     rows_of,
+    settings,
     stopped_while_writing,
     write_book,
 )
@@ -208,6 +211,14 @@ def test_unsound_versions_are_quarantined_and_hide_nothing(spark, corrected_book
     assert dict(rows_of(rejected, "stage_id", "reason")) == {2: "unknown_client", 3: "too_long"}
 
 
+def test_a_small_merge_does_not_shuffle_the_loan_table(spark, sample_book):
+    book = Book(spark, sample_book)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20kb"}):
+        versions = winning_versions(screen_staged(book.staged_loans, book.borrowers))
+        plan = physical_plan(upsert(book.loans, versions, "loan_id"))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_only_touched_months_are_added_up_again(spark, corrected_book):
     def refresh():
         report = jobs.refresh_monthly_report(spark, corrected_book, corrected_book)

@@ -173,10 +173,10 @@ def test_proposed_terms_equal_trying_every_offer(spark):
     weights = {"interest_rate": 1.5, "limit_use": 2.0, "log_limit": -0.1}
     model = LinearModel(-3.0, weights, dict.fromkeys(weights, 0.0), training_rows=1)
     clients = spark.createDataFrame(
-        [(1, 1, 1_000, rate, usual, 0, 0.0, 0) for rate, usual in cases],
+        [(user_id, 1, 1_000, *case, 0, 0.0, 0) for user_id, case in enumerate(cases)],
         ["user_id", *TRAITS, "usual_amount", *TRACK_RECORD],
     )
-    chosen = choose_terms(clients, model, recovery=0.3)
+    chosen = choose_terms(clients, model, recovery=0.3).orderBy("user_id")
     assert rows_of(chosen, "proposed.credit_limit", "proposed.interest_rate") == expected
 
 

@@ -17,7 +17,7 @@ from loanbook.sources.exports import FORMATS, read_export, write_export
 from loanbook.sources.schemas import STORED_TABLES, USER_DETAILS, SchemaError
 from loanbook.sources.store import Store
 from loanbook.sources.text_files import read_lines
-from loanbook.sources.workspace import CHECKPOINT_SETTING, scratch_folder, shared_folder
+from loanbook.workspace import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from tests.awkward import TRICKY_TEXTS
 from tests.helpers import (
     CLOCK_CHANGES,
