@@ -21,13 +21,13 @@ def daily_close_run(
     ``deny_defaulters`` in turn, and the monthly report is renewed with them. But the loan table is
     rewritten only once, and no reader ever sees a new default whose client may still borrow.
     """
-    book = Book(spark, data_dir, strict=True)
+    book, store = Book(spark, data_dir, strict=True), Store(spark, out_dir)
     screened = loans.screen_staged(book.staged_loans, book.borrowers)
     versions = loans.winning_versions(screened)
     merged = upsert(book.loans, versions, "loan_id")
     moves = loans.status_changes(merged, as_of).withColumn("run_date", F.lit(as_of.date()))
 
-    with Store(spark, out_dir).release(f"daily-close-{as_of:%Y-%m-%d}") as release:
+    with store.release(f"daily-close-{as_of:%Y-%m-%d}") as release:
         closed, moved, rejected = release.replace_all(
             loans=loans.close_day(merged, as_of),
             status_changes=moves,

@@ -8,8 +8,10 @@ into a new numbered release and adds a marker file last::
     <root>/releases/000007-<label>/_COMMITTED
 
 Readers ignore releases without the marker. All tables of a release therefore appear at once, and
-a job that stops midway leaves the previous tables readable. Nothing is ever deleted. One root
-takes one writing application at a time.
+a job that stops midway leaves the previous tables readable. Nothing is ever deleted.
+
+One root takes one writing application at a time. As a safety net, not a lock, a job refuses to
+replace a table that another job has changed since it started.
 """
 
 import re
@@ -32,6 +34,10 @@ RELEASE_COLUMN = "release_no"
 RELEASE_NAME = re.compile(r"(\d+)-(.+)")
 
 
+class ConflictError(RuntimeError):
+    """Another job changed a table while this one was replacing it."""
+
+
 @dataclass
 class Release:
     """One numbered folder of tables. ``label`` says which run wrote it."""
@@ -90,12 +96,10 @@ class Store:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._path(self.root).getFileSystem(settings)
-        for name in self._list(f"{self.root}/releases"):
-            if match := RELEASE_NAME.fullmatch(name):
-                contents = self._list(f"{self.root}/releases/{name}")
-                self._last_number = max(self._last_number, int(match[1]))
-                if MARKER in contents:
-                    self._committed.append(Release(self, int(match[1]), match[2], contents))
+        for release in self._unseen():
+            self._last_number = max(self._last_number, release.number)
+            if MARKER in release.contents:
+                self._committed.append(release)
 
     @contextmanager
     def release(self, label: str) -> Iterator[Release]:
@@ -104,6 +108,7 @@ class Store:
             self._last_number += 1
             release = Release(self, self._last_number, label)
         yield release
+        self._refuse_lost_update(release)
         self._files.create(self._path(release.path(MARKER)), False).close()
         self._committed.append(release)
 
@@ -153,6 +158,25 @@ class Store:
             reader = reader.schema(self.schemas[name])
         return reader.parquet(*[release.path(name) for release in releases])
 
+    def _unseen(self) -> list[Release]:
+        """The releases on disk, committed or not, that this object does not read from."""
+        seen = {(release.number, release.label) for release in self._committed}
+        matches = map(RELEASE_NAME.fullmatch, self._list(f"{self.root}/releases"))
+        return [
+            Release(self, int(match[1]), match[2], self._list(f"{self.root}/releases/{match[0]}"))
+            for match in matches
+            if match and (int(match[1]), match[2]) not in seen
+        ]
+
+    def _refuse_lost_update(self, release: Release) -> None:
+        replaced = {name for name in release.contents if not name.endswith(DELTA)}
+        if not replaced:
+            return
+        for other in self._unseen():
+            shared = replaced & {name.removesuffix(DELTA) for name in other.contents}
+            if shared and MARKER in other.contents:
+                raise ConflictError(f"{other.label} changed {sorted(shared)} meanwhile; run again")
+
     def _newest_first(self) -> list[Release]:
         return sorted(self._committed, key=lambda release: -release.number)
 

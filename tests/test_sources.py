@@ -15,7 +15,7 @@ from loanbook.sources.book import Book
 from loanbook.sources.database import Database
 from loanbook.sources.exports import FORMATS, read_export, write_export
 from loanbook.sources.schemas import STORED_TABLES, USER_DETAILS, SchemaError
-from loanbook.sources.store import Store
+from loanbook.sources.store import ConflictError, Store
 from loanbook.sources.text_files import read_lines
 from loanbook.workspace import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from tests.awkward import TRICKY_TEXTS
@@ -45,6 +45,15 @@ def test_tables_of_a_release_appear_together_or_not_at_all(spark, tmp_path):
     assert [rows_of(Store(spark, tmp_path).read(name)) for name in "ab"] == [[(1, "new")]] * 2
 
 
+def test_a_job_does_not_overwrite_what_another_changed_meanwhile(spark, tmp_path):
+    slow, quick = Store(spark, tmp_path), Store(spark, tmp_path)
+    quick.publish("quick", {"a": pairs(spark, (1, "quick"))})
+    slow.publish("unrelated", {"b": pairs(spark, (1, "slow"))})
+    with pytest.raises(ConflictError, match="quick changed"):
+        slow.publish("slow", {"a": pairs(spark, (1, "slow"))})
+    assert rows_of(Store(spark, tmp_path).read("a")) == [(1, "quick")]
+
+
 def test_added_rows_are_appended_or_merged_by_key(spark, tmp_path):
     store = Store(spark, tmp_path)
     store.publish("whole", {"t": pairs(spark, (1, "a"), (2, "a"))})
