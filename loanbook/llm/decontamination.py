@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.llm.batches import map_texts, run_starts
+from loanbook.llm.batches import map_texts
 from loanbook.llm.expressions import whole_text
 from loanbook.llm.rows import row_digest
 from loanbook.llm.wand import BlockMaxIndex
@@ -171,7 +171,7 @@ class _Searcher:
         retrieved = self._index.search(*self._queries(words), self._criteria.min_score)
         for passage, item, score in sorted(retrieved):
             start = passage * stride
-            doc = starts.searchsorted(start + stride, "right") - 1
+            doc = starts.searchsorted(start, "right") - 1
             leak = self._verify(item, words[start : start + 2 * stride].tolist())
             if leak and (item not in best[doc] or leak["overlap"] > best[doc][item]["overlap"]):
                 offset = max(0, start - stride - int(starts[doc]))
