@@ -3,7 +3,7 @@
 A multinomial logistic regression over words and word pairs learns from known notices, damaged and
 embedded in prose, and from a bounded sample of the corpus's own paragraphs as the unknown class.
 Held-out examples calibrate its probabilities. A prediction is confirmed if the paragraph holds
-most of the word pairs of one of that family's notices.
+nearly all word pairs of one of that family's notices.
 
 The fitted model is a Spark expression, so scanning needs no Python and no shuffle.
 """
@@ -73,7 +73,7 @@ class LicenseModel:
         return cls(families, weights, biases, templates)._calibrated(examples.where(held_out))
 
     def scan(
-        self, docs: DataFrame, min_probability: float = 0.5, min_similarity: float = 0.75
+        self, docs: DataFrame, min_probability: float = 0.5, min_similarity: float = 0.9
     ) -> DataFrame:
         """``docs`` with the ``notices`` found in ``text``, and the confirmed families, ``licenses``.
 
