@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.llm.batches import map_texts
+from loanbook.llm.batches import expand_ranges, map_texts, run_starts
 from loanbook.llm.expressions import whole_text
 from loanbook.llm.rows import row_digest
 from loanbook.llm.wand import BlockMaxIndex
@@ -162,35 +162,34 @@ class _Searcher:
         )
 
     def __call__(self, texts: list[str]) -> list[list[dict]]:
-        stride = self._stride
         numbered = [self._numbered(text) for text in texts]
-        starts = np.cumsum([0, *map(len, numbered)])
-        words = np.concatenate(numbered)
-
-        best = [{} for _ in texts]
-        retrieved = self._index.search(*self._queries(words), self._criteria.min_score)
-        for passage, item, score in sorted(retrieved):
-            start = passage * stride
-            doc = starts.searchsorted(start, "right") - 1
-            leak = self._verify(item, words[start : start + 2 * stride].tolist())
-            if leak and (item not in best[doc] or leak["overlap"] > best[doc][item]["overlap"]):
-                offset = max(0, start - stride - int(starts[doc]))
-                best[doc][item] = {**leak, "score": round(score, 9), "passage_start": offset}
-        return [list(leaks.values()) for leaks in best]
+        words, lengths = np.concatenate(numbered), np.array([len(text) for text in numbered])
+        counts = np.maximum((lengths - 1) // self._stride, 1)
+        doc, number = expand_ranges(np.zeros_like(counts), counts)
+        offsets, ends = number * self._stride, np.cumsum(lengths)[doc]
+        starts = ends - lengths[doc] + offsets
+        stops = np.minimum(starts + 2 * self._stride, ends)
+
+        found = [{} for _ in texts]
+        queries = self._queries(words, starts, stops)
+        for passage, item, score in sorted(self._index.search(*queries, self._criteria.min_score)):
+            best = found[doc[passage]]
+            leak = self._verify(item, words[starts[passage] : stops[passage]].tolist())
+            if leak and (item not in best or leak["overlap"] > best[item]["overlap"]):
+                best[item] = {**leak, "score": round(score, 9), "passage_start": offsets[passage]}
+        return [list(best.values()) for best in found]
 
     def _numbered(self, text: str) -> np.ndarray:
-        """A text's term numbers in whole strides, after a blank one that keeps texts apart."""
-        words = _words(text)
-        known = map(self._terms.get, words, repeat(UNKNOWN))
-        padding = repeat(UNKNOWN, -len(words) % self._stride)
-        return np.fromiter(chain(repeat(UNKNOWN, self._stride), known, padding), np.int32)
+        return np.fromiter(map(self._terms.get, _words(text), repeat(UNKNOWN)), np.int32)
 
-    def _queries(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _queries(
+        self, words: np.ndarray, starts: np.ndarray, stops: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Each passage's different known terms, as ``(passages, terms)``."""
-        strides = words.reshape(-1, self._stride)
-        passages = np.sort(np.hstack([strides[:-1], strides[1:]]), axis=1)
-        fresh = np.diff(passages, axis=1, prepend=UNKNOWN) > 0
-        return np.nonzero(fresh)[0], passages[fresh].astype(np.int64)
+        known = np.flatnonzero(words != UNKNOWN)
+        passage, place = expand_ranges(known.searchsorted(starts), known.searchsorted(stops))
+        pairs = np.sort(passage * len(self._terms) + words[known][place])
+        return np.divmod(pairs[run_starts(pairs)], len(self._terms))
 
     def _verify(self, item: int, passage: list[int]) -> dict | None:
         question, answer = self._questions[item], self._answers[item]
