@@ -7,38 +7,40 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from typing import get_args
 
-from loanbook.catalog import JOBS, SECTIONS, Job, purpose
+from loanbook.catalog import SECTIONS, Job, purpose
 from loanbook.session import build_session
 from loanbook.sources.exports import FORMATS, write_export
 
 CONVERTERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, dict: json.loads}
 
+Sections = dict[str, dict[str, Job]]
 
-def main(arguments: Sequence[str] | None = None) -> None:
+
+def main(arguments: Sequence[str] | None = None, sections: Sections = SECTIONS) -> None:
     """Run the job that ``arguments`` name, then show or save its result."""
-    options = vars(_parser().parse_args(arguments))
+    jobs = {name: job for section in sections.values() for name, job in section.items()}
+    options = vars(_parser(jobs).parse_args(arguments))
     name = options.pop("job")
     if name == "list":
-        print(_overview())
+        print(_overview(sections, max(map(len, jobs))))
         return
     master, rows = options.pop("master"), options.pop("show")
     folder, file_format = options.pop("save"), options.pop("save_as")
-    result = JOBS[name](build_session(master), **options)
+    result = jobs[name](build_session(master), **options)
     if folder:
         write_export(result, folder, file_format)
     else:
         result.show(rows, truncate=False)
 
 
-def _overview() -> str:
-    width = max(map(len, JOBS))
+def _overview(sections: Sections, width: int) -> str:
     return "\n\n".join(
         "\n".join([title, *(f"  {name:{width}}  {purpose(job)}" for name, job in jobs.items())])
-        for title, jobs in SECTIONS.items()
+        for title, jobs in sections.items()
     )
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="loanbook",
         description="Run a job on a loan book. @FILE reads further arguments, one per line.",
@@ -46,7 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     commands.add_parser("list", help="name all jobs and say what they do")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, description=inspect.getdoc(job).replace("``", "`"))
         _add_job_options(command, job)
         output = command.add_argument_group("session and result")
