@@ -50,7 +50,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result as Parquet in shared space."""
+    """Apply the stages to the folder's documents, storing each result as shared Parquet."""
     docs = jobs.table(spark, sf_dir)
     for _, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir))
