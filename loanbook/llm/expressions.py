@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, evaluating ``value`` once however often, and in whatever loop, it is used."""
+    """``body(value)``, evaluating ``value`` once, even if it is used within a loop."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

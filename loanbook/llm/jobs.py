@@ -94,17 +94,25 @@ def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     if not (key := spark.conf.get(KEY_SETTING, None)):
         log.warning("%s is not set, so anyone can undo these pseudonyms", KEY_SETTING)
     docs = table(spark, data_dir).select("doc_id", "text")
-    return pseudonyms.pseudonymise(docs, key or TRIAL_KEY).withColumn("n_replaced", F.size("replaced"))
+    hidden = pseudonyms.pseudonymise(docs, key or TRIAL_KEY)
+    return hidden.withColumn("n_replaced", F.size("replaced"))
 
 
-def shuffled_shards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def shuffled_shards(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    shards: int = SHARDS,
+    seed: int = 0,
+) -> DataFrame:
     """Write the documents in random order as equal shards; returns a manifest of the files' rows.
 
     ``law`` says that shards are balanced by rows. Another shard would move rows between all of
     them, so there is no ``grown_shard``. Without ``out_dir``, the files go to scratch space.
     """
-    written = sharding.write_shards(table(spark, data_dir), out_dir or scratch_folder(spark), SHARDS)
-    return written.select(
+    folder = out_dir or scratch_folder(spark)
+    return sharding.write_shards(table(spark, data_dir), folder, shards, seed).select(
         "doc_id",
         (_text_bytes() + 1).alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
@@ -130,11 +138,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
-def source_mix(
-    spark: SparkSession, data_dir: str, weights: mixing.Weights = SOURCE_WEIGHTS
-) -> DataFrame:
-    """The words that a mix as large as the corpus takes of each document, at most three copies."""
-    plan = mixing.plan_mix(table(spark, data_dir), weights)
+def source_mix(spark: SparkSession, data_dir: str, weights: dict | None = None) -> DataFrame:
+    """The words that a mix as large as the corpus takes of each document, at most three copies.
+
+    Without ``weights`` by name, the sources in order weigh 5, 2, 1, 5, 2, 1 and so on.
+    """
+    plan = mixing.plan_mix(table(spark, data_dir), weights or SOURCE_WEIGHTS)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 

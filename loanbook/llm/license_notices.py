@@ -96,7 +96,9 @@ PASSAGES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         "software and associated documentation files",
     ),
-    "mpl": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "mpl": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    ),
     "proprietary": (
         "All rights reserved.",
         "Copyright the authors. All rights reserved.",

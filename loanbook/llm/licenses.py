@@ -75,7 +75,7 @@ class LicenseModel:
     def scan(
         self, docs: DataFrame, min_probability: float = 0.5, min_similarity: float = 0.9
     ) -> DataFrame:
-        """``docs`` with the ``notices`` found in ``text``, and the confirmed families, ``licenses``.
+        """``docs`` with the ``notices`` in ``text``, and the confirmed families, ``licenses``.
 
         Every paragraph is classified. It is a notice if it is not unknown with at least
         ``min_probability``. A notice has its ``paragraph`` number from 0, the likeliest ``family``
@@ -108,9 +108,7 @@ class LicenseModel:
             row = F.col("row").withField("notices", notices)
             return row.withField("licenses", F.sort_array(F.array_distinct(confirmed)))
 
-        verdicts = F.transform(
-            _paragraphs("row.text"), lambda text, n: let(_words(text), lambda words: judged(words, n))
-        )
+        verdicts = F.transform(F.transform(_paragraphs("row.text"), _words), judged)
         rows = docs.select(F.struct("*").alias("row"))
         return rows.select(F.inline(F.transform(F.array(F.array_compact(verdicts)), concluded)))
 
@@ -121,6 +119,7 @@ class LicenseModel:
         for gram, weights in self.weights.items():
             slots[gram % len(slots)].append({"gram": gram, "weights": weights})
         table = constant(slots, "array<array<struct<gram: long, weights: array<double>>>>")
+        keys = constant([[entry["gram"] for entry in slot] for slot in slots], "array<array<long>>")
 
         def add(total: Column, gram: Column) -> Column:
             slot = table[F.pmod(gram, F.lit(len(slots))).cast("int")]
@@ -130,7 +129,6 @@ class LicenseModel:
         def is_known(gram: Column) -> Column:
             return F.array_contains(keys[F.pmod(gram, F.lit(len(slots))).cast("int")], gram)
 
-        keys = constant([[entry["gram"] for entry in slot] for slot in slots], "array<array<long>>")
         present = F.array_distinct(F.filter(grams, is_known))
         return F.aggregate(present, constant(self.biases, "array<double>"), add)
 

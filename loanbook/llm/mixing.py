@@ -128,7 +128,8 @@ def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
     listed = constant(values, "array<decimal(28,12)>")
     if isinstance(weights, Mapping):
         names = constant([{"source": name} for name in weights], "array<struct<source: string>>")
-        place = F.array_position(names, F.struct(F.col("origin.source").cast("string").alias("source")))
-        return sources.withColumn("weight", F.coalesce(F.get(listed, place - 1), F.lit(0)))
+        name = F.struct(F.col("origin.source").cast("string").alias("source"))
+        weight = F.get(listed, F.array_position(names, name) - 1)
+        return sources.withColumn("weight", F.coalesce(weight, F.lit(0)))
     numbered = scan(sources, [], ["origin"], place=count_before())
     return numbered.withColumn("weight", F.get(listed, F.col("place") % len(values)))

@@ -112,7 +112,8 @@ class VectorIndex:
             blocks = F.sequence(block(number, 0), block(number, size[number] - 1))
             return F.transform(blocks, lambda each: F.struct(each.alias("block"), group))
 
-        asked = probes.select("*", F.inline(F.array_distinct(F.flatten(F.transform("lists", cells)))))
+        visited = F.array_distinct(F.flatten(F.transform("lists", cells)))
+        asked = probes.select("*", F.inline(visited))
         number = F.col("list")
         held = (
             self.postings.select("vec_id", "embedding", F.explode("lists").alias("list"))
@@ -227,8 +228,8 @@ def _search_cell(queries: pa.Table, postings: pa.Table, k: int, width: int) -> p
 
     def shortlists() -> Iterator[tuple[np.ndarray, ...]]:
         for start, stop in pairwise([*run_starts(lists), len(lists)]):
-            rows = readers[read == lists[start]]
-            yield from _shortlists(query_ids[rows], asked[rows], ids[start:stop], held[start:stop], k)
+            rows, posted = readers[read == lists[start]], slice(start, stop)
+            yield from _shortlists(query_ids[rows], asked[rows], ids[posted], held[posted], k)
 
     return _best(shortlists(), k)
 

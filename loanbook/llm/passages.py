@@ -38,7 +38,7 @@ def remove_repeated_passages(
     ``unit`` is ``"paragraph"``, ``"line"``, or ``"sentence"``, which also cuts lines where a
     sentence ends and so finds a passage pasted into the middle of a line. Units are compared by a
     64-bit digest, regardless of case, spacing and Unicode form. A unit is a repeat if an equal one
-    comes earlier: by ``rank``, then ``doc_id`` (nulls last in both), a hash of the text, and offset.
+    comes earlier: by ``rank`` and ``doc_id``, nulls last, then by a hash of the text and offset.
 
     Consecutive repeats form a passage, which goes if it has at least ``min_words`` words. That
     spares headings and stock phrases, which recur without having been copied; 1 removes every

@@ -95,7 +95,7 @@ class Format:
 
 def _woven(gaps: Column, values: Column) -> Column:
     """The text made of the first gap, the first value, the second gap, and so on."""
-    return F.array_join(F.zip_with(gaps, values, lambda gap, value: F.concat_ws("", gap, value)), "")
+    return F.array_join(F.zip_with(gaps, values, lambda a, b: F.concat_ws("", a, b)), "")
 
 
 def _respelt(value: Column, cipher: Cipher, *alphabets: str) -> Column:

@@ -48,8 +48,8 @@ def shuffle_into_shards(
     bucket = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(buckets)).cast("int").alias("bucket")
 
     # One row per bucket, so MAX_BUCKETS bounds both this window and its broadcast.
-    through = F.sum("count").over(Window.orderBy("bucket"))
-    offsets = keys.groupBy(bucket).count().select("bucket", (through - F.col("count")).alias("first"))
+    earlier = F.sum("count").over(Window.orderBy("bucket")) - F.col("count")
+    offsets = keys.groupBy(bucket).count().select("bucket", earlier.alias("first"))
     gathered = (
         records.select(bucket, F.struct(key.alias("key"), "row").alias("record"))
         .repartitionById(buckets, "bucket")
@@ -81,7 +81,7 @@ def write_shards(
 
 
 def fisher_yates(draws: Column) -> Column:
-    """What ``0, 1, ...`` becomes when, from the last ``i`` down, ``i`` swaps with ``draws[i] <= i``.
+    """``0, 1, ...`` after each place ``i``, from the last down, has swapped with ``draws[i] <= i``.
 
     Spark's arrays are immutable, so swapping one by one would copy the array at each step. The
     same result is traced instead (Shun and others, 2015). Step ``i`` finds in a place what the
@@ -91,9 +91,8 @@ def fisher_yates(draws: Column) -> Column:
     size = F.size(draws)
 
     def reads(places: Column, drawn: bool) -> Column:
-        return F.transform(
-            places, lambda p, i: F.struct(p.alias("place"), i.alias("step"), F.lit(drawn).alias("drawn"))
-        )
+        kind = F.lit(drawn).alias("drawn")
+        return F.transform(places, lambda p, i: F.struct(p.alias("place"), i.alias("step"), kind))
 
     def writers(ordered: Column) -> Column:
         """For each read, the step that last wrote to its place: own places first, then drawn."""

@@ -96,7 +96,7 @@ def fingerprint_links(
     A shard holds about ``shard_size`` fingerprints. One that a crowd of near copies has swollen is
     cut into pieces, each with trees of its own, which separate tasks search. The trees are
     broadcast if together they take at most ``broadcast_bytes``. Beyond that a shuffle hands each
-    to the tasks that probe it, and none passes through the driver.
+    to the tasks that probe it, so no process ever holds them all.
     """
     count = distinct.count()
     masks = block_masks(radius, count)

@@ -38,15 +38,15 @@ BEYOND_BASIC_PLANE = re.compile(r"[\U00010000-\U0010ffff]")
 
 
 def with_prefix_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``docs`` with ``prefix_tokens``, whose element ``n`` counts the first ``n`` characters' tokens.
+    """``docs`` with ``prefix_tokens``, whose element ``n`` is the count for ``n`` characters.
 
     Each count is what the ``tokenizers`` library gives for that prefix on its own, without added
     tokens, truncation or padding; a special string within the text is one token. Counts can fall,
     as when a letter completes a word. A null text counts as empty and has the single count 0.
     Rows are independent, so ids and repeats do not matter.
 
-    ``tokenizer_file`` is read once, on the driver. It must hold a byte-level BPE model that uses
-    the standard word splitting and no normaliser.
+    ``tokenizer_file`` is read once and sent to the tasks. It must hold a byte-level BPE model that
+    uses the standard word splitting and no normaliser.
     """
     return docs.withColumn(COUNTS, map_texts(_counter(tokenizer_file), "array<int>"))
 
@@ -161,7 +161,8 @@ def _is_plain_byte_bpe(definition: dict) -> bool:
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     flags = ("single_word", "lstrip", "rstrip")
     return (
-        (model["type"], splitter.get("type"), definition["normalizer"]) == ("BPE", "ByteLevel", None)
+        (model["type"], splitter.get("type")) == ("BPE", "ByteLevel")
+        and definition["normalizer"] is None
         and (splitter["use_regex"], splitter["add_prefix_space"]) == (True, False)
         and not any(model.get(option) for option in options)
         and not any(token[flag] for token in definition["added_tokens"] for flag in flags)
