@@ -2,6 +2,7 @@
 
 Amounts are stored as doubles, whose sums depend on the order of addition. Totals are therefore
 kept as decimals, exact to a millionth of a currency unit, and become doubles only for output.
+A total of some thirty digits or more, or one that is not finite, is null and stops no job.
 """
 
 from decimal import Decimal
@@ -13,23 +14,28 @@ from loanbook.functions.columns import column
 from loanbook.policy import LendingTerms
 
 MILLIONTH = Decimal("0.000001")
+LOT = 2**32
 
 
 def exact(amount: Column | str) -> Column:
     """One amount as a decimal, for running totals and comparisons."""
-    return column(amount).cast("decimal(28,6)")
+    return column(amount).try_cast("decimal(36,6)")
 
 
 def exact_sum(amount: Column | str) -> Column:
     """Aggregate amounts into a decimal total, skipping nulls; null if there is no term.
 
-    Whole units and millionths are added as two 64-bit integers, which is as fast as adding
-    doubles. Casting every row to a decimal instead is about eight times slower.
+    Lots of ``LOT`` units, the remaining units and the millionths are whole numbers, and are added
+    apart. None of these sums overflows, and together they are several times faster than casting
+    every row to a decimal.
     """
     amount = column(amount)
-    units = amount.cast("long")
-    millionths = F.rint((amount - units) * 1e6).cast("long")
-    return F.sum(units) + F.sum(millionths) * MILLIONTH
+    lots = F.rint(amount / LOT)
+    rest = F.nanvl(amount - lots * LOT, F.lit(0.0))
+    units = rest.cast("long")
+    millionths = F.rint((rest - units) * 1e6).cast("long")
+    in_lots = F.sum(lots).try_cast("decimal(20,0)") * Decimal(LOT)
+    return in_lots + (F.sum(units) + F.sum(millionths) * MILLIONTH)
 
 
 def sum_or_zero(amount: Column | str) -> Column:
@@ -53,7 +59,8 @@ def two_places(value: Column | str) -> Column:
     Ten decimals are kept first, so that a half which floating point missed by a hair, such as
     0.57499999999999996, still counts as a half.
     """
-    return F.round(column(value).cast("decimal(38,10)"), 2).cast("double")
+    rounded = F.round(column(value).try_cast("decimal(38,10)"), 2)
+    return F.coalesce(rounded.cast("double"), column(value).cast("double"))
 
 
 def ratio(part: Column | str, whole: Column | str) -> Column:
@@ -68,7 +75,7 @@ def percent(part: Column | str, whole: Column | str) -> Column:
 
 def money_text(amount: Column | str) -> Column:
     """An amount printed with two decimals, without exponent or grouping."""
-    return column(amount).cast("decimal(38,2)").cast("string")
+    return column(amount).try_cast("decimal(38,2)").cast("string")
 
 
 def outstanding() -> Column:

@@ -35,6 +35,15 @@ def test_exact_sum_keeps_cents_beyond_the_precision_of_a_double(spark):
     assert amounts.agg(money.exact_sum("amount")).first()[0] == Decimal("200000000000000000.01")
 
 
+def test_amounts_beyond_64_bits_are_summed_and_absurd_ones_stop_nothing(spark):
+    rows = [(0, 1e19), (0, 1e19), (0, 0.01), (1, 1e300), (2, float("nan")), (2, 1.0)]
+    amounts = spark.createDataFrame(rows, "kind int, amount double")
+    totals = dict(amounts.groupBy("kind").agg(money.exact_sum("amount")).collect())
+    assert totals == {0: Decimal("20000000000000000000.01"), 1: None, 2: None}
+    rounded = amounts.where("kind < 2").select(money.two_places("amount")).collect()
+    assert [value for (value,) in rounded] == [1e19, 1e19, 0.01, 1e300]
+
+
 def test_halves_are_rounded_away_from_zero(evaluate):
     values = [1.005, -1.005, 0.4449, 0.5 + 0.3 * 0.25, 2.675]
     rounded = evaluate(*[money.two_places(F.lit(value)) for value in values])
