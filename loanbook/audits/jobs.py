@@ -60,9 +60,11 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return lending.ledger_reconciliation(book.loans, book.loan_events)
 
 
-def duplicate_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_movements(
+    spark: SparkSession, data_dir: str, *, within_seconds: float = lending.REPEAT_SECONDS
+) -> DataFrame:
     """Transfers that the feed holds twice under different ids, and the money they overstate."""
-    return lending.duplicate_movements(Book(spark, data_dir).loan_events)
+    return lending.duplicate_movements(Book(spark, data_dir).loan_events, within_seconds)
 
 
 def audit_sample(

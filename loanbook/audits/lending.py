@@ -4,14 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.columns import all_labels, first_label, has_kind, has_status
-from loanbook.functions.money import exact, interest_share, or_zero, sum_or_zero, two_places
-from loanbook.functions.times import days
+from loanbook.functions.money import interest_share, or_zero, sum_or_zero, two_places
+from loanbook.functions.times import days, elapsed_seconds
 from loanbook.operators.joins import lookup
-from loanbook.operators.scans import Ordering, max_before, min_before
-from loanbook.policy import DEFAULT, DENIED, PAYMENT, STANDARD_TERMS, LendingTerms
+from loanbook.operators.keyed import union_all
+from loanbook.operators.scans import Ordering, max_before, min_before, previous_row
+from loanbook.policy import DEFAULT, DENIED, ISSUED, PAYMENT, STANDARD_TERMS, LendingTerms
 from loanbook.reports.timeline import cash_movements
 
 PRICE_TOLERANCE = 0.05
+REPEAT_SECONDS = 300.0
 
 # A few units in the last place, so that a difference of exactly the tolerance is not flagged.
 FLOAT_SLACK = 2e-15
@@ -65,11 +67,15 @@ def lending_rule_audit(borrowers: DataFrame, loans: DataFrame) -> DataFrame:
     paid, or else until it is due.
     """
     dated = F.col("created_at").isNotNull()
-    in_context = Ordering(loans, ["user_id"], ["created_at", "loan_id"]).scan(
-        lookup(loans, client_limits(borrowers), "user_id", spread_by="loan_id"),
+    # A client's row has no time and no loan id, so it opens the account's timeline.
+    limits = F.struct("credit_limit", "denied_since").alias("limits")
+    timeline = Ordering(loans, ["user_id"], ["created_at", "loan_id"]).scan(
+        union_all([loans, client_limits(borrowers).select("user_id", limits)]),
+        client=max_before("limits"),
         first_default=min_before(F.when(dated & has_status(DEFAULT), F.col("due_at"))),
         in_debt_until=max_before(F.when(dated, F.coalesce("paid_at", "due_at"))),
     )
+    in_context = timeline.dropna(subset=["loan_id", "client"]).select("*", "client.*")
     rules = {
         **limit_breaches("created_at", "loan_amount"),
         "after_default": F.col("first_default") <= F.col("created_at"),
@@ -78,22 +84,29 @@ def lending_rule_audit(borrowers: DataFrame, loans: DataFrame) -> DataFrame:
     return in_context.select("loan_id", "user_id", F.explode(all_labels(rules)).alias("rule"))
 
 
-def duplicate_movements(events: DataFrame) -> DataFrame:
-    """Payouts and payments that were entered more than once, under different event ids.
+def duplicate_movements(events: DataFrame, within_seconds: float = REPEAT_SECONDS) -> DataFrame:
+    """Each payout or payment that repeats an earlier one under another event id.
 
-    Removing copies by id does not catch these. ``excess_amount`` is what the repeats add.
+    Removing copies by id does not catch these. A loan is paid out once, so a second payout of the
+    same amount is a repeat whenever it comes. Equal instalments are common, so a payment is one
+    only if it follows an equal payment on its loan ``within_seconds``.
     """
-    movement = ["loan_id", "kind", "ts", "amount"]
+    movements = cash_movements(events).dropna(subset="amount").drop("user_id", "recorded_at")
+    alike = Ordering(events, ["loan_id", "kind", "amount"], ["ts", "event_id"])
+    gap = elapsed_seconds("previous.ts", "ts")
+    is_repeat = F.col("previous").isNotNull() & (has_kind(ISSUED) | (gap <= within_seconds))
     return (
-        cash_movements(events)
-        .where(F.col("amount").isNotNull())
-        .groupBy(*movement)
-        .agg(
-            F.min("event_id").alias("first_event_id"),
-            F.count_distinct("event_id").alias("times_entered"),
+        alike.scan(movements.distinct(), previous=previous_row("event_id", "ts"))
+        .where(is_repeat)
+        .select(
+            "event_id",
+            "loan_id",
+            "kind",
+            "ts",
+            F.col("amount").alias("excess_amount"),
+            F.col("previous.event_id").alias("repeats_event_id"),
+            gap.cast("double").alias("seconds_apart"),
         )
-        .where(F.col("times_entered") > 1)
-        .withColumn("excess_amount", two_places(exact("amount") * (F.col("times_entered") - 1)))
     )
 
 

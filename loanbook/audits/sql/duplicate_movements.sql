@@ -1,13 +1,13 @@
--- Payouts and payments entered under more than one event id (DuckDB)
+-- Second payouts, and payments within five minutes of an equal one, under new event ids (DuckDB)
 select
+    event_id,
     loan_id,
     kind,
     ts,
-    amount,
-    min(event_id) as first_event_id,
-    count(*) as times_entered,
-    round(amount::decimal(18, 6) * (times_entered - 1), 2)::double as excess_amount
+    amount as excess_amount,
+    lag(event_id) over alike as repeats_event_id,
+    (epoch_us(ts) - epoch_us(lag(ts) over alike)) / 1e6 as seconds_apart
 from (select distinct * from loan_events)
 where kind in ('issued', 'payment') and ts is not null and amount is not null
-group by loan_id, kind, ts, amount
-having count(*) > 1
+window alike as (partition by loan_id, kind, amount order by ts, event_id)
+qualify repeats_event_id is not null and (kind = 'issued' or seconds_apart <= 300)

@@ -1,4 +1,4 @@
-"""Changes to loans: staged versions, the daily status change, and the totals that follow them."""
+"""Changes to loans: staged versions and the daily status change."""
 
 from datetime import datetime
 
@@ -6,21 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.columns import first_label, has_status
-from loanbook.functions.money import exact, sum_or_zero, two_places
-from loanbook.functions.times import (
-    first_of_month,
-    in_any_range,
-    instant,
-    issue_month,
-    issue_year,
-    month_start,
-)
+from loanbook.functions.money import exact, two_places
+from loanbook.functions.times import instant
 from loanbook.operators.joins import lookup
-from loanbook.operators.keyed import latest_per_key, union_all, upsert
+from loanbook.operators.keyed import latest_per_key
 from loanbook.policy import DEFAULT, ONGOING, PAID
 from loanbook.sources.schemas import LOANS
 from loanbook.workspace import scratch_table
 
+VERSION_ORDER = ["staged_at", "stage_id"]
+MERGED_VERSIONS = "merged_versions"
+
 
 def screen_staged(staged: DataFrame, borrowers: DataFrame) -> DataFrame:
     """Staged rows with the ``reason`` why each cannot be stored; null if it can."""
@@ -30,15 +26,25 @@ def screen_staged(staged: DataFrame, borrowers: DataFrame) -> DataFrame:
     return checked.select(*staged.columns, reason.alias("reason"))
 
 
-def winning_versions(screened: DataFrame) -> DataFrame:
-    """The newest storable version of each staged loan.
+def winning_versions(screened: DataFrame, merged: DataFrame | None = None) -> DataFrame:
+    """The newest storable version of each staged loan, with its place in ``VERSION_ORDER``.
 
-    The result is written out. Spark then knows its size, and can merge a small batch by
-    broadcasting it, without shuffling the loan table.
+    ``pending`` is false if ``merged``, the places of the versions merged so far, has that version
+    or a newer one. The result is written out. Spark then knows its size, and can merge a small
+    batch by broadcasting it, without shuffling the loan table.
     """
-    storable = screened.where(F.col("reason").isNull())
-    newest = latest_per_key(storable, "loan_id", ["staged_at", "stage_id"])
-    return scratch_table(newest.select(*LOANS.columns))
+    storable = screened.where(F.col("reason").isNull()).drop("reason")
+    newest, pending = latest_per_key(storable, "loan_id", VERSION_ORDER), F.lit(True)
+    if merged is not None:
+        place = F.struct(*VERSION_ORDER)
+        newest = newest.join(merged.select("loan_id", place.alias("merged")), "loan_id", "left")
+        pending = F.col("merged").isNull() | (place > F.col("merged"))
+    return scratch_table(newest.select(*LOANS.columns, *VERSION_ORDER, pending.alias("pending")))
+
+
+def pending_loans(versions: DataFrame) -> DataFrame:
+    """The :func:`winning_versions` that are not merged yet, as rows of the loan table."""
+    return versions.where("pending").select(*LOANS.columns)
 
 
 def closing_status(as_of: datetime) -> Column:
@@ -53,52 +59,17 @@ def close_day(loans: DataFrame, as_of: datetime) -> DataFrame:
     return loans.withColumn("status", F.coalesce(closing_status(as_of), "status"))
 
 
-def status_changes(loans: DataFrame, as_of: datetime) -> DataFrame:
-    """The loans that :func:`close_day` moves, with what is left unpaid on each."""
-    return (
-        loans.where(has_status(ONGOING))
-        .select(
-            "loan_id",
-            "user_id",
-            closing_status(as_of).alias("new_status"),
-            two_places(exact("due_amount") - exact("amount_paid")).alias("unpaid_amount"),
-        )
-        .where(F.col("new_status").isNotNull())
-    )
-
+def closing_loans(loans: DataFrame, as_of: datetime) -> DataFrame:
+    """The rows that :func:`close_day` changes, as they are before it."""
+    return loans.where(has_status(ONGOING) & closing_status(as_of).isNotNull())
 
-def monthly_report(loans: DataFrame) -> DataFrame:
-    """Loans, defaults, principal and payments per issue month.
 
-    A row without a ``loan_id`` only makes its month appear.
-    """
-    return (
-        loans.where(F.col("created_at").isNotNull())
-        .groupBy(issue_year(), issue_month())
-        .agg(
-            F.count("loan_id").alias("loan_issued"),
-            F.count_if(has_status(DEFAULT)).alias("default_cnt"),
-            sum_or_zero("loan_amount").cast("double").alias("total_loan_amount"),
-            sum_or_zero("amount_paid").cast("double").alias("total_amount_paid"),
-        )
-    )
-
-
-def restate_months(report: DataFrame, loans: DataFrame, versions: DataFrame) -> DataFrame:
-    """A :func:`monthly_report` of ``loans``, brought up to date with new loan ``versions``.
-
-    Only the months that a version enters or leaves are added up again, and flagged ``restated``.
-    They are recomputed rather than adjusted, so applying the same versions twice does no harm.
-    """
-    replaced = loans.join(versions.select("loan_id"), "loan_id", "left_semi")
-    touched = union_all([versions, replaced]).select(month_start("created_at").alias("month"))
-    months = sorted(row.month for row in touched.dropna().distinct().collect())
-    starts = F.explode(F.lit(months).cast("array<timestamp_ntz>")).alias("created_at")
-    placeholders = loans.sparkSession.range(1, numPartitions=1).select(starts)
-    in_months = in_any_range("created_at", [(start, first_of_month(start, 1)) for start in months])
-    changed = upsert(loans.where(in_months), versions, "loan_id")
-    restated = monthly_report(union_all([changed, placeholders]))
-    kept = report.where(~F.make_date("years", "months", F.lit(1)).isin(months))
-    return union_all(
-        [kept.withColumn("restated", F.lit(False)), restated.withColumn("restated", F.lit(True))]
+def status_changes(loans: DataFrame, as_of: datetime) -> DataFrame:
+    """The loans that :func:`close_day` moves, with what is left unpaid on each."""
+    return closing_loans(loans, as_of).select(
+        "loan_id",
+        "user_id",
+        closing_status(as_of).alias("new_status"),
+        two_places(exact("due_amount") - exact("amount_paid")).alias("unpaid_amount"),
+        F.lit(as_of.date()).alias("run_date"),
     )

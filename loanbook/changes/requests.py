@@ -6,6 +6,7 @@ last valid update. Both are aggregates, so no queue is ever sorted or replayed i
 """
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,15 @@ from loanbook.operators.joins import lookup
 from loanbook.operators.keyed import union_all
 from loanbook.policy import DENIED, INSERT, UPDATE
 from loanbook.sources.schemas import BORROWERS
+from loanbook.workspace import scratch_table
 
 REQUEST_ORDER = ["requested_at", "request_id"]
 TERMS = ["status", "credit_limit", "interest_rate"]
+CONDITION = "only_if_status"
+
+# The tables in which a book remembers its requests.
+DECIDING, OUTCOMES = "deciding_requests", "request_outcomes"
+DECIDING_COLUMNS = ["first_insert", "last_update", "exists"]
 
 
 def screen(requests: DataFrame) -> DataFrame:
@@ -49,77 +56,123 @@ def valid_updates(requests: DataFrame) -> DataFrame:
     return screen(requests.where(F.col("op") == UPDATE)).where(F.col("fault").isNull())
 
 
-def net_changes(screened: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """Per ``user_id``, the ``first_insert`` and ``last_update`` among the valid requests.
+class Settlement(NamedTuple):
+    """What a batch of requests does: changed clients, deciding requests, and outcomes."""
+
+    clients: DataFrame
+    deciding: DataFrame
+    outcomes: DataFrame
+
+
+def settle(
+    borrowers: DataFrame,
+    screened: DataFrame,
+    deciding: DataFrame | None = None,
+    settled: DataFrame | None = None,
+    as_of: datetime | None = None,
+) -> Settlement:
+    """Apply :func:`screen`-ed requests to the clients as they now stand.
 
-    Pass the result for other requests as ``earlier`` to get the result for all of them.
+    New clients and denials are dated ``as_of``, or else by their own request. Given the
+    ``deciding`` requests and ``settled`` outcomes of earlier batches, a request that arrives late
+    takes its place among those: it cannot undo one that was made after it, and none is applied
+    twice. A row is only touched by a new winner, so what other jobs did to it meanwhile stands.
+
+    A request may have an ``only_if_status``. It is refused if the client's status is another, and
+    it never outranks a request of a later batch.
     """
-    request = F.struct(*REQUEST_ORDER, *TERMS, "denied_reason", "batch")
-    candidates = screened.where(F.col("fault").isNull()).select(
+    if settled is not None:
+        screened = screened.distinct().join(settled, "request_id", "left_anti")
+    if CONDITION in screened.columns:
+        screened = _with_conditions_checked(screened, borrowers)
+    if deciding is None:
+        deciding = _net_changes(screened.limit(0)).withColumn("exists", F.lit(False))
+    stored = borrowers.select("user_id", F.struct(*borrowers.columns).alias("stored"))
+    before = deciding.select("user_id", F.struct(*DECIDING_COLUMNS).alias("before"))
+    met = _net_changes(screened).join(before, "user_id", "left").join(stored, "user_id", "left")
+
+    # A client whom no request created was there first. Updates refused before that stay refused.
+    loaded = F.col("stored").isNotNull() & F.col("before.first_insert").isNull()
+    earlier_update = F.when(~loaded | F.col("before.exists"), F.col("before.last_update"))
+    decided = {
+        "loaded": loaded,
+        "earlier_update": earlier_update,
+        "first_insert": F.when(~loaded, F.least("first_insert", "before.first_insert")),
+        "last_update": F.greatest("last_update", earlier_update),
+    }
+    accounts = scratch_table(met.withColumns(decided))
+    is_created = ~F.col("first_insert").eqNullSafe(F.col("before.first_insert"))
+    accounts = accounts.withColumn("created", is_created)
+
+    if settled is not None:
+        # With its true insert arrived, a client's past outcomes need a second look.
+        overtaken = accounts.where(is_created & F.col("before").isNotNull()).select("user_id")
+        if not overtaken.isEmpty():
+            again = lookup(settled, overtaken, "user_id", "left_semi", spread_by="request_id")
+            screened = union_all([screened, again])
+    update = F.col("last_update")
+    remembered = accounts.select(
         "user_id",
-        F.when(F.col("op") == INSERT, request).alias("first_insert"),
-        F.when(F.col("op") == UPDATE, request).alias("last_update"),
-    )
-    if earlier is not None:
-        candidates = candidates.unionByName(earlier)
-    return candidates.groupBy("user_id").agg(
-        F.min("first_insert").alias("first_insert"), F.max("last_update").alias("last_update")
+        "first_insert",
+        F.when(update.conditional, F.col("earlier_update")).otherwise(update).alias("last_update"),
+        (F.col("loaded") | F.col("first_insert").isNotNull()).alias("exists"),
     )
+    return Settlement(_changed_clients(accounts, as_of), remembered, _outcomes(accounts, screened))
 
 
-def apply_changes(
-    borrowers: DataFrame, changes: DataFrame, as_of: datetime | None = None
-) -> DataFrame:
-    """The client table after the :func:`net_changes`.
+def _with_conditions_checked(screened: DataFrame, borrowers: DataFrame) -> DataFrame:
+    statuses = borrowers.select("user_id", F.col("status").alias("status_now"))
+    unmet = F.col(CONDITION).isNotNull() & ~F.col(CONDITION).eqNullSafe(F.col("status_now"))
+    checked = lookup(screened, statuses, "user_id", "left", spread_by="request_id")
+    return checked.withColumn("fault", F.coalesce("fault", F.when(unmet, "status_changed")))
 
-    New clients and denials are dated ``as_of``, or else by their own request. Stored and new
-    clients are joined apart, since a full outer join could not broadcast a small set of changes.
-    """
-    insert, update = F.col("first_insert"), F.col("last_update")
 
+def _net_changes(screened: DataFrame) -> DataFrame:
+    """Per ``user_id``, the ``first_insert`` and ``last_update`` among the valid requests."""
+    conditional = F.col(CONDITION).isNotNull() if CONDITION in screened.columns else F.lit(False)
+    fields = *REQUEST_ORDER, *TERMS, "denied_reason", "batch", conditional.alias("conditional")
+    return (
+        screened.where(F.col("fault").isNull())
+        .groupBy("user_id")
+        .agg(
+            F.min(F.when(F.col("op") == INSERT, F.struct(*fields))).alias("first_insert"),
+            F.max(F.when(F.col("op") == UPDATE, F.struct(*fields))).alias("last_update"),
+        )
+    )
+
+
+def _changed_clients(accounts: DataFrame, as_of: datetime | None) -> DataFrame:
     def stamp(request: Column) -> Column:
         return instant(as_of) if as_of else request.requested_at
 
-    def set_by(request: Column) -> dict[str, Column]:
-        values = {name: request[name] for name in [*TERMS, "denied_reason"]}
-        return values | {"denied_at": F.when(request.status == DENIED, stamp(request))}
+    def fields(is_set: Column, **values: Column) -> dict[str, Column]:
+        stored = F.col("stored")
+        return {name: F.when(is_set, new).otherwise(stored[name]) for name, new in values.items()}
 
-    updated = {
-        name: F.when(update.isNull(), F.col(name)).otherwise(value)
-        for name, value in set_by(update).items()
-    }
-    stored = borrowers.join(changes, "user_id", "left").withColumns(updated)
-    created = {"created_at": stamp(insert), "batch": insert.batch}
     # Requests compare by their leading fields, so the greater of two is the one made later.
-    new = (
-        changes.where(insert.isNotNull())
-        .join(borrowers, "user_id", "left_anti")
-        .withColumns(created | set_by(F.greatest(insert, update)))
-    )
-    return union_all([stored, new]).select(*BORROWERS.columns)
+    insert, created = F.col("first_insert"), F.col("created")
+    winner = F.greatest(insert, "last_update")
+    is_new_winner = ~winner.eqNullSafe(F.greatest("before.first_insert", "earlier_update"))
+    sets_terms = F.when(F.col("stored").isNull(), created).otherwise(is_new_winner)
+    terms = {name: winner[name] for name in [*TERMS, "denied_reason"]}
+    row = fields(created, created_at=stamp(insert), batch=insert.batch)
+    row |= fields(sets_terms, **terms, denied_at=F.when(winner.status == DENIED, stamp(winner)))
+    return accounts.where(created | sets_terms).withColumns(row).select(*BORROWERS.columns)
 
 
-def outcomes(borrowers: DataFrame, changes: DataFrame, screened: DataFrame) -> DataFrame:
+def _outcomes(accounts: DataFrame, screened: DataFrame) -> DataFrame:
     """What became of each request, copies once: its ``outcome``, and the ``reason`` if rejected.
 
     The result keeps the columns it was decided from, so it can be decided again.
     """
-    origins = [
-        borrowers.select("user_id", F.lit(True).alias("stored")),
-        changes.where(F.col("first_insert").isNotNull()).select(
-            "user_id", _place(F.col("first_insert")).alias("inserted_by")
-        ),
-    ]
-    known = (
-        union_all(origins)
-        .groupBy("user_id")
-        .agg(F.max("stored").isNotNull().alias("stored"), F.min("inserted_by").alias("inserted_by"))
-    )
+    insert = F.col("first_insert")
+    inserted_by = F.when(insert.isNotNull(), _place(insert)).alias("inserted_by")
+    known = accounts.select("user_id", "loaded", inserted_by)
     arrived = screened.select("request_id", "user_id", "op", "requested_at", "fault")
     decided = lookup(
         arrived.distinct(), known, "user_id", "left", spread_by="request_id", probe=arrived
     )
-    exists = F.col("stored") | (F.col("inserted_by") < F.struct(*REQUEST_ORDER))
+    exists = F.col("loaded") | (F.col("inserted_by") < F.struct(*REQUEST_ORDER))
     is_insert = F.col("op") == INSERT
     outcome = first_label(
         {

@@ -1,8 +1,8 @@
 """Proposing a credit limit and interest rate for each client.
 
 The default model is asked how a client's next loan would fare under a few nearby terms. Of the
-terms that are expected to earn at least as much as the current ones, the safest is proposed. The
-current terms are always on the menu, so no proposal is riskier or earns less than they do.
+terms that are no riskier and earn no less than the current ones, the safest that is expected to
+make a profit is proposed. If none is, the one that loses least is.
 
 The model learns from terms that were not assigned at random, so it may overstate what changing
 them achieves. Steps are small for that reason, and proposals should be tried on a subset first.
@@ -14,6 +14,7 @@ from itertools import product, starmap
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.changes.requests import CONDITION
 from loanbook.functions.columns import has_kind, has_status
 from loanbook.functions.money import exact_sum, interest_share, ratio
 from loanbook.functions.times import instant
@@ -23,7 +24,7 @@ from loanbook.models.repayment import fit_default_model, matured
 from loanbook.policy import APPROVED, DEFAULT, PAYMENT, STANDARD_TERMS, UPDATE
 from loanbook.workspace import checkpoint
 
-LIMIT_FACTORS = (0.5, 0.75, 1.0, 1.25)
+LIMIT_FACTORS = (0.8, 0.9, 1.0, 1.1)
 RATE_STEPS = (-10, -5, 0, 5, 10)
 
 # The share of the limit that a client without loans is expected to borrow.
@@ -53,16 +54,9 @@ def recommend_terms(
     Clients who are not approved, have defaulted, or lack a limit or rate get none.
     """
     model = fit_default_model(checkpoint(loans_at_issue(borrowers, loans).where(matured(as_of))))
-    habits = loans.groupBy("user_id").agg(
-        F.avg(F.when(F.col("loan_amount") > 0, F.col("loan_amount"))).alias("usual_amount"),
-        F.count_if(has_status(DEFAULT)).alias("defaults"),
-    )
     priced = (F.col("credit_limit") > 0) & F.col("interest_rate").isNotNull()
-    clients = (
-        clients_at(borrowers.where(has_status(APPROVED) & priced), loans, as_of)
-        .join(habits, "user_id", "left")
-        .where(F.col("defaults").isNull() | (F.col("defaults") == 0))
-    )
+    clients = clients_at(borrowers.where(has_status(APPROVED) & priced), loans, as_of)
+    clients = clients.where(F.col("defaults") == 0)
     return as_requests(choose_terms(clients, model, recovery_share(loans, events, as_of)), as_of)
 
 
@@ -93,7 +87,10 @@ def choose_terms(clients: DataFrame, model: LinearModel, recovery: float) -> Dat
 
     moves = F.array(*starmap(_move, product(LIMIT_FACTORS, RATE_STEPS)))
     move = F.col("move")
-    earns_enough = F.col("offer.earning") >= F.col("current.earning")
+    offered, current = F.col("offer"), F.col("current")
+    no_worse = (offered.earning >= current.earning) & (offered.risk <= current.risk)
+    safest_gain = F.min(F.when(no_worse & (offered.earning >= 0), offered))
+    least_loss = F.max_by(offered, F.when(no_worse, offered.earning))
     return (
         clients.withColumns({"loan_amount": usual, "own_log_odds": model.predict(given)})
         .withColumn("current", offer(_move(1.0, 0)))
@@ -103,7 +100,7 @@ def choose_terms(clients: DataFrame, model: LinearModel, recovery: float) -> Dat
         .groupBy("user_id")
         .agg(
             F.first("current").alias("current"),
-            F.min(F.when(earns_enough, F.col("offer"))).alias("proposed"),
+            F.coalesce(safest_gain, least_loss).alias("proposed"),
         )
     )
 
@@ -112,7 +109,8 @@ def as_requests(choices: DataFrame, as_of: datetime) -> DataFrame:
     """Changed terms in the layout of client requests, followed by the figures behind them.
 
     A request's id is a negative hash of client and date. A rerun thus yields copies of the same
-    requests, and no id meets those that callers are given.
+    requests, and no id meets those that callers are given. ``only_if_status`` has the request
+    refused if the client has been denied by the time it is applied, through ``requests_dir``.
     """
     made_at = instant(as_of)
     return choices.where(F.col("proposed.change") > 0).select(
@@ -125,6 +123,7 @@ def as_requests(choices: DataFrame, as_of: datetime) -> DataFrame:
         "proposed.credit_limit",
         "proposed.interest_rate",
         F.lit(None).cast("string").alias("denied_reason"),
+        F.lit(APPROVED).alias(CONDITION),
         F.col("current.credit_limit").alias("current_credit_limit"),
         F.col("current.interest_rate").alias("current_interest_rate"),
         F.col("current.risk").alias("current_default_probability"),

@@ -1,22 +1,24 @@
 """What was known about a loan and its client at the moment of issue."""
 
 from datetime import datetime
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.functions.columns import has_status
 from loanbook.functions.money import or_zero, ratio
 from loanbook.functions.times import elapsed_days, instant
 from loanbook.operators.keyed import union_all
-from loanbook.operators.scans import max_before, scan, sum_before
-from loanbook.policy import STANDARD_TERMS
+from loanbook.operators.scans import Ordering, max_before, sum_before
+from loanbook.policy import DEFAULT, STANDARD_TERMS
 
 LOAN_COLUMNS = ["loan_id", "user_id", "created_at", "due_at", "paid_at", "status", "loan_amount"]
 TRAITS = ["batch", "credit_limit", "interest_rate"]
 TRACK_RECORD = ["loans_repaid", "days_taken", "due_dates_missed"]
 
-# Batches are numbered consecutively, so up to this many get an indicator of their own.
-BATCH_SLOTS = 16
+# A client with this many repaid loans counts as half-way experienced.
+SEASONED_LOANS = 5
 
 
 def loans_at_issue(borrowers: DataFrame, loans: DataFrame) -> DataFrame:
@@ -25,74 +27,75 @@ def loans_at_issue(borrowers: DataFrame, loans: DataFrame) -> DataFrame:
     An outcome enters the record only when it became known, and after any issue of the same
     instant, so nothing about a loan's own future can leak into its features.
     """
-    traits = F.struct(*TRAITS).alias("traits")
-    issues = loans.where(F.col("created_at").isNotNull()).select(*LOAN_COLUMNS)
-    entries = union_all(
-        [
-            issues.withColumns({"at": F.col("created_at"), "is_outcome": F.lit(False)}),
-            _outcomes(loans).withColumn("is_outcome", F.lit(True)),
-            borrowers.select("user_id", traits),
-        ]
-    )
-    so_far = {f"{name}_before": sum_before(name) for name in TRACK_RECORD}
-    order = ["at", "is_outcome", "loan_id"]
-    timeline = scan(entries, ["user_id"], order, client=max_before("traits"), **so_far)
-    return timeline.where(~F.col("is_outcome") & F.col("client").isNotNull()).select(
-        *LOAN_COLUMNS, "client.*", *[F.col(f"{name}_before").alias(name) for name in TRACK_RECORD]
+
+    def entry(step: int, at: Column) -> Column:
+        return F.struct(at.alias("at"), F.lit(step).alias("step"))
+
+    outcomes = _outcomes()
+    moments = [F.col("created_at"), *(at for at, _ in outcomes)]
+    entries = loans.select(*LOAN_COLUMNS, F.inline(F.array(*starmap(entry, enumerate(moments)))))
+    so_far = {
+        name: sum_before(F.when(F.col("step") == step, value))
+        for step, (_, values) in enumerate(outcomes, 1)
+        for name, value in values.items()
+    }
+    clients = borrowers.select("user_id", F.struct(*TRAITS).alias("traits"))
+    issues = loans.withColumns({"at": moments[0], "step": F.lit(0)})
+    timeline = Ordering(issues, ["user_id"], ["at", "step", "loan_id"]).scan(
+        union_all([entries.dropna(subset="at"), clients]), client=max_before("traits"), **so_far
     )
+    issued = timeline.where((F.col("step") == 0) & F.col("client").isNotNull())
+    return issued.select(*LOAN_COLUMNS, "client.*", *TRACK_RECORD)
 
 
 def clients_at(borrowers: DataFrame, loans: DataFrame, as_of: datetime) -> DataFrame:
-    """Every client with their track record at ``as_of``."""
-    records = (
-        _outcomes(loans)
-        .where(F.col("at") < instant(as_of))
-        .groupBy("user_id")
-        .agg(*[F.sum(name).alias(name) for name in TRACK_RECORD])
+    """Every client with their track record at ``as_of``, ``usual_amount`` and ``defaults``."""
+    records = loans.groupBy("user_id").agg(
+        F.avg(F.when(F.col("loan_amount") > 0, F.col("loan_amount"))).alias("usual_amount"),
+        F.count_if(has_status(DEFAULT)).alias("defaults"),
+        *[
+            F.sum(F.when(at < instant(as_of), value)).alias(name)
+            for at, values in _outcomes()
+            for name, value in values.items()
+        ],
     )
     joined = borrowers.join(records, "user_id", "left")
-    return joined.withColumns({name: or_zero(name) for name in TRACK_RECORD})
+    return joined.withColumns({name: or_zero(name) for name in [*TRACK_RECORD, "defaults"]})
 
 
-def _outcomes(loans: DataFrame) -> DataFrame:
-    """Repayments and missed due dates, each ``at`` the time it became known."""
+def _outcomes() -> list[tuple[Column, dict[str, Column]]]:
+    """A loan's repayment and its missed due date: when each became known, and what it adds."""
     issued, due, paid = F.col("created_at"), F.col("due_at"), F.col("paid_at")
-    days_taken = F.least(elapsed_days(issued, paid), F.lit(2.0 * STANDARD_TERMS.term_days))
-    repaid = loans.where(paid >= issued).withColumns(
-        {"at": paid, "loans_repaid": F.lit(1), "days_taken": days_taken}
-    )
-    missed = loans.where((due >= issued) & (paid.isNull() | (paid > due))).withColumns(
-        {"at": due, "due_dates_missed": F.lit(1)}
-    )
-    return union_all([repaid, missed]).select("user_id", "loan_id", "at", *TRACK_RECORD)
+    repayment = {"loans_repaid": F.lit(1), "days_taken": elapsed_days(issued, paid)}
+    missed = (due >= issued) & (paid.isNull() | (paid > due))
+    return [
+        (F.when(paid >= issued, paid), repayment),
+        (F.when(missed, due), {"due_dates_missed": F.lit(1)}),
+    ]
 
 
 def term_features(loan_amount: Column, interest_rate: Column) -> dict[str, Column]:
     """The model inputs that the lender can change, for a row with ``credit_limit``."""
     return {
-        "interest_rate": _clipped(interest_rate / 100, 0.0, 2.0),
-        "limit_use": _clipped(ratio(loan_amount, "credit_limit"), 0.0, 2.0),
+        "interest_rate": F.asinh(interest_rate / 100),
+        "limit_use": F.asinh(ratio(loan_amount, "credit_limit")),
     }
 
 
 def risk_features() -> dict[str, Column]:
     """Model inputs for a row with ``loan_amount``, the traits and a track record.
 
-    All are bounded or logarithmic, so that one mistyped value or one huge account cannot steer
-    a fit. Short track records are shrunk toward a neutral value.
+    Each is bounded or grows like a logarithm, so that one mistyped value or one huge account cannot
+    steer a fit, yet a larger value always gives a larger input. Short track records are shrunk
+    toward a neutral value.
     """
     repaid, missed = F.col("loans_repaid"), F.col("due_dates_missed")
-    slot = F.pmod("batch", F.lit(BATCH_SLOTS))
+    terms_taken = F.col("days_taken") / STANDARD_TERMS.term_days
     return {
         **term_features(F.col("loan_amount"), F.col("interest_rate")),
         "log_limit": F.log("credit_limit"),
         "never_repaid": (repaid == 0).cast("double"),
-        "experience": F.log1p(F.least(repaid, F.lit(20))),
+        "experience": repaid / (repaid + SEASONED_LOANS),
         "missed_share": (missed + 0.5) / (missed + repaid + 4),
-        "usual_days": (F.col("days_taken") + STANDARD_TERMS.term_days / 2) / (repaid + 1),
-        **{f"batch_{number}": (slot == number).cast("double") for number in range(BATCH_SLOTS)},
+        "usual_days": F.asinh((terms_taken + 0.5) / (repaid + 1)),
     }
-
-
-def _clipped(value: Column, low: float, high: float) -> Column:
-    return F.when(value < low, low).when(value > high, high).otherwise(value)

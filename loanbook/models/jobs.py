@@ -8,7 +8,7 @@ from loanbook.functions.times import first_of_month
 from loanbook.models import credit_terms, forecast, repayment
 from loanbook.models.features import loans_at_issue
 from loanbook.models.segments import borrowing_habits, segment_clients
-from loanbook.policy import AS_OF
+from loanbook.policy import business_time
 from loanbook.sources.book import Book
 from loanbook.workspace import checkpoint
 
@@ -27,31 +27,35 @@ def _scored(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
 
 
 def default_probability_model(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None
 ) -> DataFrame:
     """The probability that each recent loan defaults, from what was known when it was issued."""
+    as_of = business_time(as_of)
     return _scored(spark, data_dir, as_of).select("loan_id", "user_id", "default_probability")
 
 
 def default_model_calibration(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None
 ) -> DataFrame:
     """Whether recent loans defaulted as often as the model said, per band of probability."""
+    as_of = business_time(as_of)
     return repayment.calibration(_scored(spark, data_dir, as_of), as_of)
 
 
 def days_to_repay_model(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None
 ) -> DataFrame:
     """How many days each recent loan will take to come back, ready to be lent again."""
+    as_of = business_time(as_of)
     cutoff = first_of_month(as_of, -PREDICTED_MONTHS)
     return repayment.days_to_repay(_issued(spark, data_dir), cutoff)
 
 
 def default_risk_drivers(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None
 ) -> DataFrame:
     """The interest rate's effect on default, with the limit and its use held equal."""
+    as_of = business_time(as_of)
     book = Book(spark, data_dir)
     return repayment.default_risk_terms(book.borrowers, book.loans, as_of)
 
@@ -65,16 +69,18 @@ def client_segments(
 
 
 def issuance_forecast(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, months: int = 6
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None, months: int = 6
 ) -> DataFrame:
     """The principal each batch will borrow from this month on if its growth holds."""
+    as_of = business_time(as_of)
     book = Book(spark, data_dir)
     return forecast.issuance_forecast(book.borrowers, book.loans, first_of_month(as_of), months)
 
 
 def credit_terms_recommendation(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None
 ) -> DataFrame:
     """Update requests with limits and rates that lower default risk without earning less."""
+    as_of = business_time(as_of)
     book = Book(spark, data_dir)
     return credit_terms.recommend_terms(book.borrowers, book.loans, book.loan_events, as_of)

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -12,16 +12,22 @@ from pyspark.sql import functions as F
 
 NEWTON_STEPS = 25
 TOLERANCE = 1e-7
+# A batch's mean label is shrunk toward the overall mean as if by this many average loans.
+PRIOR_ROWS = 30
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Weights on the features' own scales. A missing value stands for the training mean."""
+    """Weights on the features' own scales. A missing value stands for the training mean.
+
+    ``batch_effects`` is what each client batch adds; one that was not trained on adds nothing.
+    """
 
     intercept: float
     weights: Mapping[str, float]
     means: Mapping[str, float]
     training_rows: int
+    batch_effects: Mapping[int, float] = field(default_factory=dict)
 
     def contribution(self, features: Mapping[str, Column]) -> Column:
         """What these features add to the linear predictor; never null."""
@@ -34,7 +40,7 @@ class LinearModel:
 
     def predict(self, features: Mapping[str, Column]) -> Column:
         """The linear predictor, which for a logistic model is in log odds."""
-        return self.contribution(features) + self.intercept
+        return self.contribution(features) + self.intercept + _by_batch(self.batch_effects)
 
 
 def probability(log_odds: Column) -> Column:
@@ -49,12 +55,18 @@ def fit(
     *,
     logistic: bool,
     ridge: float = 0.0,
+    by_batch: bool = False,
 ) -> LinearModel:
     """Fit ``label`` on all of ``rows``; features that do not vary there get no weight.
 
     With few features, Newton's method takes one pass for a linear model and about six for a
     logistic one, where gradient methods take dozens. ``rows`` should be cheap to read again.
+
+    ``by_batch`` gives every ``batch`` that occurs an effect of its own, by way of one more
+    feature: how far the batch's mean label lies from that of all rows.
     """
+    leads = _batch_leads(rows, label) if by_batch else {}
+    features = {**features, "batch_lead": _by_batch(leads)}
     examples = rows.select(
         label.cast("double").alias("label"), *[value.alias(n) for n, value in features.items()]
     )
@@ -87,7 +99,26 @@ def fit(
         vectors.unpersist()
     weights = {name: value / spreads[name] for name, value in zip(means, coefficients, strict=True)}
     intercept -= sum(weights[name] * means[name] for name in means)
-    return LinearModel(intercept, weights, means, size)
+    slope = weights.pop("batch_lead", 0.0)
+    effects = {batch: slope * lead for batch, lead in leads.items()}
+    return LinearModel(intercept, weights, means, size, effects)
+
+
+def _batch_leads(rows: DataFrame, label: Column) -> dict[int, float]:
+    batches = rows.groupBy("batch").agg(F.count("*"), F.sum(label.cast("double"))).collect()
+    mean = sum(total for *_, total in batches) / max(sum(size for _, size, _ in batches), 1)
+    return {
+        batch: (total - mean * size) / (size + PRIOR_ROWS)
+        for batch, size, total in batches
+        if batch is not None
+    }
+
+
+def _by_batch(values: Mapping[int, float]) -> Column:
+    if not values:
+        return F.lit(0.0)
+    table = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
+    return F.coalesce(table[F.col("batch")], F.lit(0.0))
 
 
 def _solve(vectors: DataFrame, logistic: bool, ridge: float) -> tuple[float, list[float]]:

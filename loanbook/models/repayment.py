@@ -14,7 +14,7 @@ from loanbook.policy import DEFAULT, PAID
 from loanbook.reports.defaults import default_rate
 from loanbook.workspace import checkpoint
 
-# Just enough to settle the weights of rare batches and of features that nearly coincide.
+# Just enough to settle the weights of features that nearly coincide.
 RIDGE = 0.005
 
 
@@ -26,7 +26,8 @@ def matured(as_of: datetime) -> Column:
 def fit_default_model(issued: DataFrame) -> LinearModel:
     """A logistic model of default, from those rows of ``loans_at_issue`` that have ended."""
     ended = issued.where(has_status(PAID, DEFAULT))
-    return fit(ended, risk_features(), has_status(DEFAULT), logistic=True, ridge=RIDGE)
+    defaulted = has_status(DEFAULT)
+    return fit(ended, risk_features(), defaulted, logistic=True, ridge=RIDGE, by_batch=True)
 
 
 def default_probabilities(issued: DataFrame, cutoff: date) -> DataFrame:
@@ -61,7 +62,8 @@ def days_to_repay(issued: DataFrame, cutoff: date) -> DataFrame:
     repaid = issued.where(older & has_status(PAID) & (F.col("paid_at") >= F.col("created_at")))
     features = risk_features()
     taken = elapsed_days("created_at", "paid_at")
-    predicted = fit(repaid, features, taken, logistic=False, ridge=RIDGE).predict(features)
+    model = fit(repaid, features, taken, logistic=False, ridge=RIDGE, by_batch=True)
+    predicted = model.predict(features)
     return issued.where(~older).select(
         "loan_id", "user_id", F.greatest(predicted, F.lit(0.0)).alias("predicted_days")
     )

@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.changes.deliveries import CLIENT_DELIVERY, LOAN_DELIVERY, quarantined
+from loanbook.changes.amendment import Amendment
+from loanbook.changes.deliveries import CLIENT_DELIVERY, LOAN_DELIVERY, Delivery, quarantined
+from loanbook.operators.joins import lookup
 from loanbook.operators.keyed import union_all
-from loanbook.sources.book import Book
-from loanbook.sources.store import Store
+from loanbook.workspace import scratch_table
+
+REPORT = "load_report"
+FILE = ["table_name", "file_name", "checksum"]
 
 
 def load_loan_book(
@@ -19,28 +23,39 @@ def load_loan_book(
 ) -> DataFrame:
     """Append delivered clients and then loans to the book; returns line counts per outcome.
 
-    Clients go first so that their loans pass the foreign key. Both enlarged tables and the
-    quarantined lines are one release, and a key that is already stored is never loaded, so
-    stopping and starting again loads no line twice.
+    Clients go first so that their loans pass the foreign key. The new rows and the quarantined
+    lines are one release, and a key that is already stored is never loaded, so stopping and
+    starting again loads no line twice. A file that the book has taken in before, with the same
+    name and lines, is not read again and keeps the counts of that time.
     """
-    book, store = Book(spark, data_dir, strict=True), Store(spark, out_dir)
-    client_lines = CLIENT_DELIVERY.decide(
-        CLIENT_DELIVERY.lines(book, client_csv_dir), stored=book.borrowers
-    )
-    borrowers = book.borrowers.unionByName(CLIENT_DELIVERY.loaded(client_lines))
-    loan_lines = LOAN_DELIVERY.decide(
-        LOAN_DELIVERY.lines(book, loan_csv_dir), stored=book.loans, clients=borrowers
-    )
-    outcomes = union_all(
-        lines.select(F.lit(name).alias("table_name"), "file_name", "outcome")
-        for name, lines in [("borrowers", client_lines), ("loans", loan_lines)]
+    amendment = Amendment(spark, data_dir, out_dir)
+    borrowers, client_report = _load(amendment, CLIENT_DELIVERY, client_csv_dir)
+    _, loan_report = _load(amendment, LOAN_DELIVERY, loan_csv_dir, borrowers)
+    report = scratch_table(client_report.unionByName(loan_report))
+    amendment.record(REPORT, report, FILE)
+    amendment.publish("load")
+    return report.select("table_name", "file_name", "outcome", "line_count")
+
+
+def _load(
+    amendment: Amendment, delivery: Delivery, csv_dir: str | None, clients: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Add one delivery to ``amendment``; returns the enlarged table and the files' line counts."""
+    stored, lines = amendment.book.read(delivery.table), delivery.lines(amendment.book, csv_dir)
+    files = lines.groupBy("file_name").agg(
+        F.lit(delivery.table.name).alias("table_name"),
+        F.sum(F.xxhash64("line").cast("decimal(28,0)")).alias("checksum"),
     )
-    tables = {
-        "borrowers": borrowers,
-        "loans": book.loans.unionByName(LOAN_DELIVERY.loaded(loan_lines)),
-        "rejected_borrower_lines": quarantined(client_lines),
-        "rejected_loan_lines": quarantined(loan_lines),
-        "load_report": outcomes.groupBy(*outcomes.columns).agg(F.count("*").alias("line_count")),
-    }
-    store.publish("load", tables)
-    return store.read("load_report")
+    reports = []
+    if (earlier := amendment.recall(REPORT)) is not None:
+        reports.append(scratch_table(earlier.join(files, FILE, "left_semi")))
+        known = reports[0].select("file_name").distinct()
+        lines = lookup(lines, known, "file_name", "left_anti", spread_by="line_id")
+
+    decided = delivery.decide(lines, stored, clients)
+    enlarged = stored.unionByName(delivery.loaded(decided))
+    amendment.change(delivery.table, delivery.loaded(decided), whole=enlarged)
+    quarantine = f"rejected_{delivery.inbox.name}"
+    amendment.record(quarantine, quarantined(decided), ["file_name", "line_id", "line"])
+    counts = decided.groupBy("file_name", "outcome").agg(F.count("*").alias("line_count"))
+    return enlarged, union_all([counts.join(files, "file_name"), *reports])

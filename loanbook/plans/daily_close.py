@@ -1,46 +1,49 @@
 """The end of a business day."""
 
-from datetime import datetime
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.changes import clients, loans
+from loanbook.changes import loans, steps, totals
+from loanbook.changes.amendment import Amendment
+from loanbook.functions.times import instant
 from loanbook.operators.keyed import union_all, upsert
-from loanbook.policy import AS_OF, DEFAULT, PAID
-from loanbook.sources.book import Book
-from loanbook.sources.store import Store
+from loanbook.policy import DEFAULT, PAID, business_time
+from loanbook.sources.schemas import LOANS
+from loanbook.workspace import scratch_table
 
 
 def daily_close_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime | None = None
 ) -> DataFrame:
     """Merge staged loans, move statuses and deny defaulters at once; returns counts per step.
 
     The tables end up as after ``merge_staged_loans``, ``close_day_statuses`` and
-    ``deny_defaulters`` in turn, and the monthly report is renewed with them. But the loan table is
-    rewritten only once, and no reader ever sees a new default whose client may still borrow.
+    ``deny_defaulters`` in turn, and the monthly report is renewed with them, so no reader ever sees
+    a new default whose client may still borrow. Rows staged after ``as_of`` wait for a later close.
+    ``as_of`` defaults to the end of the business day, or to now if that day is still running.
     """
-    book, store = Book(spark, data_dir, strict=True), Store(spark, out_dir)
-    screened = loans.screen_staged(book.staged_loans, book.borrowers)
-    versions = loans.winning_versions(screened)
-    merged = upsert(book.loans, versions, "loan_id")
-    moves = loans.status_changes(merged, as_of).withColumn("run_date", F.lit(as_of.date()))
-
-    with store.release(f"daily-close-{as_of:%Y-%m-%d}") as release:
-        closed, moved, rejected = release.replace_all(
-            loans=loans.close_day(merged, as_of),
-            status_changes=moves,
-            rejected_staged_loans=screened.where(F.col("reason").isNotNull()),
-        )
-        denied, _ = release.replace_all(
-            newly_denied=clients.newly_denied(book.borrowers, closed, as_of),
-            monthly_report=loans.monthly_report(closed),
-        )
-        release.replace("borrowers", upsert(book.borrowers, denied, "user_id"))
-
-    steps = {
-        "staged_rows_rejected": rejected,
+    end_of_day = datetime.combine(business_time().date() + timedelta(days=1), time.min)
+    as_of = as_of or min(end_of_day, datetime.now())
+    amendment = Amendment(spark, data_dir, out_dir)
+    book = amendment.book
+
+    staged = book.staged_loans.where(F.col("staged_at") <= instant(as_of))
+    screened = loans.screen_staged(staged, book.borrowers)
+    versions = steps.take_staged(amendment, screened)
+    closing = scratch_table(loans.closing_loans(upsert(book.loans, versions, "loan_id"), as_of))
+    changed = scratch_table(upsert(versions, loans.close_day(closing, as_of), "loan_id"))
+    closed = upsert(book.loans, changed, "loan_id")
+
+    amendment.change(LOANS, changed)
+    amendment.replace(totals.REPORT, totals.monthly_report(closed))
+    moved = steps.record_moves(amendment, closing, as_of)
+    denied = steps.deny(amendment, closed, as_of)
+    amendment.publish(f"daily-close-{as_of:%Y-%m-%d}")
+
+    affected = {
+        "staged_rows_rejected": screened.where(F.col("reason").isNotNull()),
         "loans_merged": versions,
         "loans_paid": moved.where(F.col("new_status") == PAID),
         "loans_defaulted": moved.where(F.col("new_status") == DEFAULT),
@@ -48,5 +51,5 @@ def daily_close_run(
     }
     return union_all(
         rows.agg(F.lit(step).alias("step"), F.count("*").alias("records"))
-        for step, rows in steps.items()
+        for step, rows in affected.items()
     )

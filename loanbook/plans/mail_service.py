@@ -7,13 +7,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanbook.functions.columns import any_of
+from loanbook.functions.times import instant, whole_days
 from loanbook.operators.keyed import union_all
 from loanbook.parallel import in_parallel
-from loanbook.policy import AS_OF, LOOKBACK_DAYS
+from loanbook.policy import LOOKBACK_DAYS, MAIL_EVERY_DAYS, business_time
 from loanbook.reports.timeline import daily_activity, total_activity
 from loanbook.servicing import outbox
 from loanbook.servicing.outbox import OUTBOX, REMINDER, SUMMARY, Wording
-from loanbook.servicing.reminders import not_yet_due, payments_due
+from loanbook.servicing.reminders import not_yet_due, payments_due, reminder_cadence
 from loanbook.sources.book import Book
 from loanbook.sources.store import Store
 from loanbook.workspace import checkpoint
@@ -35,63 +37,88 @@ def mail_service_run(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    first_date: date = AS_OF.date(),
+    first_date: date | None = None,
     last_date: date | None = None,
-    every_days: int = 2,
+    every_days: int = MAIL_EVERY_DAYS,
+    summary_every_days: int | None = None,
+    lookback_days: int = LOOKBACK_DAYS,
+    follow_cadence: bool = False,
     reminder_template: str | None = None,
     summary_template: str | None = None,
+    team_name: str = outbox.TEAM_NAME,
     team_email: str = outbox.TEAM_EMAIL,
 ) -> DataFrame:
     """Queue reminders and the summary for each scheduled date; returns the outbox's totals.
 
-    The range ends two weeks after ``first_date`` unless ``last_date`` is given. Every run is
-    committed on its own, so a restart skips the finished ones and redoes the rest. The book is
-    read once for all dates.
+    The range starts on the business date and ends two weeks later, unless ``first_date`` or
+    ``last_date`` is given. The summary goes out with the reminders, or every
+    ``summary_every_days``. The other options are those of ``reminder_outbox`` and
+    ``summary_outbox``. Every run is committed on its own, so a restart skips the finished ones and
+    redoes the rest. The book is read once for all dates.
     """
-    if every_days < 1:
-        raise ValueError("every_days must be at least 1")
+    summary_days = every_days if summary_every_days is None else summary_every_days
+    if min(every_days, summary_days) < 1:
+        raise ValueError("every_days and summary_every_days must be at least 1")
+    first_date = first_date or business_time().date()
     span = (last_date - first_date).days if last_date else CATCH_UP_DAYS
     if span < 0:
         raise ValueError("last_date lies before first_date")
-    dates = [first_date + timedelta(days=offset) for offset in range(0, span + 1, every_days)]
+    schedule = {
+        job: [first_date + timedelta(days=offset) for offset in range(0, span + 1, interval)]
+        for job, interval in ((REMINDER, every_days), (SUMMARY, summary_days))
+    }
     book, store = Book(spark, data_dir), Store(spark, out_dir)
 
+    def pending(job: str) -> list[date]:
+        return [day for day in schedule[job] if not outbox.is_queued(store, job, day)]
+
     runs: list[Run] = []
-    if pending := [day for day in dates if not outbox.is_queued(store, SUMMARY, day)]:
-        runs += _summary_runs(book, pending, Wording.load(SUMMARY, summary_template), team_email)
-    if pending := [day for day in dates if not outbox.is_queued(store, REMINDER, day)]:
-        runs += _reminder_runs(book, pending, Wording.load(REMINDER, reminder_template))
+    if dates := pending(SUMMARY):
+        wording, lookback = Wording.load(SUMMARY, summary_template), timedelta(days=lookback_days)
+        runs += _summary_runs(book, dates, wording, lookback, team_name, team_email)
+    if dates := pending(REMINDER):
+        wording = Wording.load(REMINDER, reminder_template)
+        runs += _reminder_runs(book, dates, wording, follow_cadence)
     in_parallel(spark, lambda run: outbox.queue(store, *run), runs)
-    return _totals(store.read(OUTBOX), dates)
+    return _totals(store.read(OUTBOX), schedule)
 
 
-def _reminder_runs(book: Book, dates: list[date], wording: Wording) -> Iterator[Run]:
+def _reminder_runs(
+    book: Book, dates: list[date], wording: Wording, follow_cadence: bool
+) -> Iterator[Run]:
     upcoming = checkpoint(payments_due(book.user_details, book.loans, _midnight(dates[0])))
     for day in dates:
         due = upcoming.where(not_yet_due(_midnight(day)))
+        if follow_cadence:
+            due = due.withColumn("due_in", whole_days(instant(day), "due_at"))
+            due = reminder_cadence(due, book.mail_log, _midnight(day)).where("send_today")
         yield Run(REMINDER, day, outbox.reminder_messages(due, wording))
 
 
-def _summary_runs(book: Book, dates: list[date], wording: Wording, email: str) -> Iterator[Run]:
-    lookback = timedelta(days=LOOKBACK_DAYS)
+def _summary_runs(
+    book: Book, dates: list[date], wording: Wording, lookback: timedelta, name: str, email: str
+) -> Iterator[Run]:
     reports = outbox.summary_reports(book.borrowers, book.loans)
     shared = [daily_activity(book.loans, dates[0] - lookback), *reports.values()]
     activity, *computed = in_parallel(book.spark, checkpoint, shared)
     attachments = dict(zip(reports, computed, strict=True))
     for day in dates:
         recent = total_activity(activity.where(F.col("day") > day - lookback))
-        message = outbox.summary_message(recent, day, wording, team_email=email)
+        message = outbox.summary_message(recent, day, wording, name, email)
         yield Run(SUMMARY, day, message, attachments)
 
 
-def _totals(messages: DataFrame, dates: list[date]) -> DataFrame:
-    schedule = (
-        messages.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(F.lit(dates)).alias("run_date"))
-        .withColumn("job", F.explode(F.lit([REMINDER, SUMMARY])))
+def _totals(messages: DataFrame, schedule: dict[str, list[date]]) -> DataFrame:
+    one_row = messages.sparkSession.range(1, numPartitions=1)
+    placeholders = [
+        one_row.select(F.lit(job).alias("job"), F.explode(F.lit(dates)).alias("run_date"))
+        for job, dates in schedule.items()
+    ]
+    is_scheduled = any_of(
+        (F.col("job") == job) & F.col("run_date").isin(dates) for job, dates in schedule.items()
     )
     return (
-        union_all([messages.where(F.col("run_date").isin(dates)), schedule])
+        union_all([messages.where(is_scheduled), *placeholders])
         .groupBy("run_date", "job")
         .agg(
             F.count("subject").alias("messages"),

@@ -1,7 +1,9 @@
--- Records affected by each step of the close of 25 January 2024 (DuckDB)
-with sound as (
+-- Records affected by each step of the close at the end of 25 January 2024 (DuckDB)
+with staged as (
+    select * from staged_loans where staged_at <= timestamp '2024-01-26'
+), sound as (
     select *
-    from staged_loans
+    from staged
     where loan_id is not null
         and user_id in (select user_id from borrowers)
         and coalesce(length(status), 0) <= 20
@@ -12,8 +14,8 @@ with sound as (
 ), closed as (
     select user_id, status as old_status, case
         when status is distinct from 'ongoing' then status
-        when paid_at <= timestamp '2024-01-25' then 'paid'
-        when due_at <= timestamp '2024-01-25' then 'default'
+        when paid_at <= timestamp '2024-01-26' then 'paid'
+        when due_at <= timestamp '2024-01-26' then 'default'
         else status
     end as new_status
     from (
@@ -23,7 +25,7 @@ with sound as (
     )
 )
 select 'staged_rows_rejected' as step, count(*) - (select count(*) from sound) as records
-from staged_loans
+from staged
 union all
 select 'loans_merged', count(*) from winners
 union all

@@ -1,10 +1,10 @@
 """The lender's vocabulary, calendar and pricing terms."""
 
+import os
 from dataclasses import dataclass
 from datetime import date, datetime
 
-# No job reads the clock. Each takes ``as_of``, which defaults to the book's business date.
-AS_OF = datetime(2024, 1, 25)
+CLOCK_VARIABLE = "LOANBOOK_AS_OF"
 HISTORY_START = date(2020, 1, 1)
 
 # Client statuses.
@@ -31,6 +31,9 @@ DELIVERED = "Success"
 # How far back the operations summary looks.
 LOOKBACK_DAYS = 70
 
+# Days from one run of the reminders to the next.
+MAIL_EVERY_DAYS = 2
+
 
 @dataclass(frozen=True)
 class LendingTerms:
@@ -49,3 +52,12 @@ class LendingTerms:
 
 
 STANDARD_TERMS = LendingTerms()
+
+
+def business_time(as_of: datetime | None = None) -> datetime:
+    """``as_of``, or else the ISO time in ``$LOANBOOK_AS_OF``, or else the local clock.
+
+    A job calls this once, so all its steps agree on what time it is.
+    """
+    pinned = os.environ.get(CLOCK_VARIABLE)
+    return as_of or (datetime.fromisoformat(pinned) if pinned else datetime.now())

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from loanbook.functions.columns import has_status
 from loanbook.functions.money import exact_sum, or_zero, percent, ratio, sum_where, two_places
 from loanbook.functions.times import issue_month, issue_year
+from loanbook.operators.joins import lookup
 from loanbook.operators.keyed import union_all
 from loanbook.policy import DEFAULT, ONGOING, PAID
 
@@ -25,17 +26,21 @@ def status_totals(borrowers: DataFrame, loans: DataFrame, by: Sequence[str]) ->
     """Count and principal of all loans and of each status, per combination of ``by``.
 
     ``by`` names ``years`` and ``months`` of issue, or client columns such as ``batch``. Loans are
-    reduced to one row per client and period before the join, so no client is too large for it.
+    reduced to one row per client and year before the join, so no client is too large for it. Few
+    clients borrow twice in a month, so monthly totals skip that shuffle and salt the join instead.
     """
     periods = [PERIODS[name]() for name in by if name in PERIODS]
-    traits = [name for name in by if name not in PERIODS]
-    per_client = loans.groupBy("user_id", *periods).agg(
+    clients = borrowers.select("user_id", *[name for name in by if name not in PERIODS])
+    measures = [
         F.count("*").alias("loan_issued"),
-        exact_sum("loan_amount").alias("issued_amount"),
         *[F.count_if(has_status(s)).alias(f"{s}_cnt") for s in STATUSES],
+        exact_sum("loan_amount").alias("issued_amount"),
         *[sum_where(has_status(s), "loan_amount").alias(f"{s}_amount") for s in STATUSES],
-    )
-    return roll_up(per_client.join(borrowers.select("user_id", *traits), "user_id"), by)
+    ]
+    if "months" in by:
+        known = lookup(loans.select("*", *periods), clients, "user_id", spread_by="loan_id")
+        return known.groupBy(*by).agg(*measures)
+    return roll_up(loans.groupBy("user_id", *periods).agg(*measures).join(clients, "user_id"), by)
 
 
 def roll_up(totals: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.functions.times import first_of_month
 from loanbook.operators.spans import Period
-from loanbook.policy import AS_OF, HISTORY_START, LOOKBACK_DAYS
+from loanbook.policy import HISTORY_START, LOOKBACK_DAYS, business_time
 from loanbook.reports import (
     clients,
     defaults,
@@ -57,15 +57,19 @@ def monthly_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matured_profitability(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None
 ) -> DataFrame:
     """Which of the issue months whose loans have run their term made a profit."""
+    as_of = business_time(as_of)
     before = first_of_month(as_of, -MONTHS_TO_MATURE)
     return issuance.matured_profitability(_monthly_totals(spark, data_dir), before)
 
 
-def yearly_growth(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+def yearly_growth(
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None
+) -> DataFrame:
     """Growth of principal from each finished year to the next."""
+    as_of = business_time(as_of)
     return issuance.yearly_growth(_monthly_totals(spark, data_dir), as_of.year)
 
 
@@ -136,14 +140,20 @@ def client_repayment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return clients.repayment_profile(book.borrowers, book.loans)
 
 
-def client_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repayment score from 0 to 1 for each approved client who has repaid, best first."""
-    return clients.scores(client_repayment_profile(spark, data_dir))
+def client_scores(spark: SparkSession, data_dir: str, *, weights: dict | None = None) -> DataFrame:
+    """A repayment score from 0 to 1 for each approved client who has repaid, best first.
+
+    ``weights`` overrides any of ``amount`` (0.5), ``speed`` (0.3) and ``ratio`` (0.2).
+    """
+    profile = client_repayment_profile(spark, data_dir)
+    return clients.scores(profile, clients.ScoreWeights(**(weights or {})))
 
 
-def best_clients(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
+def best_clients(
+    spark: SparkSession, data_dir: str, *, top: int = 10, weights: dict | None = None
+) -> DataFrame:
     """The clients with the highest repayment scores."""
-    return client_scores(spark, data_dir).limit(top)
+    return client_scores(spark, data_dir, weights=weights).limit(top)
 
 
 def defaulter_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,8 +178,11 @@ def exposure_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return clients.exposure_concentration(Book(spark, data_dir).loans)
 
 
-def score_backtest(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+def score_backtest(
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None
+) -> DataFrame:
     """Whether clients who scored well twelve months ago have defaulted less since."""
+    as_of = business_time(as_of)
     return clients.score_backtest(Book(spark, data_dir).loans, first_of_month(as_of, -12))
 
 
@@ -177,25 +190,36 @@ def recent_activity(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
     lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
     """One row with the loans issued and repaid lately."""
+    as_of = business_time(as_of)
     return timeline.recent_activity(Book(spark, data_dir).loans, as_of, lookback_days)
 
 
 def rolling_activity(
-    spark: SparkSession, data_dir: str, *, since: date = HISTORY_START, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: date = HISTORY_START,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Issues and repayments over the trailing 7 and 70 days, for each day of the history."""
+    as_of = business_time(as_of)
     period = Period(since, as_of.date())
     return timeline.rolling_activity(Book(spark, data_dir).loans, period, (7, LOOKBACK_DAYS))
 
 
 def daily_open_book(
-    spark: SparkSession, data_dir: str, *, since: date = HISTORY_START, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: date = HISTORY_START,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Open and overdue loans, open principal and clients in debt, for each finished day."""
+    as_of = business_time(as_of)
     period = Period(since, as_of.date() - timedelta(days=1))
     return timeline.daily_open_book(Book(spark, data_dir).loans, period)
 
@@ -206,30 +230,40 @@ def monthly_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_roll_rates(
-    spark: SparkSession, data_dir: str, *, since: date = HISTORY_START, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: date = HISTORY_START,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Month by month, the share of current and late loans that get paid or fall further behind."""
+    as_of = business_time(as_of)
     return timeline.status_roll_rates(Book(spark, data_dir).loans, since, first_of_month(as_of, -1))
 
 
 def vintage_repayment_curves(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None
 ) -> DataFrame:
     """How much of each issue month had been collected after 30 to 180 days."""
+    as_of = business_time(as_of)
     book = Book(spark, data_dir)
     return vintages.repayment_curves(book.loans, book.loan_events, as_of)
 
 
 def vintage_annual_return(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None
 ) -> DataFrame:
     """The yearly return on each matured issue month, counting speed of repayment and defaults."""
+    as_of = business_time(as_of)
     before = first_of_month(as_of, -MONTHS_TO_MATURE)
     return vintages.annual_return(Book(spark, data_dir).loans, before)
 
 
-def repayment_survival(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+def repayment_survival(
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None
+) -> DataFrame:
     """The share of each batch's loans that is still unpaid at each age."""
+    as_of = business_time(as_of)
     book = Book(spark, data_dir)
     return vintages.repayment_survival(book.borrowers, book.loans, as_of)
 
@@ -239,24 +273,29 @@ def client_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return vintages.cohort_retention(Book(spark, data_dir).loans)
 
 
-def receivables_aging(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+def receivables_aging(
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None
+) -> DataFrame:
     """Unpaid balances per batch, by how far they are from their due date."""
+    as_of = business_time(as_of)
     book = Book(spark, data_dir)
     return receivables.aging(book.borrowers, book.loans, as_of)
 
 
 def expected_credit_loss(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None
 ) -> DataFrame:
     """The provision for ongoing loans, from the losses on matured loans of the same kind."""
+    as_of = business_time(as_of)
     book = Book(spark, data_dir)
     return receivables.expected_credit_loss(book.borrowers, book.loans, as_of)
 
 
 def collections_forecast(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, weeks: int = 13
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None, weeks: int = 13
 ) -> DataFrame:
     """The repayments to expect from ongoing loans in each coming week, for planning cash."""
+    as_of = business_time(as_of)
     book = Book(spark, data_dir)
     return receivables.collections_forecast(book.borrowers, book.loans, as_of, weeks)
 

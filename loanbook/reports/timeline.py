@@ -56,7 +56,18 @@ def total_activity(activity: DataFrame) -> DataFrame:
 
 def recent_activity(loans: DataFrame, as_of: datetime, lookback_days: int) -> DataFrame:
     """Loans issued and repaid since ``lookback_days`` before ``as_of``, with no upper bound."""
-    return total_activity(daily_activity(loans, as_of - timedelta(days=lookback_days)))
+    since = instant(as_of - timedelta(days=lookback_days))
+    issued, repaid = F.col("created_at") > since, F.col("paid_at") > since
+
+    def total(counted: Column, amount: str) -> Column:
+        return exact_sum(F.when(counted, F.col(amount))).cast("double")
+
+    return loans.where(issued | repaid).agg(
+        F.count_if(issued).alias("loan_issued"),
+        total(issued, "loan_amount").alias("total_issued_amount"),
+        F.count_if(repaid).alias("loan_paid"),
+        total(repaid, "amount_paid").alias("total_paid_amount"),
+    )
 
 
 def rolling_activity(loans: DataFrame, period: Period, lookbacks: tuple[int, ...]) -> DataFrame:

@@ -1,15 +1,18 @@
 """How well mail gets through, from the log of delivery attempts."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions.columns import first_label, has_status
-from loanbook.functions.money import percent
+from loanbook.functions.money import or_zero, percent
 from loanbook.functions.times import day_of
 from loanbook.policy import DELIVERED
 
-# A run is compared with the median run: it broke off below this share of the usual attempts, and
-# had an outage if its failure rate lies this many points above the usual one.
+# A run is compared with the median of the few before it: it broke off below this share of their
+# attempts, and had an outage if its failure rate lies this many points above theirs.
+RECENT_RUNS = 5
 CUT_SHORT_BELOW = 0.75
 OUTAGE_POINTS = 10
 
@@ -17,25 +20,54 @@ ADDRESS = r"\A[^@\s]+@[^@\s.]+(?:\.[^@\s.]+)++\z"
 ATTEMPTS_BEFORE_GIVING_UP = 3
 
 
-def run_health(mail_log: DataFrame) -> DataFrame:
-    """One row per day on which reminders went out, with its attempts, failures and two flags."""
-    all_runs = Window.partitionBy()
-    usual_attempts = F.median("attempts").over(all_runs)
-    usual_failure_rate = F.median("failure_rate").over(all_runs)
+def run_health(mail_log: DataFrame, today: date, every_days: int) -> DataFrame:
+    """One row per reminder run, held or ``skipped``, with its attempts, failures and flags.
+
+    A run is expected ``every_days`` after the last, up to the day before ``today``. The first run
+    has nothing to fall short of, and its failure rate is compared with zero. The windows here see
+    one row per day.
+    """
+    in_order = Window.orderBy("run_date")
+
+    def usual(name: str, best_is_lowest: bool) -> Column:
+        """The median of the recent runs; of two middle values, the healthier."""
+        recent = F.collect_list(name).over(in_order.rowsBetween(-RECENT_RUNS, -1))
+        middle = F.floor((F.size(recent) - 1) / 2).cast("int")
+        return or_zero(F.get(F.sort_array(recent, asc=best_is_lowest), middle))
+
+    attempts, run_date = F.col("attempts"), F.col("run_date")
+    before_next = F.date_sub(F.lead(run_date).over(in_order), every_days)
+    last_due = F.greatest(run_date, F.coalesce(before_next, F.lit(today - timedelta(days=1))))
+    flags = {
+        "cut_short": attempts < usual("attempts", False) * CUT_SHORT_BELOW,
+        "outage": F.col("failure_rate") > usual("failure_rate", True) + OUTAGE_POINTS,
+    }
+    scheduled = F.sequence(run_date, "last_due", F.make_interval(days=F.lit(every_days)))
+    held = F.col("due") == run_date
     return (
         mail_log.select("mail_id", "status", day_of("sent_at").alias("run_date"))
         .distinct()
         .groupBy("run_date")
         .agg(F.count("*").alias("attempts"), F.count_if(~has_status(DELIVERED)).alias("failures"))
         .withColumn("failure_rate", percent("failures", "attempts"))
-        .withColumn("cut_short", F.col("attempts") < usual_attempts * CUT_SHORT_BELOW)
-        .withColumn("outage", F.col("failure_rate") > usual_failure_rate + OUTAGE_POINTS)
+        .withColumns({**flags, "last_due": last_due})
+        .withColumn("due", F.explode(scheduled))
+        .select(
+            F.col("due").alias("run_date"),
+            *[F.when(held, F.col(n)).otherwise(0).alias(n) for n in ("attempts", "failures")],
+            F.when(held, F.col("failure_rate")).alias("failure_rate"),
+            *[(held & F.col(flag)).alias(flag) for flag in flags],
+            (~held).alias("skipped"),
+        )
     )
 
 
-def undeliverable_contacts(user_details: DataFrame, mail_log: DataFrame) -> DataFrame:
+def undeliverable_contacts(
+    user_details: DataFrame, mail_log: DataFrame, min_attempts: int = ATTEMPTS_BEFORE_GIVING_UP
+) -> DataFrame:
     """Accounts that email cannot reach, with the first ``problem`` that applies.
 
+    An address always fails if it was tried at least ``min_attempts`` times and never reached.
     Failures count only against the address now on file, so correcting it clears the account.
     """
     dead = (
@@ -43,7 +75,7 @@ def undeliverable_contacts(user_details: DataFrame, mail_log: DataFrame) -> Data
         .distinct()
         .groupBy("user_id", "user_email")
         .agg(F.count("*").alias("attempts"), F.bool_or(has_status(DELIVERED)).alias("reached"))
-        .where((F.col("attempts") >= ATTEMPTS_BEFORE_GIVING_UP) & ~F.col("reached"))
+        .where((F.col("attempts") >= min_attempts) & ~F.col("reached"))
     )
     email = F.col("user_email")
     problem = first_label(

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.policy import AS_OF, LOOKBACK_DAYS
+from loanbook.policy import LOOKBACK_DAYS, MAIL_EVERY_DAYS, business_time
 from loanbook.reports.timeline import recent_activity
 from loanbook.servicing import delivery, outbox, reminders
 from loanbook.servicing.outbox import REMINDER, SUMMARY, Wording
@@ -12,35 +12,51 @@ from loanbook.sources.book import Book
 from loanbook.sources.store import Store
 
 
-def payments_due(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+def payments_due(spark: SparkSession, data_dir: str, *, as_of: datetime | None = None) -> DataFrame:
     """Upcoming payments, with whom to remind and the days left."""
+    as_of = business_time(as_of)
     book = Book(spark, data_dir)
     return reminders.payments_due(book.user_details, book.loans, as_of)
 
 
-def reminder_cadence(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+def reminder_cadence(
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None
+) -> DataFrame:
     """How often each upcoming payment is to be reminded of, and whether today is the day."""
+    as_of = business_time(as_of)
     book = Book(spark, data_dir)
     due = reminders.payments_due(book.user_details, book.loans, as_of)
     due = due.select("loan_id", "user_id", "due_in")
     return reminders.reminder_cadence(due, book.mail_log, as_of)
 
 
-def missed_reminders(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+def missed_reminders(
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None
+) -> DataFrame:
     """Ongoing loans that mail is not reaching, so they can be retried or phoned."""
+    as_of = business_time(as_of)
     book = Book(spark, data_dir)
     return reminders.missed_reminders(book.loans, book.user_details, book.mail_log, as_of)
 
 
-def mail_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliveries and failures of each reminder run, flagging outages and runs that broke off."""
-    return delivery.run_health(Book(spark, data_dir).mail_log)
+def mail_run_health(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime | None = None,
+    every_days: int = MAIL_EVERY_DAYS,
+) -> DataFrame:
+    """Deliveries and failures of each reminder run, flagging outages and cut or skipped runs."""
+    today = business_time(as_of).date()
+    return delivery.run_health(Book(spark, data_dir).mail_log, today, every_days)
 
 
-def undeliverable_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+def undeliverable_contacts(
+    spark: SparkSession, data_dir: str, *, min_attempts: int = delivery.ATTEMPTS_BEFORE_GIVING_UP
+) -> DataFrame:
     """Accounts whose email is missing, malformed or never works, so it can be corrected."""
     book = Book(spark, data_dir)
-    return delivery.undeliverable_contacts(book.user_details, book.mail_log)
+    return delivery.undeliverable_contacts(book.user_details, book.mail_log, min_attempts)
 
 
 def reminder_outbox(
@@ -48,7 +64,7 @@ def reminder_outbox(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
     template: str | None = None,
     fallback: str = outbox.FALLBACK,
     follow_cadence: bool = False,
@@ -58,6 +74,7 @@ def reminder_outbox(
     ``template`` is a file that may use ``${user_id}``, ``${user_name}``, ``${user_email}``,
     ``${due_amount}`` and ``${due_date}``. ``follow_cadence`` spares loans reminded of lately.
     """
+    as_of = business_time(as_of)
     book, store = Book(spark, data_dir), Store(spark, out_dir)
     due = reminders.payments_due(book.user_details, book.loans, as_of)
     if follow_cadence:
@@ -72,7 +89,7 @@ def summary_outbox(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
     lookback_days: int = LOOKBACK_DAYS,
     template: str | None = None,
     team_name: str = outbox.TEAM_NAME,
@@ -83,6 +100,7 @@ def summary_outbox(
     ``template`` is a file that may use ``${Recipient}``, ``${user_email}``, ``${date}``,
     ``${loan_issued}``, ``${total_amount_issued}``, ``${loan_paid}`` and ``${amount_paid}``.
     """
+    as_of = business_time(as_of)
     book, store, run_date = Book(spark, data_dir), Store(spark, out_dir), as_of.date()
     activity = recent_activity(book.loans, as_of, lookback_days)
     wording = Wording.load(SUMMARY, template)

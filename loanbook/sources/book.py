@@ -10,8 +10,8 @@ from loanbook.sources.store import Store
 class Book:
     """One snapshot of the tables under ``data_dir``, each read with its declared schema.
 
-    A table is the Parquet file or folder ``<data_dir>/<name>.parquet``, unless a job has
-    published a newer version into the same folder. Each table's files are listed once, so
+    A table is the Parquet file or folder ``<data_dir>/<name>.parquet``, with whatever
+    jobs have since published into the same folder. Each table's files are listed once, so
     everything computed from one ``Book`` sees the same rows.
 
     Parquet reads a missing column as nulls. ``strict`` checks the stored columns first, at the
@@ -30,6 +30,14 @@ class Book:
             self._opened[table.name] = self._open(table)
         return self._opened[table.name]
 
+    def refresh(self) -> None:
+        """Move on to the newest snapshot. A table that no job has changed stays open."""
+        versions = {name: self.store.version(name) for name in self._opened}
+        self.store.refresh()
+        for name, version in versions.items():
+            if self.store.version(name) != version:
+                del self._opened[name]
+
     def _open(self, table: Table) -> DataFrame:
         if self.store.has(table.name):
             published = self.store.read(table.name, table.key)

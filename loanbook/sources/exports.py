@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loanbook.functions.csv_fields import QUOTING
+from loanbook.sources.files import Files
 
 TIME_LAYOUT = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
@@ -35,6 +36,20 @@ def write_export(report: DataFrame, folder: str, file_format: str = "csv") -> No
     writer.save(folder)
 
 
+def replace_export(report: DataFrame, parent: str, name: str, file_format: str = "csv") -> str:
+    """Write ``report`` aside, swap it in as the folder ``name`` of ``parent``, and return that.
+
+    The export that was there is kept under ``_replaced``, which Spark's readers skip.
+    """
+    files, run = Files(report.sparkSession, parent), f"{name}-{uuid.uuid4().hex}"
+    folder, incoming = f"{parent}/{name}", f"{parent}/_{run}"
+    write_export(report, incoming, file_format)
+    if files.exists(folder):
+        files.move(folder, f"{parent}/_replaced/{run}")
+    files.move(incoming, folder)
+    return folder
+
+
 def read_export(
     spark: SparkSession, folder: str, schema: StructType, file_format: str = "csv"
 ) -> DataFrame:

@@ -8,10 +8,11 @@ into a new numbered release and adds a marker file last::
     <root>/releases/000007-<label>/_COMMITTED
 
 Readers ignore releases without the marker. All tables of a release therefore appear at once, and
-a job that stops midway leaves the previous tables readable. Nothing is ever deleted.
+a job that stops midway leaves the previous tables readable. Nothing is ever deleted. Until a
+release holds a table whole, its deltas apply to ``<root>/<table>.parquet``, if that exists.
 
 One root takes one writing application at a time. As a safety net, not a lock, a job refuses to
-replace a table that another job has changed since it started.
+change a table that another job has changed since it started.
 """
 
 import re
@@ -26,12 +27,18 @@ from pyspark.sql.types import StructType
 
 from loanbook.operators.keyed import latest_per_key, upsert
 from loanbook.parallel import in_parallel
+from loanbook.sources.files import Files
+from loanbook.sources.schemas import STORED_TABLES
 from loanbook.workspace import scratch_folder
 
 MARKER = "_COMMITTED"
 DELTA = ".delta"
 RELEASE_COLUMN = "release_no"
 RELEASE_NAME = re.compile(r"(\d+)-(.+)")
+BOOK_KEYS = {table.name: table.key for table in STORED_TABLES}
+
+# A table is rewritten whole once it has this many deltas, so that readers merge few of them.
+COMPACT_AFTER = 50
 
 
 class ConflictError(RuntimeError):
@@ -93,9 +100,11 @@ class Store:
         self._committed: list[Release] = []
         self._last_number = 0
         self._lock = threading.Lock()
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._path(self.root).getFileSystem(settings)
+        self.files = Files(spark, self.root)
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Take in the releases that others have committed since. Only their folders are listed."""
         for release in self._unseen():
             self._last_number = max(self._last_number, release.number)
             if MARKER in release.contents:
@@ -109,7 +118,7 @@ class Store:
             release = Release(self, self._last_number, label)
         yield release
         self._refuse_lost_update(release)
-        self._files.create(self._path(release.path(MARKER)), False).close()
+        self.files.touch(release.path(MARKER))
         self._committed.append(release)
 
     def publish(self, label: str, tables: Mapping[str, DataFrame]) -> None:
@@ -135,21 +144,41 @@ class Store:
                 deltas.append(release)
         return None, deltas
 
-    def read(self, table: str, key: str | None = None) -> DataFrame:
-        """The current ``table``. With a ``key``, an added row replaces older rows of that key."""
+    def version(self, table: str) -> int:
+        """The number of the newest release that wrote to ``table``; 0 if none has."""
+        whole, deltas = self.parts(table)
+        return max((release.number for release in [whole, *deltas] if release), default=0)
+
+    def needs_compaction(self, table: str) -> bool:
+        """Whether ``table`` has so many deltas that it should be written whole."""
+        return len(self.parts(table)[1]) >= COMPACT_AFTER
+
+    def read(self, table: str, key: str | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current ``table``. With a ``key``, an added row replaces older rows of that key.
+
+        The tables of the book have their declared keys. ``among`` is a table of keys to which the
+        result is narrowed, before any versions are merged.
+        """
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            if among is None:
+                return rows
+            return rows.join(among, key, "left_semi").select(*rows.columns)
+
+        key = key or BOOK_KEYS.get(table)
         whole, deltas = self.parts(table)
+        stored = whole.read(table) if whole else self._original(table)
         if not deltas:
-            if whole is None:
+            if stored is None:
                 raise FileNotFoundError(f"no table {table} has been published in {self.root}")
-            return whole.read(table)
-        added = self.scan(table + DELTA, deltas)
-        if key and len(deltas) > 1:
-            added = latest_per_key(added, key, [RELEASE_COLUMN])
-        added = added.drop(RELEASE_COLUMN)
-        if whole is None:
-            return added
-        stored = whole.read(table)
-        return upsert(stored, added, key) if key else stored.unionByName(added)
+            return narrowed(stored)
+        added = narrowed(self.scan(table + DELTA, deltas))
+        newest = latest_per_key(added, key, [RELEASE_COLUMN]) if key and len(deltas) > 1 else added
+        newest = newest.drop(RELEASE_COLUMN)
+        if stored is None:
+            return newest
+        stored = narrowed(stored.select(*newest.columns))
+        return upsert(stored, newest, key) if key else stored.unionByName(newest)
 
     def scan(self, name: str, releases: list[Release]) -> DataFrame:
         """The folder ``name`` of each of ``releases``, as one table."""
@@ -158,18 +187,23 @@ class Store:
             reader = reader.schema(self.schemas[name])
         return reader.parquet(*[release.path(name) for release in releases])
 
+    def _original(self, table: str) -> DataFrame | None:
+        path = f"{self.root}/{table}.parquet"
+        return self.spark.read.parquet(path) if self.files.exists(path) else None
+
     def _unseen(self) -> list[Release]:
         """The releases on disk, committed or not, that this object does not read from."""
         seen = {(release.number, release.label) for release in self._committed}
-        matches = map(RELEASE_NAME.fullmatch, self._list(f"{self.root}/releases"))
+        folder = f"{self.root}/releases"
         return [
-            Release(self, int(match[1]), match[2], self._list(f"{self.root}/releases/{match[0]}"))
-            for match in matches
+            Release(self, int(match[1]), match[2], self.files.names(f"{folder}/{match[0]}"))
+            for match in map(RELEASE_NAME.fullmatch, self.files.names(folder))
             if match and (int(match[1]), match[2]) not in seen
         ]
 
     def _refuse_lost_update(self, release: Release) -> None:
         replaced = {name for name in release.contents if not name.endswith(DELTA)}
+        replaced |= {name for name in BOOK_KEYS if name + DELTA in release.contents}
         if not replaced:
             return
         for other in self._unseen():
@@ -179,9 +213,3 @@ class Store:
 
     def _newest_first(self) -> list[Release]:
         return sorted(self._committed, key=lambda release: -release.number)
-
-    def _list(self, folder: str) -> set[str]:
-        path = self._path(folder)
-        if not self._files.exists(path):
-            return set()
-        return {entry.getPath().getName() for entry in self._files.listStatus(path)}

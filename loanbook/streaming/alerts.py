@@ -1,6 +1,5 @@
 """Streams that raise alerts: payouts against the rules, and loans that run out unpaid."""
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,11 +10,13 @@ from loanbook.functions.columns import all_labels, has_kind
 from loanbook.functions.times import days, instant
 from loanbook.operators.joins import lookup
 from loanbook.policy import ISSUED, SETTLED, STANDARD_TERMS
+from loanbook.sources.book import Book
 from loanbook.sources.store import Release
 from loanbook.streaming.ledger import of_kind
 from loanbook.streaming.runner import Stream, cached
 
 ISSUANCE_ALERT_SCHEMA = "event_id long, rule string, loan_id long, user_id long, ts timestamp_ntz"
+OVERDUE, DEADLINES, CLOCK = "overdue_alerts", "loan_deadlines", "overdue_clock"
 
 
 def issuance_alerts(payouts: DataFrame, borrowers: DataFrame) -> DataFrame:
@@ -29,21 +30,27 @@ def issuance_alerts(payouts: DataFrame, borrowers: DataFrame) -> DataFrame:
     )
 
 
-def watch_issuance(
-    stream: Stream, events: DataFrame, read_borrowers: Callable[[], DataFrame]
-) -> DataFrame:
+def watch_issuance(stream: Stream, events: DataFrame, book: Book) -> DataFrame:
     """Add the alerts for each new payout to ``issuance_alerts``, and return that table.
 
-    Clients are read anew for every batch, so a denial takes effect without a restart.
+    Clients are reopened when a job has changed them, so a denial takes effect without a restart.
+    The stream has no state: a copy's alerts are dropped because the table already has them.
     """
+    store, table = stream.store, "issuance_alerts"
 
     def write(batch: DataFrame, release: Release) -> None:
-        with cached(batch):
-            release.add("issuance_alerts", issuance_alerts(batch, read_borrowers()))
+        book.refresh()
+        with cached(batch.distinct()) as arrived:
+            alerts = issuance_alerts(arrived, book.borrowers)
+            if store.has(table):
+                ids = arrived.agg(F.min("event_id"), F.max("event_id")).first()
+                raised = store.read(table).where(F.col("event_id").between(*ids))
+                alerts = alerts.join(raised, ["event_id", "rule"], "left_anti")
+            release.add(table, alerts)
 
     payouts = events.where(has_kind(ISSUED)).drop("kind", "recorded_at")
-    stream.run(stream.first_copies(payouts, "event_id"), write)
-    return stream.result("issuance_alerts", ISSUANCE_ALERT_SCHEMA)
+    stream.run(payouts, write, logs={table: ["event_id"]})
+    return stream.result(table, ISSUANCE_ALERT_SCHEMA)
 
 
 def loan_deadlines(events: DataFrame) -> DataFrame:
@@ -63,33 +70,47 @@ def loan_deadlines(events: DataFrame) -> DataFrame:
     )
 
 
-def expired_loans(deadlines: DataFrame, as_of: datetime) -> DataFrame:
-    """The loans whose term had ended by ``as_of``; ``alert`` says if it ended unsettled."""
-    now, settled_at = instant(as_of), F.col("settled_at")
-    return (
-        deadlines.where(F.col("due_at") <= now)
-        .withColumn("settled_at", F.when(settled_at <= now, settled_at))
-        .withColumn("alert", settled_at.isNull() | (settled_at > F.col("due_at")))
-    )
+def with_alerts(deadlines: DataFrame, as_of: datetime) -> DataFrame:
+    """Deadlines as they look at ``as_of``; ``alert`` says if the term has ended unsettled."""
+    now, due_at, settled_at = instant(as_of), F.col("due_at"), F.col("settled_at")
+    alert = (due_at <= now) & (settled_at.isNull() | (settled_at > due_at))
+    seen = {"settled_at": F.when(settled_at <= now, settled_at), "alert": alert.eqNullSafe(True)}
+    return deadlines.withColumns(seen)
 
 
 def watch_deadlines(stream: Stream, events: DataFrame, as_of: datetime) -> DataFrame:
     """Keep ``overdue_alerts`` true to ``as_of``, and return the standing alerts.
 
-    A loan falls due without any event, so a new ``as_of`` first sweeps the known deadlines. Then
-    each batch revises its own loans: a timely settlement that arrives late sets ``alert`` to false.
+    A loan falls due without any event, so a new ``as_of`` first revises the loans that fell due or
+    were settled between the last one and it. Then each batch revises its own loans. Only alerts and
+    withdrawals are written: a timely settlement that arrives late sets ``alert`` to false.
     """
-    store, sweep = stream.store, f"{stream.name}-clock-{as_of:%Y%m%dT%H%M%S%f}"
-    last_sweep, _ = store.parts("overdue_alerts")
-    if store.has("loan_deadlines") and (last_sweep is None or last_sweep.label != sweep):
-        expired = expired_loans(store.read("loan_deadlines", "loan_id"), as_of)
-        store.publish(sweep, {"overdue_alerts": expired.where("alert")})
-
-    def write(batch: DataFrame, release: Release) -> None:
-        changed = release.add("loan_deadlines", batch)
-        release.add("overdue_alerts", expired_loans(changed, as_of))
+    store = stream.store
+
+    def revise(deadlines: DataFrame, release: Release) -> None:
+        judged = with_alerts(deadlines, as_of)
+        changes = judged.where("alert")
+        if store.has(OVERDUE):
+            withdrawn = judged.where("not alert").join(store.read(OVERDUE), "loan_id", "left_semi")
+            changes = changes.unionByName(withdrawn)
+        release.add(OVERDUE, changes)
+
+    last = store.read(CLOCK).first().as_of if store.has(CLOCK) else datetime.min
+    if last != as_of:
+        with store.release(f"{stream.name}-clock") as sweep:
+            one_row = store.spark.range(1, numPartitions=1)
+            sweep.replace(CLOCK, one_row.select(instant(as_of).alias("as_of")))
+            if store.has(DEADLINES):
+                span = [instant(moment) for moment in sorted([last, as_of])]
+                passed = F.col("due_at").between(*span) | F.col("settled_at").between(*span)
+                loans = store.read(DEADLINES).where(passed).select("loan_id")
+                revise(store.read(DEADLINES, "loan_id", among=loans), sweep)
 
     deadlines = loan_deadlines(events)
-    stream.run(deadlines, write, {"loan_deadlines": "loan_id", "overdue_alerts": "loan_id"})
-    alerts = stream.result("overdue_alerts", expired_loans(deadlines, as_of).schema, "loan_id")
+    stream.run(
+        deadlines,
+        lambda batch, release: revise(release.add(DEADLINES, batch), release),
+        {DEADLINES: "loan_id", OVERDUE: "loan_id"},
+    )
+    alerts = stream.result(OVERDUE, with_alerts(deadlines, as_of).schema, "loan_id")
     return alerts.where("alert").drop("alert")

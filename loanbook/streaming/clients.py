@@ -1,71 +1,49 @@
 """Applying client requests as they arrive, with the result they would have had in order.
 
-A request can arrive after one that was made later. So the stream remembers, per client, the two
-requests that decide the client's row, and rebuilds that row from the opening table whenever a
-batch changes them. Copies and replays change nothing, since they leave those two the same.
+Each batch is settled against the client table as it stands, like a run of the batch job, with
+which the stream shares its record of deciding requests and outcomes.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from loanbook.changes.requests import apply_changes, net_changes, outcomes, screen
-from loanbook.operators.joins import lookup
-from loanbook.operators.keyed import union_all
+from loanbook.changes.requests import DECIDING, OUTCOMES, screen, settle
+from loanbook.sources.book import Book
 from loanbook.sources.store import Release, Store
 from loanbook.streaming.runner import Stream
-from loanbook.workspace import checkpoint
 
-DECIDING, OUTCOMES = "deciding_requests", "request_outcomes"
 KEYS = {"borrowers": "user_id", DECIDING: "user_id", OUTCOMES: "request_id"}
+BOOK_AS_SEEN = "borrowers_of_book"
 
 
-def follow_requests(stream: Stream, requests: DataFrame, borrowers: DataFrame) -> DataFrame:
+def follow_requests(stream: Stream, requests: DataFrame, book: Book) -> DataFrame:
     """Merge ``requests`` into the store's ``borrowers``, and return that table.
 
-    The first run opens the table with ``borrowers``. ``request_outcomes`` tells what became of
-    every request, with the reason for each rejection.
+    A store other than the book's own first takes over what has changed in the book since the last
+    run. ``request_outcomes`` tells what became of every request, with the reason for a rejection.
     """
-    store, opening_label = stream.store, f"{stream.name}-opening"
-    if not store.find(opening_label):
-        store.publish(opening_label, {"borrowers": borrowers})
-    opening = store.find(opening_label).read("borrowers")
+    store = stream.store
+    if store.files.location != book.store.files.location:
+        _take_over(store, book)
 
     def write(arrived: DataFrame, release: Release) -> None:
-        touched = arrived.where(F.col("fault").isNull()).select("user_id").distinct()
-        if store.has(DECIDING):
-            earlier = store.read(DECIDING, "user_id").join(touched, "user_id", "left_semi")
-            earlier = checkpoint(earlier)
-            changes = release.add(DECIDING, net_changes(arrived, earlier))
-            news = changes.subtract(earlier)
-            arrived = _with_overtaken(store, arrived, earlier, changes)
-        else:
-            news = changes = release.add(DECIDING, net_changes(arrived))
-        tables = {
-            "borrowers": apply_changes(opening.join(news, "user_id", "left_semi"), news),
-            OUTCOMES: outcomes(opening.join(changes, "user_id", "left_semi"), changes, arrived),
-        }
-        release.add_all(**tables)
+        touched = arrived.select("user_id").distinct()
+        settlement = settle(
+            store.read("borrowers", among=touched),
+            arrived,
+            store.read(DECIDING, "user_id", among=touched) if store.has(DECIDING) else None,
+            store.read(OUTCOMES) if store.has(OUTCOMES) else None,
+        )
+        release.add_all(**dict(zip(KEYS, settlement, strict=True)))
 
     stream.run(screen(requests), write, KEYS)
-    return store.read("borrowers", "user_id")
+    return store.read("borrowers")
 
 
-def _with_overtaken(
-    store: Store, arrived: DataFrame, earlier: DataFrame, changes: DataFrame
-) -> DataFrame:
-    """Add the past requests of clients whose first insert has only now arrived.
-
-    Their outcomes need a second look: an update may have had a client after all, and what was
-    taken for the insert may be a duplicate.
-    """
-    before = earlier.select("user_id", F.col("first_insert").alias("assumed"))
-    overtaken = (
-        changes.join(before, "user_id")
-        .where(~F.col("first_insert").eqNullSafe(F.col("assumed")))
-        .select("user_id")
-    )
-    if overtaken.isEmpty():
-        return arrived
-    past = store.read(OUTCOMES, "request_id")
-    again = lookup(past, overtaken, "user_id", "left_semi", spread_by="request_id")
-    return checkpoint(union_all([arrived, again]))
+def _take_over(store: Store, book: Book) -> None:
+    label = f"book-version-{book.store.version('borrowers')}"
+    if not store.has(BOOK_AS_SEEN):
+        store.publish(label, dict.fromkeys(["borrowers", BOOK_AS_SEEN], book.borrowers))
+    elif not store.find(label):
+        with store.release(label) as release:
+            release.add("borrowers", book.borrowers.subtract(store.read(BOOK_AS_SEEN)))
+            release.replace(BOOK_AS_SEEN, book.borrowers)

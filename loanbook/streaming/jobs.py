@@ -3,14 +3,13 @@
 Each reads feeds from ``data_dir``, keeps its tables and checkpoint in ``out_dir``, and returns its
 main table once it has caught up. Run it again with the same ``out_dir`` to take in the files that
 have arrived since, or give an ``interval`` such as ``"1 minute"`` to keep it running.
-``remember_ids_for`` bounds the state that recognises copies; see :class:`Stream`.
 """
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.policy import AS_OF
+from loanbook.policy import business_time
 from loanbook.sources.book import Book
 from loanbook.sources.schemas import BORROWER_REQUESTS, LOAN_EVENTS, MAIL_LOG
 from loanbook.sources.store import Store
@@ -25,11 +24,10 @@ def weekly_activity_stream(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
-    remember_ids_for: str | None = None,
 ) -> DataFrame:
     """Keep the loans issued and settled per week up to date."""
     events = read_feed(spark, data_dir, LOAN_EVENTS, files_per_batch)
-    stream = Stream("weekly-activity", Store(spark, out_dir), interval, remember_ids_for)
+    stream = Stream("weekly-activity", Store(spark, out_dir), interval)
     return ledger.follow_weekly_activity(stream, events)
 
 
@@ -40,11 +38,10 @@ def loan_balance_stream(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
-    remember_ids_for: str | None = None,
 ) -> DataFrame:
     """Keep each loan's payments so far and its settlement time up to date."""
     events = read_feed(spark, data_dir, LOAN_EVENTS, files_per_batch)
-    stream = Stream("loan-balances", Store(spark, out_dir), interval, remember_ids_for)
+    stream = Stream("loan-balances", Store(spark, out_dir), interval)
     return ledger.follow_balances(stream, events)
 
 
@@ -55,11 +52,10 @@ def loan_event_ingest_stream(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
-    remember_ids_for: str | None = None,
 ) -> DataFrame:
     """Land the raw event feed without copies, marking late events and setting bad ones aside."""
     events = read_feed(spark, data_dir, LOAN_EVENTS, files_per_batch)
-    stream = Stream("event-landing", Store(spark, out_dir), interval, remember_ids_for)
+    stream = Stream("event-landing", Store(spark, out_dir), interval)
     return ledger.land_events(stream, events)
 
 
@@ -70,12 +66,11 @@ def issuance_alert_stream(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
-    remember_ids_for: str | None = None,
 ) -> DataFrame:
     """Alert on payouts to unknown or denied clients, or above the credit limit."""
     events = read_feed(spark, data_dir, LOAN_EVENTS, files_per_batch)
-    stream = Stream("issuance-alerts", Store(spark, out_dir), interval, remember_ids_for)
-    return alerts.watch_issuance(stream, events, lambda: Book(spark, data_dir).borrowers)
+    stream = Stream("issuance-alerts", Store(spark, out_dir), interval)
+    return alerts.watch_issuance(stream, events, Book(spark, data_dir))
 
 
 def overdue_alert_stream(
@@ -84,9 +79,10 @@ def overdue_alert_stream(
     out_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Alert on loans whose term ran out unsettled. Run it again as ``as_of`` moves on."""
+    as_of = business_time(as_of)
     events = read_feed(spark, data_dir, LOAN_EVENTS, files_per_batch)
     return alerts.watch_deadlines(Stream("overdue-alerts", Store(spark, out_dir)), events, as_of)
 
@@ -102,7 +98,7 @@ def client_change_stream(
     """Keep the client table up to date as inserts and updates arrive, in any order."""
     requests = read_feed(spark, data_dir, BORROWER_REQUESTS, files_per_batch)
     stream = Stream("client-changes", Store(spark, out_dir), interval)
-    return clients.follow_requests(stream, requests, Book(spark, data_dir, strict=True).borrowers)
+    return clients.follow_requests(stream, requests, Book(spark, data_dir, strict=True))
 
 
 def reminder_response_stream(
@@ -112,10 +108,9 @@ def reminder_response_stream(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
-    remember_ids_for: str | None = None,
 ) -> DataFrame:
     """Track the payments that follow each delivered reminder within two days."""
     mail_log = read_feed(spark, data_dir, MAIL_LOG, files_per_batch)
     events = read_feed(spark, data_dir, LOAN_EVENTS, files_per_batch)
-    stream = Stream("reminder-responses", Store(spark, out_dir), interval, remember_ids_for)
+    stream = Stream("reminder-responses", Store(spark, out_dir), interval)
     return responses.follow_responses(stream, mail_log, events)

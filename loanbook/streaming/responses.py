@@ -47,7 +47,8 @@ def follow_responses(stream: Stream, mail_log: DataFrame, events: DataFrame) ->
         )
         release.add(RESPONSES, answered)
 
-    stream.run(stream.first_copies(entries, "mail_id", "event_id"), write, {RESPONSES: "mail_id"})
+    fresh = stream.first_copies(entries, "mail_id", "event_id")
+    stream.run(fresh, write, {RESPONSES: "mail_id"}, logs={LOG: ["ts", "mail_id", "event_id"]})
     return stream.result(RESPONSES, RESPONSE_SCHEMA, "mail_id")
 
 

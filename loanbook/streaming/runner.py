@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanbook.sources.schemas import Table
@@ -15,9 +14,6 @@ from loanbook.sources.store import Release, Store
 
 FILES_PER_BATCH = 1_000
 
-# A keyed table is rewritten whole after this many batches, so that readers merge few deltas.
-COMPACT_AFTER = 50
-
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -47,15 +43,12 @@ class Stream:
     Without an ``interval`` it works through the files that have arrived and then stops. With one,
     such as ``"1 minute"``, it keeps running.
 
-    Ids are remembered for good, so a copy is recognised however late it comes. If the feed
-    guarantees that copies arrive within some time of each other, give that time, such as
-    ``"30 days"``, as ``remember_ids_for`` to keep the state from growing.
+    Ids are remembered for good, on disk, so a copy is recognised however late it comes.
     """
 
     name: str
     store: Store
     interval: str | None = None
-    remember_ids_for: str | None = None
 
     def first_copies(self, feed: DataFrame, *keys: str) -> DataFrame:
         """``feed`` without the rows whose ``keys`` it has had before.
@@ -69,25 +62,21 @@ class Stream:
                 rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
                 yield from rows.aggregate([]).to_batches()
 
-        thinned = feed.mapInArrow(collapse, feed.schema.toNullable())
-        if self.remember_ids_for is None:
-            return thinned.dropDuplicates(list(keys))
-        # The watermark follows processing time, so it expires ids but never drops a late row.
-        seen = thinned.withColumn("seen_at", F.current_timestamp())
-        seen = seen.withWatermark("seen_at", self.remember_ids_for)
-        return seen.dropDuplicatesWithinWatermark(list(keys)).drop("seen_at")
+        return feed.mapInArrow(collapse, feed.schema.toNullable()).dropDuplicates(list(keys))
 
     def run(
         self,
         rows: DataFrame,
         write: Callable[[DataFrame, Release], object],
         keyed_tables: Mapping[str, str] | None = None,
+        logs: Mapping[str, list[str]] | None = None,
     ) -> None:
         """Have ``write`` put each batch's new and changed ``rows`` into a release of its own.
 
         Spark repeats a batch that it did not see finish. If that batch's release was committed
         after all, it is not written again. ``keyed_tables`` maps the tables in which ``write``
-        replaces rows to their keys.
+        replaces rows to their keys, and ``logs`` maps those that it appends to and searches to the
+        columns searched by. Both are compacted now and then, so a batch opens few folders.
         """
 
         def publish(batch: DataFrame, batch_id: int) -> None:
@@ -98,7 +87,7 @@ class Stream:
                 return
             with self.store.release(label) as release:
                 write(batch, release)
-            self._compact(keyed_tables or {})
+            self._compact(keyed_tables or {}, logs or {})
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = (
@@ -125,12 +114,12 @@ class Stream:
             return self.store.read(table, key)
         return self.store.spark.createDataFrame([], schema)
 
-    def _compact(self, keyed_tables: Mapping[str, str]) -> None:
-        due = {
-            table: self.store.read(table, key)
-            for table, key in keyed_tables.items()
-            if len(self.store.parts(table)[1]) >= COMPACT_AFTER
-        }
+    def _compact(self, keyed_tables: Mapping[str, str], logs: Mapping[str, list[str]]) -> None:
+        store, due = self.store, {}
+        for table in filter(store.needs_compaction, keyed_tables):
+            due[table] = store.read(table, keyed_tables[table])
+        for table in filter(store.needs_compaction, logs):
+            due[table] = store.read(table).repartitionByRange(*logs[table])
         if due:
             self.store.publish(f"{self.name}-compaction", due)
 

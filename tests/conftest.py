@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from loanbook.policy import CLOCK_VARIABLE
 from loanbook.session import build_session
 from tests.awkward import awkward_tables
-from tests.helpers import NO_BROADCASTS, settings, write_book
+from tests.helpers import AS_OF, NO_BROADCASTS, settings, write_book
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +32,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def business_date() -> Iterator[None]:
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(CLOCK_VARIABLE, AS_OF.isoformat())
+        yield
+
+
 @pytest.fixture
 def no_broadcasts(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths that large ones do."""

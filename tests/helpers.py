@@ -28,6 +28,9 @@ SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_nt
 
 at = datetime.fromisoformat
 
+# The business date of the sample books.
+AS_OF = at("2024-01-25")
+
 
 def arrow_table(name: str, rows: Sequence[Mapping]) -> pa.Table:
     """Rows as the declared table ``name``; a column that a row leaves out is null."""
@@ -87,6 +90,31 @@ def sql_rows(data_dir: str, statement: str) -> list[tuple]:
         return connection.sql(statement).fetchall()
 
 
+def rewound_book(data_dir: str, then: datetime, folder: Path) -> str:
+    """Write the clients, loans and events of a book as they stood at an earlier time."""
+    tables = {
+        "borrowers": """
+            select * replace (if(denied_at > $then, 'approved', status) as status)
+            from borrowers where created_at < $then
+        """,
+        "loans": """
+            select * replace (
+                case when paid_at <= $then then 'paid' when due_at <= $then then 'default'
+                    else 'ongoing' end as status,
+                if(paid_at <= $then, paid_at, null) as paid_at,
+                if(paid_at <= $then, amount_paid, 0) as amount_paid
+            )
+            from loans where created_at < $then
+        """,
+        "loan_events": "select * from loan_events where recorded_at < $then",
+    }
+    with duck(data_dir) as connection:
+        for name, statement in tables.items():
+            rows = connection.sql(statement, params={"then": then})
+            rows.write_parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in the order in which Spark returns them."""
     return [tuple(row) for row in (result.select(*columns) if columns else result).collect()]

@@ -1,19 +1,21 @@
 """Changes to the book: what they publish, and that stops and reruns do no harm."""
 
 from decimal import ROUND_HALF_UP, Decimal
+from pathlib import Path
 
 import pytest
 
 from loanbook.catalog import JOBS
 from loanbook.changes import jobs
 from loanbook.changes.deliveries import CLIENT_DELIVERY
-from loanbook.changes.loans import monthly_report, screen_staged, winning_versions
+from loanbook.changes.loans import pending_loans, screen_staged, winning_versions
+from loanbook.changes.totals import monthly_report
 from loanbook.operators.keyed import upsert
-from loanbook.policy import AS_OF
 from loanbook.sources.book import Book
 from loanbook.sources.store import Store
 from tests.awkward import awkward_tables
 from tests.helpers import (
+    AS_OF,
     TABLES,
     assert_matches_sql,
     assert_same_rows,
@@ -132,9 +134,11 @@ def test_a_stop_leaves_the_old_table_and_a_rerun_changes_nothing(spark, own_book
 def test_the_daily_close_equals_its_steps_run_one_by_one(spark, own_book, tmp_path):
     at_once = write_book(tmp_path / "at_once", **awkward_tables(seed=1))
     jobs.refresh_monthly_report(spark, at_once, at_once)
-    JOBS["daily_close_run"](spark, at_once, at_once)
-    for step in (jobs.merge_staged_loans, jobs.close_day_statuses, jobs.deny_defaulters):
-        step(spark, own_book, own_book)
+    all_staged = at("2024-01-28")
+    JOBS["daily_close_run"](spark, at_once, at_once, as_of=all_staged)
+    jobs.merge_staged_loans(spark, own_book, own_book)
+    for step in (jobs.close_day_statuses, jobs.deny_defaulters):
+        step(spark, own_book, own_book, as_of=all_staged)
     closed, stepwise = Store(spark, at_once), Store(spark, own_book)
     for table in ("loans", "borrowers", "rejected_staged_loans", "status_changes", "newly_denied"):
         assert_same_rows(rows_of(closed.read(table)), rows_of(stepwise.read(table)))
@@ -215,17 +219,21 @@ def test_a_small_merge_does_not_shuffle_the_loan_table(spark, sample_book):
     book = Book(spark, sample_book)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20kb"}):
         versions = winning_versions(screen_staged(book.staged_loans, book.borrowers))
-        plan = physical_plan(upsert(book.loans, versions, "loan_id"))
+        plan = physical_plan(upsert(book.loans, pending_loans(versions), "loan_id"))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
-def test_only_touched_months_are_added_up_again(spark, corrected_book):
+def test_the_monthly_report_follows_staged_loaded_and_merged_loans(spark, corrected_book):
     def refresh():
         report = jobs.refresh_monthly_report(spark, corrected_book, corrected_book)
         return sorted(rows_of(report, "months", "loan_issued", "total_loan_amount", "restated"))
 
     expected = [(1, 0, 0, True), (2, 1, 10, False), (3, 1, 10, True)]
     assert refresh() == expected
+    assert refresh() == expected
     unannounced = {"loan_id": 3, "user_id": 1, "created_at": at("2023-02-02")}
     deliver(corrected_book, "loans", [unannounced])
-    assert refresh() == expected
+    assert refresh() == [(1, 0, 0, True), (2, 2, 10, False), (3, 1, 10, True)]
+    jobs.merge_staged_loans(spark, corrected_book, corrected_book)
+    assert refresh() == [(2, 2, 10, False), (3, 1, 10, True)]
+    assert len(list(Path(corrected_book).glob("releases/*-monthly-totals"))) == 1

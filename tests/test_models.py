@@ -8,15 +8,23 @@ import pandas as pd
 import pytest
 
 from loanbook.catalog import SECTIONS
-from loanbook.changes.requests import apply_changes, net_changes, screen
+from loanbook.changes.requests import screen, settle
 from loanbook.models import jobs
 from loanbook.models.credit_terms import LIMIT_FACTORS, RATE_STEPS, choose_terms
-from loanbook.models.features import TRACK_RECORD, TRAITS, loans_at_issue
+from loanbook.models.features import TRACK_RECORD, TRAITS, loans_at_issue, risk_features
 from loanbook.models.linear import LinearModel
-from loanbook.policy import AS_OF
 from loanbook.sources.book import Book
 from tests.awkward import awkward_tables
-from tests.helpers import assert_same_rows, at, duck, rows_of, sql_rows, write_book
+from tests.helpers import (
+    AS_OF,
+    assert_same_rows,
+    at,
+    duck,
+    rewound_book,
+    rows_of,
+    sql_rows,
+    write_book,
+)
 
 
 def area_under_curve(outcome: pd.Series, score: pd.Series) -> float:
@@ -65,6 +73,27 @@ def test_default_probabilities_rank_later_loans(spark, data_root, scale, least_a
     assert abs(ended.default_probability.mean() - defaulted.mean()) <= 0.03
 
 
+def test_every_batch_has_an_effect_of_its_own(spark, tmp_path):
+    risks = {1: 2, 17: 10, 33: 18}
+    clients = [{"user_id": 100 * batch + n, "batch": batch} for batch in risks for n in range(21)]
+
+    def loan(user_id, batch):
+        issued = at("2023-08-01" if user_id % 100 == 20 else "2022-01-01")
+        status = "default" if user_id % 100 < risks[batch] else "paid"
+        return {"loan_id": user_id, "user_id": user_id, "created_at": issued, "status": status}
+
+    book = write_book(tmp_path, borrowers=clients, loans=[loan(**client) for client in clients])
+    scored = sorted(rows_of(jobs.default_probability_model(spark, book)))
+    assert [row[-1] for row in scored] == pytest.approx([0.1, 0.5, 0.9], abs=0.03)
+
+
+def test_no_feature_is_clipped(spark):
+    rows = [(1, 100, 300 * n, 500.0 * n, 30 * n, 9_000.0 * n * n, 0) for n in (1, 2, 3)]
+    loans = spark.createDataFrame(rows, [*TRAITS, "loan_amount", *TRACK_RECORD])
+    names = ["interest_rate", "limit_use", "experience", "usual_days"]
+    assert (np.diff(rows_of(loans.withColumns(risk_features()), *names), axis=0) > 0).all()
+
+
 def test_calibration_summarises_the_scored_loans(spark, sample_book):
     loans = known_loans(sample_book)
     ended = loans[loans.status.isin(["paid", "default"]) & (loans.due_at <= AS_OF)]
@@ -150,13 +179,29 @@ def test_proposed_terms_are_safer_earn_no_less_and_can_be_applied(spark, sample_
     assert not proposals.user_id.isin(loans[loans.status == "default"].user_id).any()
 
     borrowers, terms = Book(spark, sample_book).borrowers, ["credit_limit", "interest_rate"]
-    changed = apply_changes(borrowers, net_changes(screen(requests))).exceptAll(borrowers)
+    changed = settle(borrowers, screen(requests)).clients.exceptAll(borrowers)
     assert set(rows_of(changed, "user_id", *terms)) == set(rows_of(requests, "user_id", *terms))
 
 
+def test_proposals_hold_up_on_the_loans_issued_after_them(spark, data_root, tmp_path):
+    data_dir, then = str(data_root / "sf0.1"), at("2023-05-01")
+    past = rewound_book(data_dir, then, tmp_path)
+    proposals = jobs.credit_terms_recommendation(spark, past, as_of=then).toPandas()
+    assert (proposals.credit_limit / proposals.current_credit_limit).between(0.8, 1.11).all()
+
+    loans = known_loans(data_dir).drop(columns=["credit_limit", "interest_rate"])
+    ended = loans.status.isin(["paid", "default"]) & (loans.due_at < AS_OF)
+    later = loans[ended & (loans.created_at >= then)].merge(proposals.drop(columns="status"))
+    defaulted = later.status == "default"
+    assert area_under_curve(defaulted, later.current_default_probability) > 0.55
+    excluded = later.loan_amount > later.credit_limit
+    assert excluded.sum() > 100 and defaulted[excluded].mean() > defaulted[~excluded].mean()
+
+
 def test_proposed_terms_equal_trying_every_offer(spark):
     def offer(rate, usual, factor, step):
-        log_odds = -3 + 1.5 * (rate + step) / 100 + 2 * usual * factor / 1_000 - 0.1 * np.log(1_000)
+        inputs = np.arcsinh([(rate + step) / 100, usual * factor / 1_000])
+        log_odds = -3 + inputs @ [1.5, 2] - 0.1 * np.log(1_000)
         risk = 1 / (1 + np.exp(-log_odds))
         due = 1.04538 + (rate + step) / 100 * 90 / 365
         earning = usual * factor * ((1 - risk) * due + risk * due * 0.3 - 1.04538)
@@ -167,8 +212,10 @@ def test_proposed_terms_equal_trying_every_offer(spark):
     for rate, usual in cases:
         moves = product(LIMIT_FACTORS, [step for step in RATE_STEPS if rate + step > 0])
         offers = [offer(rate, usual or 500, *move) for move in moves]
-        least = offer(rate, usual or 500, 1, 0)[1]
-        expected.append(min(found for found in offers if found[1] >= least)[2:])
+        risk, earning, *_ = offer(rate, usual or 500, 1, 0)
+        no_worse = [found for found in offers if found[0] <= risk and found[1] >= earning]
+        least_loss = max(no_worse, key=lambda found: found[1])
+        expected.append(min((found for found in no_worse if found[1] >= 0), default=least_loss)[2:])
 
     weights = {"interest_rate": 1.5, "limit_use": 2.0, "log_limit": -0.1}
     model = LinearModel(-3.0, weights, dict.fromkeys(weights, 0.0), training_rows=1)

@@ -101,6 +101,12 @@ def test_clients_are_ranked(spark, small_book):
     assert rows_of(jobs.best_batch(spark, small_book)) == [(1, 5, 0, 0)]
 
 
+def test_score_weights_reach_the_jobs(spark, small_book):
+    by_speed = {"amount": 0, "speed": 1, "ratio": 0}
+    best = jobs.best_clients(spark, small_book, top=3, weights=by_speed)
+    assert rows_of(best, "user_id", "score") == [(1, 1), (4, 0.51), (2, 0)]
+
+
 def test_equal_fractions_are_a_constant_feature(spark):
     ratios = [0.3 / 0.1, 3.0]
     assert ratios[0] != ratios[1]

@@ -7,11 +7,11 @@ import pytest
 from loanbook.catalog import JOBS
 from loanbook.functions.templates import TemplateError
 from loanbook.plans.mail_service import mail_service_run
-from loanbook.policy import AS_OF
 from loanbook.servicing import jobs
 from loanbook.sources.exports import read_export
 from loanbook.sources.store import MARKER, Store
 from tests.helpers import (
+    AS_OF,
     assert_matches_sql,
     assert_same_rows,
     rows_of,
@@ -89,6 +89,20 @@ def test_a_restarted_service_queues_what_the_single_jobs_do(spark, awkward_book,
     assert_same_rows(*[rows_of(Store(spark, out).read("outbox")) for out in (service, single)])
 
 
+def test_a_weekly_summary_runs_beside_reminders_by_cadence(spark, awkward_book, tmp_path):
+    service, single, third_day = tmp_path / "service", tmp_path / "single", AS_OF + timedelta(2)
+    summary = {"lookback_days": 7, "team_name": "Risk"}
+    schedule = {"last_date": date(2024, 2, 1), "summary_every_days": 7, "follow_cadence": True}
+    totals = mail_service_run(spark, awkward_book, service, **schedule, **summary)
+    runs = sorted((job, day.day) for day, job in rows_of(totals, "run_date", "job"))
+    assert runs == [*(("reminder", n) for n in (25, 27, 29, 31)), ("summary", 1), ("summary", 25)]
+
+    jobs.summary_outbox(spark, awkward_book, single, **summary)
+    jobs.reminder_outbox(spark, awkward_book, single, as_of=third_day, follow_cadence=True)
+    queued, expected = (Store(spark, out).read("outbox") for out in (service, single))
+    assert_same_rows(rows_of(queued.join(expected, ["run_date", "job"], "semi")), rows_of(expected))
+
+
 def test_the_portfolio_analysis_replaces_all_its_reports(spark, empty_book, awkward_book, tmp_path):
     for data_dir in (empty_book, awkward_book):
         JOBS["portfolio_analysis_run"](spark, data_dir, tmp_path)

@@ -117,11 +117,12 @@ def test_exports_read_back_unchanged(spark, file_format):
         assert_same_rows(rows_of(read_export(spark, folder, report.schema, file_format)), rows)
 
 
-def test_the_newest_export_is_standard_csv(spark, awkward_book, empty_book, tmp_path):
-    jobs.export_report(spark, empty_book, tmp_path)
+def test_the_export_folder_holds_one_standard_csv(spark, awkward_book, empty_book, tmp_path):
+    for earlier in (empty_book, awkward_book):
+        jobs.export_report(spark, earlier, tmp_path)
     report = jobs.export_report(spark, awkward_book, tmp_path)
     found = []
-    for file in Path(Store(spark, tmp_path).find("export").path("defaulted_loans")).glob("*.csv"):
+    for file in Path(tmp_path, "defaulted_loans").glob("*.csv"):
         with file.open(encoding="utf-8", newline="") as lines:
             found += [(int(row["loan_id"]), row["user_address"]) for row in csv.DictReader(lines)]
     assert_same_rows(found, rows_of(report.fillna(""), "loan_id", "user_address"))

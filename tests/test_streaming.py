@@ -7,11 +7,11 @@ from datetime import timedelta
 import pytest
 
 from loanbook.catalog import SECTIONS
-from loanbook.policy import AS_OF
 from loanbook.sources.store import Store
 from loanbook.streaming import jobs, runner
 from tests.awkward import awkward_tables
 from tests.helpers import (
+    AS_OF,
     Stopped,
     assert_matches_sql,
     deliver,
@@ -42,7 +42,7 @@ def few_state_partitions(spark):
 
 @pytest.mark.parametrize("name", SECTIONS["Streams"])
 def test_batches_stops_and_restarts_change_nothing(spark, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(runner, "COMPACT_AFTER", 2)
+    monkeypatch.setattr("loanbook.sources.store.COMPACT_AFTER", 2)
     tables, job = awkward_tables(seed=2), SECTIONS["Streams"][name]
     data_dir, out_dir = str(tmp_path / "book"), str(tmp_path / "out")
     deliver(data_dir, "borrowers", tables["borrowers"])
@@ -91,10 +91,10 @@ def test_a_batch_that_was_published_but_not_checkpointed_is_not_doubled(
     assert sorted(rows_of(landed, "event_id", "is_late")) == [(1, False), (2, True)]
 
 
-def test_bounded_memory_of_ids_still_keeps_late_events(spark, tmp_path):
+def test_a_copy_counts_once_and_a_late_event_counts_however_late(spark, tmp_path):
     for arrived in ([event(1, "payment", 0)], [event(1, "payment", 0), event(2, "payment", 400)]):
         deliver(tmp_path, "loan_events", arrived)
-        balances = jobs.loan_balance_stream(spark, tmp_path, tmp_path, remember_ids_for="1 day")
+        balances = jobs.loan_balance_stream(spark, tmp_path, tmp_path)
     assert rows_of(balances, "payment_count", "amount_paid") == [(2, 20)]
 
 
@@ -173,6 +173,12 @@ def test_overdue_alerts_follow_the_clock_and_late_settlements(spark, tmp_path):
     assert alerts(1) == {1: None, 2: None}
     deliver(tmp_path, "loan_events", [event(4, "paid", 0)])
     assert alerts(3) == {2: AS_OF + timedelta(days=3)}
+    assert alerts(0) == {}
+
+
+def test_loans_settled_in_time_never_enter_the_alert_table(spark, sample_book, tmp_path):
+    standing = jobs.overdue_alert_stream(spark, sample_book, tmp_path)
+    assert Store(spark, tmp_path).read("overdue_alerts").count() == standing.count() > 0
 
 
 @pytest.mark.parametrize("name", SECTIONS["Streams"])
