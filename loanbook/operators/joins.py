@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.operators.skew import fingerprint, hot_groups
+from loanbook.operators.skew import estimated_bytes, fingerprint, hot_groups
 
 SALT = "_salt"
 JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
@@ -41,7 +41,7 @@ def lookup(
 def _broadcasts(table: DataFrame) -> bool:
     """Whether Spark's size estimate for ``table`` is within its broadcast threshold."""
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return 0 <= int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return 0 <= estimated_bytes(table) <= threshold
 
 
 def _salt_count(key: str, hot: dict[int, list[str]]) -> Column:

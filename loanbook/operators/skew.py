@@ -6,13 +6,15 @@ The probe only plans how rows are spread over tasks. No result depends on which
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 # Pieces are hashed onto shuffle partitions, so several per partition even out collisions.
 PIECES_PER_PARTITION = 4
 MAX_PIECES = 32_768
 PROBES_PER_PIECE = 16
+# More than most rows take on disk, so that a guess errs toward a probe that is large enough.
+WIDE_ROW_BYTES = 128
 
 
 def fingerprint(keys: Sequence[str]) -> Column:
@@ -33,23 +35,39 @@ def hot_groups(
     A probe of fixed size is sorted and cut into equal pieces. A group that holds two or more of
     the cuts fills at least one piece on its own and counts as hot. At most ``MAX_PIECES`` cuts
     are returned, whatever the size of ``rows``.
+
+    The sampling rate is guessed from the size of the input, so that one pass usually does. The
+    rows are counted only if that probe comes out too small.
     """
     pieces = min(_shuffle_partitions(rows.sparkSession) * PIECES_PER_PARTITION, MAX_PIECES)
-    fraction = min(1.0, pieces * PROBES_PER_PIECE / max(rows.count(), 1))
-    probe = rows.select(position(keys, order).alias("cut")).sample(fraction, seed=0)
-    spaced = F.filter(
-        F.sort_array(F.collect_list("cut")), lambda _, index: (index + 1) % PROBES_PER_PIECE == 0
-    )
-    as_json = F.to_json("cut", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
-    cuts = probe.agg(F.slice(spaced, 1, MAX_PIECES).alias("cuts"))
-    cuts = cuts.select(F.explode("cuts").alias("cut")).select("cut._group", as_json)
+    positions, probes = rows.select(position(keys, order).alias("cut")), pieces * PROBES_PER_PIECE
+    rate = probes * WIDE_ROW_BYTES / max(estimated_bytes(rows), 1)
+    cuts = _cuts(positions, rate, probes)
+    if rate < 1 and len(cuts) < pieces / 2:
+        cuts = _cuts(positions, probes / max(rows.count(), 1), probes)
 
     by_group = defaultdict(list)
-    for group, cut in cuts.collect():
+    for group, cut in cuts:
         by_group[group].append(cut)
     return {group: found for group, found in by_group.items() if len(found) > 1}
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``, which runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _cuts(positions: DataFrame, rate: float, probes: int) -> list[Row]:
+    """Evenly spaced ``(group, position)`` from a uniform sample of at most ``probes`` positions."""
+    drawn = positions.withColumn("draw", F.rand(0)).where(F.col("draw") < rate)
+    spaced = F.filter(
+        F.sort_array(F.collect_list("cut")), lambda _, index: (index + 1) % PROBES_PER_PIECE == 0
+    )
+    as_json = F.to_json("cut", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+    cuts = drawn.orderBy("draw").limit(probes).agg(spaced.alias("cuts"))
+    return cuts.select(F.explode("cuts").alias("cut")).select("cut._group", as_json).collect()
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
