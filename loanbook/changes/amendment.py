@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanbook.operators.keyed import upsert
 from loanbook.parallel import in_parallel
 from loanbook.sources.book import Book
+from loanbook.sources.files import Files
 from loanbook.sources.schemas import Table
 from loanbook.sources.store import Release, Store
 
@@ -19,10 +20,10 @@ class Amendment:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None) -> None:
-        self.book, self.store = Book(spark, data_dir, strict=True), Store(spark, out_dir)
-        self.in_place = self.store.files.location == self.book.store.files.location
-        if self.in_place:
-            self.store = self.book.store
+        self.book = Book(spark, data_dir, strict=True)
+        target = out_dir and Files(spark, str(out_dir)).location
+        self.in_place = target == self.book.store.files.location
+        self.store = self.book.store if self.in_place else Store(spark, out_dir)
         self._writes: list[tuple] = []
 
     def recall(self, name: str, key: str | None = None) -> DataFrame | None:

@@ -82,7 +82,10 @@ def settle(
     it never outranks a request of a later batch.
     """
     if settled is not None:
-        screened = screened.distinct().join(settled, "request_id", "left_anti")
+        # Ids rise with arrival, so this range lets the scan skip the files of older outcomes.
+        ids = screened.agg(F.min("request_id"), F.max("request_id")).first()
+        recent = settled.where(F.col("request_id").between(*ids))
+        screened = screened.distinct().join(recent, "request_id", "left_anti")
     if CONDITION in screened.columns:
         screened = _with_conditions_checked(screened, borrowers)
     if deciding is None:

@@ -50,18 +50,17 @@ def mail_service_run(
 ) -> DataFrame:
     """Queue reminders and the summary for each scheduled date; returns the outbox's totals.
 
-    The range starts on the business date and ends two weeks later, unless ``first_date`` or
-    ``last_date`` is given. The summary goes out with the reminders, or every
-    ``summary_every_days``. The other options are those of ``reminder_outbox`` and
-    ``summary_outbox``. Every run is committed on its own, so a restart skips the finished ones and
-    redoes the rest. The book is read once for all dates.
+    By default the range starts on the business date and ends two weeks later, or today if that is
+    sooner. The summary goes out with the reminders, or every ``summary_every_days``. The other
+    options are those of ``reminder_outbox`` and ``summary_outbox``. Every run is committed on its
+    own, so a restart skips the finished ones and redoes the rest. The book is read once.
     """
     summary_days = every_days if summary_every_days is None else summary_every_days
     if min(every_days, summary_days) < 1:
         raise ValueError("every_days and summary_every_days must be at least 1")
     first_date = first_date or business_time().date()
-    span = (last_date - first_date).days if last_date else CATCH_UP_DAYS
-    if span < 0:
+    last_date = last_date or min(first_date + timedelta(days=CATCH_UP_DAYS), date.today())
+    if (span := (last_date - first_date).days) < 0:
         raise ValueError("last_date lies before first_date")
     schedule = {
         job: [first_date + timedelta(days=offset) for offset in range(0, span + 1, interval)]

@@ -57,7 +57,7 @@ STANDARD_TERMS = LendingTerms()
 def business_time(as_of: datetime | None = None) -> datetime:
     """``as_of``, or else the ISO time in ``$LOANBOOK_AS_OF``, or else the local clock.
 
-    A job calls this once, so all its steps agree on what time it is.
+    A job settles this at its start, so all its steps agree on what time it is.
     """
     pinned = os.environ.get(CLOCK_VARIABLE)
     return as_of or (datetime.fromisoformat(pinned) if pinned else datetime.now())
