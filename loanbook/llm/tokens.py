@@ -9,13 +9,13 @@ all tokens that end at a position, just one can follow the last token of the pre
 the count there is that prefix's count plus one.
 """
 
+import codecs
+import itertools
 import json
 import re
 import sys
-from array import array
 from dataclasses import dataclass
-from functools import cache, cached_property, lru_cache
-from itertools import accumulate, pairwise
+from functools import cache, cached_property
 
 import ahocorasick
 import numpy as np
@@ -27,7 +27,7 @@ from tokenizers import Regex, Tokenizer, normalizers
 from loanbook.llm.batches import map_texts, run_starts
 
 COUNTS = "prefix_tokens"
-CACHE_ENTRIES = 1 << 18
+CACHED_WORDS = 1 << 19
 
 # The endings that byte-level tokenizers split off as words of their own.
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
@@ -96,48 +96,81 @@ class _PrefixCounter:
 
     def _ordinary_counts(self, text: str) -> np.ndarray:
         # Classes within the basic plane match several times faster, and most texts need no more.
-        words = self.all_words if BEYOND_BASIC_PLANE.search(text) else self.basic_words
+        pattern = self.all_words if BEYOND_BASIC_PLANE.search(text) else self.basic_words
+        words, runs = pattern.findall(text), list(self.space_runs.finditer(text))
+        steps = self._table.covering({*words, *(run[0] for run in runs)})
         counts = np.zeros(len(text) + 1, np.int32)
-        steps = b"".join(map(self._steps, words.findall(text)))
-        np.cumsum(np.frombuffer(steps, np.int16), out=counts[1:])
+        counts[1:] = np.frombuffer(b"".join(map(steps.__getitem__, words)), np.int16).cumsum()
         # White space lends its last character to the next word, but not where the prefix ends.
-        for run in self.space_runs.finditer(text):
-            counts[run.end()] = counts[run.start()] + sum(array("h", self._steps(run[0])))
+        for run in runs:
+            counts[run.end()] = counts[run.start()] + np.frombuffer(steps[run[0]], np.int16).sum()
         return counts
 
     @cached_property
-    def _steps(self):
-        """Maps a word to the change in its count at each character, as 16-bit integers."""
-        tokenizer = Tokenizer.from_str(self.definition)
-        encode = tokenizer.model.tokenize
-        hidden = (byte for byte in range(256) if byte not in PRINTABLE_BYTES)
-        spelling = {byte: 256 + number for number, byte in enumerate(hidden)}
-        vocabulary = ahocorasick.Automaton()
+    def _table(self) -> "_StepTable":
+        return _StepTable(Tokenizer.from_str(self.definition))
+
+
+class _StepTable:
+    """The change in a word's count at each of its characters, as 16-bit integers.
+
+    Words and pairs of tokens are worked out when first met, and forgotten once there are too many.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._encode = tokenizer.model.tokenize
+        stand_ins = itertools.count(256)
+        spelling = [byte if byte in PRINTABLE_BYTES else next(stand_ins) for byte in range(255)]
+        # No UTF-8 text holds byte 255. Here it separates words, as a token that is empty.
+        self._spelling = "".join(map(chr, [*spelling, 0]))
+        self._vocabulary = ahocorasick.Automaton()
+        self._vocabulary.add_word("\0", ("", -1, {}))
         for token in tokenizer.get_vocab(with_added_tokens=False):
-            vocabulary.add_word(token, token)
-        vocabulary.make_automaton()
-
-        @lru_cache(CACHE_ENTRIES)
-        def can_follow(left: str, right: str) -> bool:
-            pair = [left, right] if left else [right]
-            return [token.value for token in encode(left + right)] == pair
-
-        @lru_cache(CACHE_ENTRIES)
-        def steps(word: str) -> bytes:
-            spelt = word.encode().decode("latin-1").translate(spelling)
-            last, counts = [""], [0]
-            for final_byte, token in vocabulary.iter(spelt):
-                if final_byte + 1 == len(last) and can_follow(last[-len(token)], token):
-                    counts.append(counts[-len(token)] + 1)
-                    last.append(token)
-            if len(spelt) > len(word):
-                counts = [counts[n] for n in accumulate(map(len, map(str.encode, word)), initial=0)]
-            if len(word) == 3 and word in CONTRACTIONS:
+            self._vocabulary.add_word(token, (token, -len(token), {}))
+        self._vocabulary.make_automaton()
+        self._steps, self._shared = {}, {}
+
+    def covering(self, words: set[str]) -> dict[str, bytes]:
+        """Steps by word, for ``words`` and others."""
+        if len(self._steps) > CACHED_WORDS:
+            pairs = (may_follow for *_, may_follow in self._vocabulary.values())
+            for memo in (self._steps, self._shared, *pairs):
+                memo.clear()
+        if new := words.difference(self._steps):
+            self._learn(new)
+        return self._steps
+
+    def _learn(self, words: set[str]) -> None:
+        data = b"\xff".join(map(str.encode, words)) + b"\xff"
+        counts = self._counts_by_byte(codecs.charmap_decode(data, "strict", self._spelling)[0])
+        starts_character = np.frombuffer(data, np.uint8) & 0xC0 != 0x80
+        changes = np.diff(np.fromiter(counts, np.int32, len(data))[starts_character])
+        packed, start = changes.astype(np.int16).tobytes(), 0
+        for word in words:
+            steps = packed[start : start + 2 * len(word)]
+            # Many words have equal steps. Sharing those keeps them in the processor's cache.
+            self._steps[word] = self._shared.setdefault(steps, steps)
+            start += len(steps) + 2
+        for word in words.intersection(CONTRACTIONS):
+            if len(word) == 3:
                 # Cut short, a contraction is two words: the apostrophe and a letter.
-                counts[2] = 2
-            return array("h", [after - before for before, after in pairwise(counts)]).tobytes()
-
-        return steps
+                total = np.frombuffer(self._steps[word], np.int16).sum()
+                self._steps[word] = np.int16([1, 1, total - 2]).tobytes()
+
+    def _counts_by_byte(self, spelt: str) -> list[int]:
+        last, counts, settled = [""], [0], -1
+        for end, entry in self._vocabulary.iter(spelt):
+            if end > settled:
+                token, back, may_follow = entry
+                before = last[back]
+                if (fits := may_follow.get(before)) is None:
+                    encoded = [found.value for found in self._encode(before + token)]
+                    fits = may_follow[before] = encoded == list(filter(None, (before, token)))
+                if fits:
+                    counts.append(counts[back] + 1)
+                    last.append(token)
+                    settled = end
+        return counts
 
 
 def _counter(tokenizer_file: str) -> _PrefixCounter:
