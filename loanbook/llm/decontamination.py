@@ -10,7 +10,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -110,7 +110,7 @@ def _leaks_by_shard(items: DataFrame, criteria: Criteria) -> Iterator[Column]:
 
     shards = math.ceil(words / criteria.shard_words)
     indexed = worded.join(_postings(worded, count, words / count, criteria), "item")
-    indexed = scratch_table(indexed.withColumn("shard", F.pmod("item.low", F.lit(shards))))
+    indexed = scratch_table(indexed.withColumn("shard", F.pmod(F.hash("item"), F.lit(shards))))
     for shard in range(shards):
         if len(held := indexed.where(F.col("shard") == shard).toArrow()):
             yield map_texts(_Searcher(held, longest, criteria), LEAKS)

@@ -13,7 +13,8 @@ def row_digest(rows: DataFrame) -> Column:
     values = _flat_values(rows)
     # Spark's hash skips nulls, so the flags are what tells ("a", null) from (null, "a").
     hashed = [*values, *(value.isNull() for value in values)]
-    return F.struct(F.xxhash64(*hashed).alias("high"), F.xxhash64(F.lit(1), *hashed).alias("low"))
+    halves = [F.lpad(F.hex(F.xxhash64(F.lit(half), *hashed)), 16, "0") for half in range(2)]
+    return F.unhex(F.concat(*halves))
 
 
 def row_bytes(rows: DataFrame) -> Column:
