@@ -7,6 +7,7 @@ shrinks by a constant factor per pass. Edges are partitioned by both ends, so th
 are spread over all tasks and no component has to fit in one.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -20,6 +21,7 @@ from loanbook.workspace import checkpoint
 
 # Arrow batches hold 10,000 rows by default, so a task keeps about two million edges in memory.
 BATCHES_PER_CHUNK = 200
+EDGES_PER_TASK = 200_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,17 +29,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes are non-null 64-bit integers. The label is one of the component's own nodes.
     """
-    levels = []
+    levels, edges = [], edges.distinct()
     while True:
         # A node has at most one row per chunk of edges here, which bounds its window.
         parent = F.min("root").over(Window.partitionBy("node"))
-        roots = _local_roots(edges.distinct(), seed=len(levels))
+        roots = _local_roots(edges, seed=len(levels))
         level = checkpoint(roots.withColumn("parent", parent).distinct())
         levels.append(level.where(F.col("root") == F.col("parent")).select("node", "parent"))
         conflicts = level.where(F.col("root") != F.col("parent"))
-        edges = conflicts.select(F.col("root").alias("a"), F.col("parent").alias("b"))
-        if edges.isEmpty():
+        if not (remaining := conflicts.count()):
             break
+        # Spread too thinly, few edges would meet in a task, and a pass would gain little.
+        edges = conflicts.select(F.col("root").alias("a"), F.col("parent").alias("b")).distinct()
+        edges = edges.coalesce(math.ceil(remaining / EDGES_PER_TASK))
 
     labels = levels.pop().toDF("node", "component")
     for level in reversed(levels):

@@ -46,6 +46,12 @@ def test_only_oversized_groups_are_hot(skewed):
     assert hot_groups(skewed.limit(0), ["key"]) == {}
 
 
+@pytest.mark.parametrize("estimate", [1, 10**15])
+def test_hot_groups_are_found_however_wrong_the_size_estimate(skewed, monkeypatch, estimate):
+    monkeypatch.setattr("loanbook.operators.skew.estimated_bytes", lambda rows: estimate)
+    assert len(hot_groups(skewed, ["key"])) == 2
+
+
 @pytest.mark.parametrize("how", JOIN_TYPES)
 def test_lookup_equals_a_plain_join(no_broadcasts, skewed, names, how):
     salted = lookup(skewed, names, "key", how, spread_by="id")
@@ -147,7 +153,8 @@ def flood_fill(edges):
 
 
 @pytest.mark.parametrize("layout", [{}, FIXED_PARTITIONS], ids=["one task", "many tasks"])
-def test_components_equal_a_flood_fill(spark, layout):
+def test_components_equal_a_flood_fill(spark, layout, monkeypatch):
+    monkeypatch.setattr("loanbook.operators.components.EDGES_PER_TASK", 20)
     chance = random.Random(0)
     chain = [(node, node + 1) for node in range(300)]
     star = [(2**40, 2**40 + leaf) for leaf in range(400)]
