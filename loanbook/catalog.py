@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from loanbook.audits import jobs as audits
 from loanbook.changes import jobs as changes
 from loanbook.models import jobs as models
-from loanbook.plans import book_load, daily_close, mail_service, portfolio_analysis
+from loanbook.plans import book_load, daily_close, mail_service, month_end_close, portfolio_analysis
 from loanbook.reports import jobs as reports
 from loanbook.servicing import jobs as servicing
 from loanbook.sources import jobs as sources
@@ -29,7 +29,9 @@ def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
 
 
 SECTIONS = {
-    "End-to-end runs": _jobs_in(book_load, daily_close, portfolio_analysis, mail_service),
+    "End-to-end runs": _jobs_in(
+        book_load, daily_close, month_end_close, portfolio_analysis, mail_service
+    ),
     "Import, export and SQL": _jobs_in(sources),
     "Changes": _jobs_in(changes),
     "Audits": _jobs_in(audits),
