@@ -33,6 +33,22 @@ FIRST_DAY, DAY_RADICES = date(1900, 1, 1), (17, 4297)
 # Social security numbers have no part that is zero, and no area 666 or above 899.
 SSN_RADICES, UNUSED_AREA = (898, 99, 9999), 666
 CARD_DIGITS = 16
+# European countries by the length of their international bank account numbers.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE",
+    24: "CZ ES RO SE SK",
+    25: "PT",
+    26: "IS",
+    27: "FR GR IT MC SM",
+    28: "CY HU PL",
+    31: "MT",
+}
 
 Cipher = Callable[[Column, Column], Column]
 
@@ -40,9 +56,9 @@ Cipher = Callable[[Column, Column], Column]
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with pseudonyms in ``text``, and the kind of each replaced value in ``replaced``.
 
-    The kinds are ``email``, ``secret``, ``ipv4``, ``date``, ``ssn``, ``phone`` and ``card``.
-    Anything that fails validation, such as 30 February, stays as it is. Null and empty texts stay
-    too, with nothing replaced. Rows are independent, so ids and repeats do not matter.
+    The kinds are ``email``, ``secret``, ``ipv4``, ``date``, ``ssn``, ``phone``, ``iban`` and
+    ``card``. Anything that fails validation, such as 30 February, stays as it is. Null and empty
+    texts stay too, with nothing replaced. Rows are independent, so ids and repeats do not matter.
     """
     return _rewrite(docs, key, inverse=False)
 
@@ -193,6 +209,35 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(F.reverse(digits), term), F.lit(0), lambda a, b: a + b)
 
 
+def _iban(value: Column, cipher: Cipher) -> Column:
+    """The country stays. As with cards, the check digits keep the checksum, right or wrong."""
+
+    def completed(moved: Column) -> Column:
+        # The account is followed by six digits in the checksum: the country's four and these two.
+        shift = (_mod_97(account) - _mod_97(moved)) * 10**6
+        check = F.pmod(F.substring(value, 3, 2).cast("int") - 2 + shift, F.lit(97)) + 2
+        return F.format_string("%s%02d%s", F.substring(value, 1, 2), check, moved)
+
+    account = F.substr(value, F.lit(5))
+    return let(_respelt(account, cipher, DIGITS, ascii_uppercase), completed)
+
+
+def _mod_97(account: Column) -> Column:
+    """The remainder of the account read as one number, with A to Z standing for 10 to 35."""
+    characters = F.regexp_extract_all(account, F.lit(r"\S"), 0)
+    numbers = F.transform(characters, lambda character: F.conv(character, 36, 10).cast("int"))
+    return F.aggregate(
+        numbers, F.lit(0), lambda rest, n: (rest * F.when(n < 10, 10).otherwise(100) + n) % 97
+    )
+
+
+def _iban_pattern(length: int, countries: str) -> str:
+    """Account numbers of one length, with check digits from 02 to 98, whole or in fours."""
+    groups, rest = divmod(length - 4, 4)
+    account = rf"(?: ?[A-Z\d]{{4}}){{{groups}}}" + (rf" ?[A-Z\d]{{{rest}}}" if rest else "")
+    return rf"(?:{countries.replace(' ', '|')})(?!0[01]|99)\d\d{account}"
+
+
 # Every repetition is bounded, which keeps the search linear in the length of any text.
 FORMATS = (
     Format(
@@ -216,6 +261,12 @@ FORMATS = (
         r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}|\+[1-9](?:[ ().-]{0,2}\d){7,14}",
         _phone,
     ),
+    Format(
+        "iban",
+        "|".join(_iban_pattern(*layout) for layout in IBAN_COUNTRIES.items()),
+        _iban,
+        before=r"(?=[A-Z]{2}\d)",
+    ),
     Format(
         "card",
         r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",

@@ -26,6 +26,7 @@ VALUES = {
     "+1 (202) 555-0143": "phone",
     "202.555.0143": "phone",
     "+44 20 7946 0958": "phone",
+    "GB82 WEST 1234 5698 7654 32": "iban",
     "4111 1111 1111 1111": "card",
     "4111111111111111": "card",
     "4111111111111112": "card",
@@ -72,6 +73,20 @@ def test_values_change_within_their_format_and_stay_linked(spark):
     assert not set(rewritten(spark, VALUES, key="another")) & set(alias.values())
 
 
+def test_bank_accounts_keep_country_and_checksum_with_or_without_spaces(spark):
+    def checksum(account):
+        return int("".join(str(int(symbol, 36)) for symbol in account[4:] + account[:4])) % 97
+
+    spaced = [f"GB{check:02} WEST 1234 5698 7654 32" for check in range(2, 99)]
+    spaced += ["DE89 3704 0044 0532 0130 00", "BE68 5390 0754 7034", "NO93 8601 1117 947"]
+    compact = [account.replace(" ", "") for account in spaced]
+    hidden = rewritten(spark, compact + spaced)
+    for account, alias, in_fours in zip(compact, hidden, hidden[len(compact) :]):
+        assert alias != account and alias == in_fours.replace(" ", "")
+        assert (alias[:2], checksum(alias)) == (account[:2], checksum(account))
+    assert rewritten(spark, hidden, restore) == compact + spaced
+
+
 def test_what_fails_validation_stays(spark):
     texts = [
         "2023-02-29 1899-12-31 13/13/2020 666-12-3456 123-00-4567 256.1.1.1 1.2.3.4.5",
