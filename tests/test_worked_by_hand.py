@@ -297,3 +297,41 @@ def test_the_cash_forecast_comes_near_what_was_repaid_later(spark, data_root, tm
     """
     (expected,) = rows_of(forecast.groupBy().sum("expected_loans", "expected_amount"))
     assert expected == pytest.approx(sql_rows(data_dir, repaid_later)[0], rel=0.05)
+
+
+def test_the_backtest_scores_only_what_was_known_a_year_ago(spark, tmp_path):
+    issued = at("2022-06-01")
+    loans = records(
+        "loan_id user_id created_at paid_at status amount_paid",
+        (1, 1, issued, issued + timedelta(days=80), "paid", 100),
+        (2, 2, issued, issued + timedelta(days=10), "paid", 130),
+        (3, 3, issued, issued + timedelta(days=10), "paid", 130),
+        (4, 4, issued, JAN_1, "paid", 900),
+        (5, 1, JAN_1, None, "default", 0),
+        (6, 1, FEB_1, MAR_5, "paid", 900),
+        (7, 2, FEB_1, MAR_5, "paid", 110),
+        (8, 4, FEB_1, None, "default", 0),
+        loan_amount=100,
+    )
+    bands = JOBS["score_backtest"](spark, write_book(tmp_path, loans=loans))
+    # Clients 2 and 3 tie for the best score, 1 is last, and 4 repaid an instant too late to count.
+    assert sorted(rows_of(bands)) == [(1, 1, 1, 0, 0), (2, 1, 0, 0, None), (4, 1, 2, 1, 50)]
+
+
+def test_lending_that_doubled_each_month_is_forecast_to_go_on_doubling(spark, tmp_path):
+    loans = records(
+        "loan_id user_id created_at loan_amount",
+        (1, 1, at("2023-09-30"), 100),
+        (2, 1, at("2023-10-01"), 0),
+        (3, 1, at("2023-11-01"), 400),
+        (4, 1, at("2023-12-01"), 300),
+        (5, 1, at("2023-12-31 23:59:59"), 500),
+        (6, 1, at("2024-01-01"), 7),
+        (7, 2, at("2023-11-01"), 100),
+        (8, 2, at("2023-12-01"), 100),
+    )
+    book = write_book(tmp_path, borrowers=BOOK["borrowers"], loans=loans)
+    assert sorted(rows_of(JOBS["issuance_forecast"](spark, book, months=2))) == [
+        (1, date(2024, 1, 1), pytest.approx(1600), pytest.approx(2**12), 3),
+        (1, date(2024, 2, 1), pytest.approx(3200), pytest.approx(2**12), 3),
+    ]
