@@ -26,6 +26,8 @@ UNIT_ENDS = {
     "line": r"\n\s*",
     "sentence": r"[.!?\n。！？](?:(?<![.!?])|\s)\s*",
 }
+# Shorter fragments recur everywhere, so that any row of them would look like a copied passage.
+MIN_SENTENCE_WORDS = 3
 SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 CLEANED = pa.struct([("text", pa.string()), ("removed", pa.list_(SPAN))])
 
@@ -36,9 +38,10 @@ def remove_repeated_passages(
     """``docs`` with repeats cut from ``text``, and the spans that went in ``removed``.
 
     ``unit`` is ``"paragraph"``, ``"line"``, or ``"sentence"``, which also cuts lines where a
-    sentence ends and so finds a passage pasted into the middle of a line. Units are compared by a
-    64-bit digest, regardless of case, spacing and Unicode form. A unit is a repeat if an equal one
-    comes earlier: by ``rank`` and ``doc_id``, nulls last, then by a hash of the text and offset.
+    sentence ends and so finds a passage pasted into the middle of a line. A row of fragments such as
+    "No! Stop!" is one unit. Units are compared by a 64-bit digest, regardless of case, spacing and
+    Unicode form. A unit is a repeat if an equal one comes earlier: by ``rank`` and ``doc_id``,
+    nulls last, then by a hash of the text and offset.
 
     Consecutive repeats form a passage, which goes if it has at least ``min_words`` words. That
     spares headings and stock phrases, which recur without having been copied; 1 removes every
@@ -76,8 +79,7 @@ def _units(docs: DataFrame, unit: str) -> DataFrame:
 
     def describe(texts: list[str]) -> Iterator[tuple[int, ...]]:
         for number, text in enumerate(texts):
-            cuts = [0, *(end.end() for end in ends.finditer(text)), len(text)]
-            for start, end in pairwise(cuts):
+            for start, end in _spans(text, ends):
                 if words := unicodedata.normalize("NFKC", text[start:end]).casefold().split():
                     digest = xxhash.xxh3_64_intdigest(" ".join(words).encode()) - 2**63
                     yield number, digest, start, end, len(words)
@@ -93,6 +95,19 @@ def _units(docs: DataFrame, unit: str) -> DataFrame:
     return docs.mapInArrow(cut, f"doc {doc_type}, digest long, start int, end int, words int")
 
 
+def _spans(text: str, ends: re.Pattern) -> Iterator[tuple[int, int]]:
+    """The offsets of a text's units. Each cut depends only on the two pieces beside it."""
+    start, after_fragment = 0, False
+    for left, right in pairwise([0, *(end.end() for end in ends.finditer(text)), len(text)]):
+        piece = text[left:right]
+        short = len(piece.split(maxsplit=MIN_SENTENCE_WORDS - 1)) < MIN_SENTENCE_WORDS
+        if not (short and after_fragment):
+            yield start, left
+            start = left
+        after_fragment = short and "\n" not in piece and piece.rstrip().endswith((".", "!", "?"))
+    yield start, len(text)
+
+
 def _repeats(units: DataFrame) -> DataFrame:
     """The units that are not the first with their digest. A very common digest is split."""
     place = F.struct("doc", "start")

@@ -42,6 +42,12 @@ def test_a_passage_inside_a_line_goes_but_a_stock_phrase_stays(spark):
     assert cleaned(spark, texts) == [(texts[0], []), ("Read more.\nOther. \nEnd.", [span])]
 
 
+def test_known_exclamations_in_a_new_order_are_no_repeat_but_their_copy_is(spark):
+    words = [f"{word.strip('.')}!!" for word in prose(60, 0).split()]
+    texts = [" ".join(words), " ".join(reversed(words)), " ".join(words)]
+    assert [text for text, _ in cleaned(spark, texts)] == [*texts[:2], ""]
+
+
 def test_rank_decides_before_the_id_and_nulls_come_last(spark):
     docs = documents(spark, [(0, "x", None), (None, "x", "a"), (1, "x", "b"), (2, "x", "a")])
     found = remove_repeated_passages(docs, min_words=1, rank=F.col("lang"))
