@@ -1,22 +1,25 @@
 """Removing repeated passages by hashing lines, paragraphs or the sentences within lines.
 
 Each text is cut into units, and only their digests and offsets are shuffled. Of all units with one
-digest the earliest stays. Texts then meet their own repeats in a single join.
+digest the earliest stays. Where a passage starts or ends inside a sentence, runs of words carry it
+to its true edges. Texts then meet their own repeats in a join.
 """
 
 import re
 import unicodedata
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.llm.batches import text_slices
 from loanbook.llm.expressions import whole_text
+from loanbook.llm.word_runs import repeated_windows
 from loanbook.operators.scans import min_before, scan
 from loanbook.workspace import scratch_table
 
@@ -28,6 +31,10 @@ UNIT_ENDS = {
 }
 # Shorter fragments recur everywhere, so that any row of them would look like a copied passage.
 MIN_SENTENCE_WORDS = 3
+# Shorter runs of words within sentences recur by chance.
+MIN_RUN_WORDS = 13
+WORD = re.compile(r"\S+")
+RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 CLEANED = pa.struct([("text", pa.string()), ("removed", pa.list_(SPAN))])
 
@@ -43,10 +50,13 @@ def remove_repeated_passages(
     Unicode form. A unit is a repeat if an equal one comes earlier: by ``rank`` and ``doc_id``,
     nulls last, then by a hash of the text and offset.
 
-    Consecutive repeats form a passage, which goes if it has at least ``min_words`` words. That
-    spares headings and stock phrases, which recur without having been copied; 1 removes every
-    repeat. A span's ``start`` and ``end`` count code points of the original text, from 0, with the
-    end excluded.
+    With ``"sentence"``, every run of ``min_words`` words (``MIN_RUN_WORDS`` at least) that occurs
+    earlier is a repeat too, from its first word to its last, even if it holds no whole sentence.
+
+    Consecutive repeats form a passage, which goes if it has at least ``min_words`` words or is the
+    whole text. That spares headings and stock phrases, which recur without having been copied; 1
+    removes every repeat. A span's ``start`` and ``end`` count code points of the original text,
+    from 0, with the end excluded.
 
     Every row is returned. Null and empty texts stay as they are. Rows with the same id and text
     are one document, so they get the same result and are not repeats of each other.
@@ -57,13 +67,15 @@ def remove_repeated_passages(
     if rank is not None:
         key = F.struct(rank.isNull().alias("no_rank"), rank.alias("rank"), key.alias("id"))
 
-    units = scratch_table(_units(docs.select(key.alias("doc"), whole_text().alias("text")), unit))
-    repeats = (
-        _repeats(units)
-        .groupBy("doc")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end", "words"))).alias("repeats"))
-        .where(F.aggregate("repeats.words", F.lit(0), lambda total, n: total + n) >= min_words)
-    )
+    texts = docs.select(key.alias("doc"), whole_text().alias("text"))
+    with _shuffles_released(docs.sparkSession):
+        units = _repeats(scratch_table(_units(texts, unit)))
+        found = scratch_table(units.select("doc", "start", "end", "words"))
+        if unit == "sentence":
+            windows = repeated_windows(texts, _run_words(min_words))
+            found = found.unionByName(windows, allowMissingColumns=True)
+        listed = F.collect_set(F.struct("start", "end", "words")).alias("repeats")
+        repeats = scratch_table(found.groupBy("doc").agg(listed))
     joined = docs.select(key.alias("doc"), F.struct("*").alias("row")).join(repeats, "doc", "left")
     # Only the texts that may lose something are sent to Python.
     suspect = F.when(F.col("repeats").isNotNull(), whole_text("row.text"))
@@ -73,6 +85,17 @@ def remove_repeated_passages(
     return cut.select(row.alias("row")).select("row.*")
 
 
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free a step's shuffles once its result is stored, so that they do not pile up."""
+    before = spark.conf.get(RELEASE_SETTING, "false")
+    spark.conf.set(RELEASE_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(RELEASE_SETTING, before)
+
+
 def _units(docs: DataFrame, unit: str) -> DataFrame:
     """``(doc, digest, start, end, words)`` for every unit that has a word."""
     ends = re.compile(UNIT_ENDS[unit])
@@ -127,18 +150,39 @@ def _cleaned(text: Column, repeats: Column, min_words: int) -> Column:
 def _cut_out(text: str | None, repeats: list[dict] | None, min_words: int) -> tuple:
     if text is None:
         return None, []
-    passages = []
-    for unit in repeats:
-        if passages and passages[-1]["end"] == unit["start"]:
-            passages[-1].update(end=unit["end"], words=passages[-1]["words"] + unit["words"])
-        else:
-            passages.append(unit)
-
-    removed = []
-    for start, end in ((p["start"], p["end"]) for p in passages if p["words"] >= min_words):
+    removed, length = [], len(text.strip())
+    for start, end, words in _passages(text, repeats, _run_words(min_words)):
+        if end - start >= length and not (text[:start] + text[end:]).strip():
+            return "", [(0, len(text))]
+        if words < min_words:
+            continue
         # Taking the end of a line must leave the line break, or two lines would run together.
         last = start + len(text[start:end].rstrip())
         mid_line = start > 0 and text[start - 1] != "\n"
         removed.append((start, last if mid_line and "\n" in text[last:end] else end))
     kept = zip([0, *(end for _, end in removed)], [*(start for start, _ in removed), len(text)])
     return "".join(text[start:end] for start, end in kept), removed
+
+
+def _passages(text: str, repeats: list[dict], width: int) -> list[tuple[int, int, int]]:
+    """The offsets of each row of repeats that touch or overlap, and the sum of their words.
+
+    A repeat without ``words`` is a range of windows of ``width`` words. Only these overlap, and
+    each is long enough alone, so words that are counted twice decide nothing.
+    """
+    spans = [(r["start"], r["end"], r["words"]) for r in repeats if r["words"]]
+    if windows := [r for r in repeats if not r["words"]]:
+        offsets = [*(word.start() for word in WORD.finditer(text)), len(text)]
+        spans += [(offsets[w["start"]], offsets[w["end"] - 1 + width], width) for w in windows]
+    passages = []
+    for start, end, words in sorted(spans):
+        if passages and start <= passages[-1][1]:
+            first, last, before = passages[-1]
+            passages[-1] = first, max(last, end), before + words
+        else:
+            passages.append((start, end, words))
+    return passages
+
+
+def _run_words(min_words: int) -> int:
+    return max(min_words, MIN_RUN_WORDS)

@@ -42,6 +42,45 @@ def test_a_passage_inside_a_line_goes_but_a_stock_phrase_stays(spark):
     assert cleaned(spark, texts) == [(texts[0], []), ("Read more.\nOther. \nEnd.", [span])]
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("sentence_words", [24, 200])
+def test_a_passage_that_starts_and_ends_inside_sentences_goes_to_the_word(spark, sentence_words):
+    texts, expected = [], []
+    for length in [29, 30, *range(51, 61)]:
+        plain = prose(100, length).replace(".", "").split()
+        words = [word + "." * (n % sentence_words == 0) for n, word in enumerate(plain, 1)]
+        before, after = prose(5, 100 + length) + " ", prose(5, 200 + length)
+        copy = before + " ".join(words[5 : 5 + length]).upper() + " " + after
+        # The passage's middle sentence first occurs without the words around it.
+        earlier = [" ".join(words[24:48]) + "\n" + prose(5, 300 + length), " ".join(words)]
+        cut = (before + after, [(len(before), len(copy) - len(after))])
+        texts += [*earlier, copy]
+        expected += [*((text, []) for text in earlier), cut if length >= 30 else (copy, [])]
+    assert cleaned(spark, texts) == expected
+
+
+def test_runs_of_words_equal_a_single_pass_over_all_windows(spark):
+    draw = random.Random(0)
+    pool = prose(300, 0).replace(".", "").split() + ["la", "di"] * 30
+    starts = [draw.choices(range(len(pool)), k=3) for _ in range(100)]
+    docs = [[w for n in some for w in pool[n : n + draw.randint(20, 70)]] for some in starts]
+    seen, expected = set(), []
+    for words in docs:
+        gone = set()
+        for n in range(len(words) - 29):
+            if (window := tuple(words[n : n + 30])) in seen:
+                gone.update(range(n, n + 30))
+            seen.add(window)
+        expected.append([word for n, word in enumerate(words) if n not in gone])
+    assert [text.split() for text, _ in cleaned(spark, map(" ".join, docs))] == expected
+
+
+def test_a_short_text_that_is_repeated_whole_goes(spark):
+    short = prose(12, 0)
+    texts = [short, f"\n{short}\n", f"{short}\n{prose(5, 1)}"]
+    assert cleaned(spark, texts) == [(short, []), ("", [(0, len(short) + 2)]), (texts[2], [])]
+
+
 def test_known_exclamations_in_a_new_order_are_no_repeat_but_their_copy_is(spark):
     words = [f"{word.strip('.')}!!" for word in prose(60, 0).split()]
     texts = [" ".join(words), " ".join(reversed(words)), " ".join(words)]
