@@ -2,8 +2,10 @@
 
 Spark computes the items' BM25 weights. Every document is cut into overlapping passages, each of
 which queries the index for all items above a threshold. Word order then decides: a retrieved item
-has leaked only if the passage repeats runs of its question and answer. The corpus is scanned and
-never shuffled. A benchmark too large for one index is cut into shards, with one scan for each.
+has leaked only if the passage repeats runs of its question and answer. A quoted question or a long
+excerpt is a leak however little it scores, so these are looked up in an index of their own. The
+corpus is scanned and never shuffled. A benchmark too large for one index is cut into shards, with
+one scan for each.
 """
 
 import math
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.llm.batches import expand_ranges, map_texts, run_starts
+from loanbook.llm.excerpts import ExcerptIndex
 from loanbook.llm.expressions import whole_text
 from loanbook.llm.rows import row_digest
 from loanbook.llm.wand import BlockMaxIndex
@@ -44,6 +47,9 @@ class Criteria:
     ``min_overlap`` is the least share of matched words, in question and answer together. An item
     of fewer than ``run_words`` words cannot be told from chance and matches nothing.
 
+    Whatever its score and overlap, a passage also holds an item if it quotes ``excerpt_words``
+    consecutive words of it, or its whole question, if that has at least ``run_words`` words.
+
     ``shard_words`` is about how many words one index holds. It never changes the result.
     """
 
@@ -53,6 +59,7 @@ class Criteria:
     k1: float = 1.2
     b: float = 0.75
     shard_words: int = 1_000_000
+    excerpt_words: int = 13
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
@@ -150,16 +157,22 @@ class _Searcher:
         postings = lists.flatten()
         terms = postings.field("term").dictionary_encode()
         self._terms = {term: number for number, term in enumerate(terms.dictionary.to_pylist())}
-        self._index = BlockMaxIndex(
+        self._postings = (
             terms.indices.to_numpy().astype(np.int64),
             pc.list_parent_indices(lists).to_numpy(),
             postings.field("weight").to_numpy(),
         )
+        self._index = BlockMaxIndex(*self._postings)
         self._ids = items["item_id"].to_pylist()
         self._questions, self._answers = (
             [[self._terms[word] for word in words.as_py()] for words in items[part]]
             for part in ("question", "answer")
         )
+        self._excerpts = ExcerptIndex(
+            (item, excerpt)
+            for item, parts in enumerate(zip(self._questions, self._answers))
+            for excerpt in _excerpts(*parts, criteria)
+        )
 
     def __call__(self, texts: list[str]) -> list[list[dict]]:
         numbered = [self._numbered(text) for text in texts]
@@ -172,10 +185,14 @@ class _Searcher:
 
         found = [{} for _ in texts]
         queries = self._queries(words, starts, stops)
-        for passage, item, score in sorted(self._index.search(*queries, self._criteria.min_score)):
-            best = found[doc[passage]]
-            leak = self._verify(item, words[starts[passage] : stops[passage]].tolist())
+        retrieved = self._index.search(*queries, self._criteria.min_score)
+        scores = {(passage, item): score for passage, item, score in retrieved}
+        quoted = set(self._excerpts.search(words, starts, stops))
+        for passage, item in sorted(quoted.union(scores)):
+            best, held = found[doc[passage]], words[starts[passage] : stops[passage]]
+            leak = self._verify(item, held.tolist(), (passage, item) in quoted)
             if leak and (item not in best or leak["overlap"] > best[item]["overlap"]):
+                score = scores.get((passage, item)) or self._score(item, held)
                 best[item] = {**leak, "score": round(score, 9), "passage_start": offsets[passage]}
         return [list(best.values()) for best in found]
 
@@ -191,13 +208,19 @@ class _Searcher:
         pairs = np.sort(passage * len(self._terms) + words[known][place])
         return np.divmod(pairs[run_starts(pairs)], len(self._terms))
 
-    def _verify(self, item: int, passage: list[int]) -> dict | None:
+    def _score(self, item: int, passage: np.ndarray) -> float:
+        terms, items, weights = self._postings
+        own = slice(*items.searchsorted([item, item + 1]))
+        return float(weights[own][np.isin(terms[own], passage)].sum())
+
+    def _verify(self, item: int, passage: list[int], quoted: bool) -> dict | None:
         question, answer = self._questions[item], self._answers[item]
         asked, answered = (
             _matched_words(part, passage, self._criteria.run_words) for part in (question, answer)
         )
         overlap = (asked + answered) / (len(question) + len(answer))
-        if overlap < self._criteria.min_overlap or asked + answered < self._criteria.run_words:
+        few = overlap < self._criteria.min_overlap or asked + answered < self._criteria.run_words
+        if few and not quoted:
             return None
         return {
             "item_id": self._ids[item],
@@ -211,6 +234,15 @@ def _words(text: str) -> list[str]:
     return WORD.findall(text.casefold())
 
 
+def _excerpts(question: list[int], answer: list[int], criteria: Criteria) -> set[tuple[int, ...]]:
+    """The runs of words that are each enough to give an item away."""
+    whole = question + answer
+    excerpts = set(zip(*(whole[shift:] for shift in range(criteria.excerpt_words))))
+    if criteria.run_words <= len(question) < criteria.excerpt_words:
+        excerpts.add(tuple(question))
+    return excerpts
+
+
 def _matched_words(part: list[int], passage: list[int], run_words: int) -> int:
     """How many words of ``part`` lie in a run of words that ``passage`` has too."""
     width = min(run_words, len(part))

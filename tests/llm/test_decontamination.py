@@ -70,6 +70,21 @@ def test_edits_are_tolerated_but_word_order_is_verified(spark):
     assert dict(rows_of(leaks, "doc_id", "score"))[1] == pytest.approx(expected)
 
 
+def test_a_question_or_a_long_excerpt_is_a_leak_however_small_its_share(spark):
+    question, answer = prose(6, 3000), prose(120, 3001)
+    words = f"{question} {answer}".split()
+    quotes = [words[:6], words[40:53], words[-29:], words[1:14], words[:5], words[40:52]]
+    texts = [" ".join([prose(120 * n, n), *quote, prose(9, 9)]) for n, quote in enumerate(quotes)]
+    halves = [" ".join(words[60:70]), " ".join(words[70:80])]
+    docs = documents(spark, enumerate(texts + halves)).coalesce(1)
+    benchmark = items(spark, [*ITEMS, (12, question, answer)])
+    leaks = sorted(rows_of(find_leaks(docs, benchmark), "doc_id", "item_id", "overlap", "score"))
+    expected = [(n, 12, len(quote) / len(words)) for n, quote in enumerate(quotes[:4])]
+    assert [leak[:3] for leak in leaks] == expected
+    assert all(0 < score < Criteria().min_score for *_, score in leaks)
+    assert sorted(rows_of(drop_leaks(docs, benchmark), "doc_id")) == [(4,), (5,), (6,), (7,)]
+
+
 def test_the_job_finds_what_a_substring_search_finds(spark, sample_book):
     texts = rows_of(jobs.table(spark, sample_book), "doc_id", "text")
     tests = rows_of(jobs.table(spark, sample_book, "benchmark"))
