@@ -127,6 +127,45 @@ LOOKALIKES = (
     "Mozilla published the source code of its browser.",
 )
 
+# The patterns below read lower-case words and sentence ends, with single spaces between them.
+LICENSE = "licen[cs]es?"
+COMMONS = "(?:cc|creative commons) (?:by|attribution)"
+NAME_PATTERNS = {
+    "agpl": r"affero (?:general public|gpl)|agpl(?:v?\d)?",
+    "apache": rf"apache (?:(?:software )?{LICENSE}|v?[12]|licen[cs]ed)",
+    "bsd": r"(?:\d clause |new |modified |simplified )?bsd",
+    "cc-by": f"{COMMONS}(?! (?:nc|nd|sa|non ?commercial|no ?deriv[a-z]*|share ?alike) )",
+    "cc-by-nc": f"{COMMONS} (?:nc|non ?commercial)",
+    "cc-by-nd": f"{COMMONS} (?:nd|no ?deriv[a-z]*)",
+    "cc-by-sa": f"{COMMONS} (?:sa|share ?alike)",
+    "gpl": rf"general public {LICENSE}|gpl(?:v?\d)?",
+    "lgpl": r"(?:lesser|library) (?:general public|gpl)|lgpl(?:v?\d)?",
+    "mit": rf"(?:mit|expat) (?:(?:style )?{LICENSE}|licen[cs]ed|\.)",
+    "mpl": rf"mozilla public {LICENSE}|mpl(?:v?\d)?",
+    "public-domain": "cc0|creative commons zero|unlicense",
+}
+GRANTING_VERBS = (
+    "(?:re)?licen[cs]e[ds]?|release[ds]?|(?:re)?distribut(?:e[ds]?|able)|publish(?:e[ds])?"
+    "|available|provided?|offer(?:ed)?|shared?|supplied|ship(?:s|ped)?|comes?|falls?|placed|put"
+    "|(?:re)?used?|copy|copied|modify|modified|open sourced?|free software"
+)
+GRANTS = (
+    rf"(?:{GRANTING_VERBS})(?: (?!not |never )[^ .!?]+){{0,8}} under|(?:is|are) under"
+    "|(?:covered|governed) (?:by|under)|subject to|licen[cs]ed (?:as|with)|licen[cs]e is"
+)
+FILLERS = r"the|an?|terms|and|conditions|of|either|gnu|version|v?\d|permissive|standard"
+DENIALS = "not|cannot|never|no longer|[a-z]{1,6}n t"
+
+
+def grant_pattern(family: str) -> str | None:
+    """A pattern for putting a work under a licence of ``family``, if that has a known name."""
+    if not (name := NAME_PATTERNS.get(family)):
+        return None
+    undenied = f"(?<! (?:{DENIALS}))(?<! (?:{DENIALS}) [a-z]{{1,12}})"
+    under = f"(?:{GRANTS})(?: (?:{FILLERS})){{0,12}}"
+    adjective = "(?:is|are)(?=(?: [^ .!?]+){1,6} licen[cs]ed )"
+    return f"{undenied} (?:{under}|{adjective}) (?:{name}) "
+
 
 def labelled_notices() -> list[dict[str, str]]:
     """Every wording above, as a ``family`` and a ``text``."""

@@ -3,7 +3,7 @@
 A multinomial logistic regression over words and word pairs learns from known notices, damaged and
 embedded in prose, and from a bounded sample of the corpus's own paragraphs as the unknown class.
 Held-out examples calibrate its probabilities. A prediction is confirmed if the paragraph holds
-nearly all word pairs of one of that family's notices.
+nearly all word pairs of one of that family's notices, or a granting phrase with the licence's name.
 
 The fitted model is a Spark expression, so scanning needs no Python and no shuffle.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.llm.expressions import constant, let, whole_text
-from loanbook.llm.license_notices import UNKNOWN, labelled_notices
+from loanbook.llm.license_notices import UNKNOWN, grant_pattern, labelled_notices
 from loanbook.llm.rows import bounded_sample, uniform
 from loanbook.workspace import scratch_table
 
@@ -80,35 +80,45 @@ class LicenseModel:
         Every paragraph is classified. It is a notice if it is not unknown with at least
         ``min_probability``. A notice has its ``paragraph`` number from 0, the likeliest ``family``
         (the first by name among equals), that family's ``probability``, the ``similarity`` to its
-        closest template, and is ``confirmed`` from ``min_similarity`` on. Null and empty texts
-        have no notices. Rows are independent, so ids and repeats do not matter.
+        closest template, and is ``confirmed`` from ``min_similarity`` on, or if a sentence grants
+        that licence by name, as in "available under the MIT License". In a paragraph that speaks
+        of licensing, such a grant is a notice whatever its probability. Null and empty texts have
+        no notices. Rows are independent, so ids and repeats do not matter.
         """
         names = constant(self.families, "array<string>")
         templates = constant(self.templates, "array<array<array<long>>>")
+        grants = constant([grant_pattern(family) for family in self.families], "array<string>")
 
-        def judged(words: Column, number: Column) -> Column:
+        def judged(text: Column, number: Column) -> Column:
+            return let(_words(text), lambda words: classified(text, words, number))
+
+        def classified(text: Column, words: Column, number: Column) -> Column:
             def notice(chances: Column) -> Column:
                 known = F.slice(chances, 2, len(self.families))
                 label = F.array_position(known, F.array_max(known)).cast("int")
+                granted = _granted(text, grants[label])
                 found = F.struct(
                     number.alias("paragraph"),
                     names[label].alias("family"),
                     F.array_max(known).alias("probability"),
                     _similarity(words, templates[label]).alias("similarity"),
+                    granted.alias("confirmed"),
                 )
-                return F.when(1 - chances[0] >= min_probability, found)
+                explicit = F.when(text.contains("licen"), granted)
+                return F.when((1 - chances[0] >= min_probability) | explicit, found)
 
             return F.when(F.size(words) > 0, let(_softmax(self._logits(_grams(words))), notice))
 
         def concluded(found: Column) -> Column:
             notices = F.transform(
-                found, lambda n: n.withField("confirmed", n.similarity >= min_similarity)
+                found,
+                lambda n: n.withField("confirmed", n.confirmed | (n.similarity >= min_similarity)),
             )
             confirmed = F.filter(notices, lambda notice: notice.confirmed)["family"]
             row = F.col("row").withField("notices", notices)
             return row.withField("licenses", F.sort_array(F.array_distinct(confirmed)))
 
-        verdicts = F.transform(F.transform(_paragraphs("row.text"), _words), judged)
+        verdicts = F.transform(_paragraphs("row.text"), judged)
         rows = docs.select(F.struct("*").alias("row"))
         return rows.select(F.inline(F.transform(F.array(F.array_compact(verdicts)), concluded)))
 
@@ -229,6 +239,13 @@ def _similarity(words: Column, templates: Column) -> Column:
     return F.coalesce(F.array_max(let(relevant, shares)), F.lit(0.0))
 
 
+def _granted(text: Column, pattern: Column) -> Column:
+    """Whether the words and sentence ends of ``text`` match ``pattern``, which may be null."""
+    tokens = F.regexp_extract_all(text, F.lit(rf"{WORD}|[.!?](?=\s)"), 0)
+    spaced = F.concat(F.lit(" "), F.array_join(tokens, " "), F.lit(" . "))
+    return F.coalesce(F.regexp_like(spaced, pattern), F.lit(False))
+
+
 def _softmax(logits: Column) -> Column:
     def normalised(odds: Column) -> Column:
         total = F.aggregate(odds, F.lit(0.0), lambda a, b: a + b)

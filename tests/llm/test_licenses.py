@@ -36,6 +36,20 @@ UNSEEN = {
     "An Apache helicopter flew over the MIT campus.": None,
     "This font is licensed under the Open Font License.": None,
 }
+# Made up for the test; none of these sentences holds a whole training notice.
+UNFRAMED = {
+    "This code is available under the MIT License.": "mit",
+    "The library is MIT-licensed.": "mit",
+    "You may use these files under the terms of the Apache License 2.0.": "apache",
+    "The tool is covered by version 3 of the GNU General Public License.": "gpl",
+    "The plugin comes under the GNU Lesser General Public Licence.": "lgpl",
+    "We share our photos under CC BY-NC 4.0.": "cc-by-nc",
+    "The parser is provided to you under a 3-clause BSD license.": "bsd",
+    "This code is not available under the MIT License.": None,
+    "This code isn't currently available under the MIT License.": None,
+    "The MIT License is shorter than most.": None,
+    "A guide is available. Under the GNU General Public License, authors have duties.": None,
+}
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +64,11 @@ def test_unseen_wordings_get_their_family_or_none(spark, model):
     assert sum(chances) / len(chances) > 0.9
 
 
+def test_a_granting_phrase_with_the_name_confirms_a_notice(spark, model):
+    found = rows_of(model.scan(documents(spark, enumerate(UNFRAMED))), "text", "licenses")
+    assert dict(found) == {text: [family] if family else [] for text, family in UNFRAMED.items()}
+
+
 def test_notices_are_found_when_wrapped_embedded_or_last(spark, model):
     wrapped = "# Redistribution and use in source and binary forms, with or without\n#"
     texts = [
