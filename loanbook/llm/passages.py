Substring dedup: key documents by id alone when ids are unique

Symptom: repeated_passages shuffled 587 MB, written and read, for 0.10 GB of documents.
Evidence: 7.4 million unit, anchor and window rows (261 MB) each carried a struct with a hash of the text, which only tells apart rows that share an id or have none.
Fix: look at the id column once, and use the id as the key if it is unique and never null; other inputs keep the full key.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 776 -> 954 s, shuffle 3.78 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.87 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 8012 -> 6059 s, shuffle 39.38 -> 22.15 GB, spill 0.10 -> 0.00 GB, read 43.19 -> 28.96 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 268 -> 302 MB; with hot keys, at 0.6 GB of input CPU 1276 -> 649 s, shuffle 1.32 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 0.93 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -63,9 +63,7 @@ def remove_repeated_passages(
     """
     if unit not in UNIT_ENDS:
         raise ValueError(f"unit must be one of {tuple(UNIT_ENDS)}, not {unit!r}")
-    key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("hash"))
-    if rank is not None:
-        key = F.struct(rank.isNull().alias("no_rank"), rank.alias("rank"), key.alias("id"))
+    key = _document_key(_has_unique_ids(docs), rank)
 
     texts = docs.select(key.alias("doc"), whole_text().alias("text"))
     with _shuffles_released(docs.sparkSession):
@@ -85,6 +83,22 @@ def remove_repeated_passages(
     return cut.select(row.alias("row")).select("row.*")
 
 
+def _has_unique_ids(docs: DataFrame) -> bool:
+    """Whether every row has a ``doc_id`` that no other row has."""
+    ids = docs.groupBy("doc_id").count()
+    return ids.where(F.isnull("doc_id") | (F.col("count") > 1)).isEmpty()
+
+
+def _document_key(unique_ids: bool, rank: Column | None) -> Column:
+    """What identifies and orders documents. It is shuffled with every digest, so keep it short."""
+    key = F.col("doc_id")
+    if not unique_ids:
+        key = F.struct(key.isNull().alias("no_id"), key, F.xxhash64("text").alias("hash"))
+    if rank is not None:
+        key = F.struct(rank.isNull().alias("no_rank"), rank.alias("rank"), key.alias("id"))
+    return key
+
+
 @contextmanager
 def _shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Let Spark free a step's shuffles once its result is stored, so that they do not pile up."""

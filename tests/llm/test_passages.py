@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanbook.llm import jobs
 from loanbook.llm.passages import remove_repeated_passages
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, physical_plan, rows_of
 from tests.llm.corpus import ODD_ROWS, assert_extras_survive, documents, prose
 
 
@@ -114,3 +114,21 @@ def test_odd_rows_are_not_their_own_repeats(odd_docs, no_docs):
     assert_same_rows(rows_of(found, "doc_id", "text", "removed"), expected)
     assert_extras_survive(found, "removed")
     assert remove_repeated_passages(no_docs).isEmpty()
+
+
+def test_documents_with_unique_ids_are_not_keyed_by_a_hash_of_their_text(spark):
+    found = remove_repeated_passages(documents(spark, [(2, "x"), (1, "x")]), unit="line")
+    assert "xxhash64" not in physical_plan(found)
+    assert dict(rows_of(found, "doc_id", "text")) == {1: "x", 2: ""}
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("ids", [(1, 2, 3, 4, 5), (1, None, 3, 4, 5), (1, 2, 2, 2, 2)])
+def test_only_the_later_text_is_cut_whether_ids_are_unique_missing_or_shared(spark, ids):
+    passage, opening = prose(45, 0), prose(5, 1) + " "
+    texts = [passage, opening + passage, prose(60, 2), "", None]
+    expected = [(doc_id, text, []) for doc_id, text in zip(ids, texts)]
+    expected[1] = (ids[1], opening, [(len(opening), len(texts[1]))])
+    found = remove_repeated_passages(documents(spark, zip(ids, texts)))
+    rows = [(row.doc_id, row.text, list(map(tuple, row.removed))) for row in found.collect()]
+    assert_same_rows(rows, expected)
