Substring dedup: send repeats as bare offsets

Symptom: repeated_passages shuffled 525 MB, written and read, for 0.10 GB of documents.
Evidence: each repeated unit and window range travelled as its own (start, end, words) record, once to be grouped and once to be joined (91 MB); every unit also took its end and word count through the digest shuffle (62 MB).
Fix: units carry only their start and are measured when the text is cut; window ranges that touch are merged as they are grouped.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 776 -> 954 s, shuffle 3.78 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.87 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 8012 -> 6059 s, shuffle 39.38 -> 22.15 GB, spill 0.10 -> 0.00 GB, read 43.19 -> 28.96 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 268 -> 302 MB; with hot keys, at 0.6 GB of input CPU 1276 -> 649 s, shuffle 1.32 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 0.93 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from loanbook.llm.batches import text_slices
 from loanbook.llm.expressions import whole_text
-from loanbook.llm.word_runs import repeated_windows
+from loanbook.llm.word_runs import merged_ranges, repeated_windows
 from loanbook.operators.scans import min_before, scan
 from loanbook.workspace import scratch_table
 
@@ -68,16 +68,18 @@ def remove_repeated_passages(
     texts = docs.select(key.alias("doc"), whole_text().alias("text"))
     with _shuffles_released(docs.sparkSession):
         units = _repeats(scratch_table(_units(texts, unit)))
-        found = scratch_table(units.select("doc", "start", "end", "words"))
+        found = scratch_table(units.select("doc", F.col("start").alias("unit_start")))
+        listed = [F.collect_set("unit_start").alias("unit_starts")]
         if unit == "sentence":
             windows = repeated_windows(texts, _run_words(min_words))
             found = found.unionByName(windows, allowMissingColumns=True)
-        listed = F.collect_set(F.struct("start", "end", "words")).alias("repeats")
-        repeats = scratch_table(found.groupBy("doc").agg(listed))
+            listed.append(merged_ranges().alias("windows"))
+        repeats = scratch_table(found.groupBy("doc").agg(F.struct(*listed).alias("repeats")))
     joined = docs.select(key.alias("doc"), F.struct("*").alias("row")).join(repeats, "doc", "left")
     # Only the texts that may lose something are sent to Python.
     suspect = F.when(F.col("repeats").isNotNull(), whole_text("row.text"))
-    cut = joined.select("row", _cleaned(suspect, F.col("repeats"), min_words).alias("cleaned"))
+    cleaned = _cleaned(suspect, F.col("repeats"), unit, min_words)
+    cut = joined.select("row", cleaned.alias("cleaned"))
     row = F.col("row").withField("text", F.coalesce("cleaned.text", "row.text"))
     row = row.withField("removed", F.col("cleaned.removed"))
     return cut.select(row.alias("row")).select("row.*")
@@ -111,25 +113,29 @@ def _shuffles_released(spark: SparkSession) -> Iterator[None]:
 
 
 def _units(docs: DataFrame, unit: str) -> DataFrame:
-    """``(doc, digest, start, end, words)`` for every unit that has a word."""
+    """``(doc, digest, start)`` for every unit that has a word."""
     ends = re.compile(UNIT_ENDS[unit])
 
     def describe(texts: list[str]) -> Iterator[tuple[int, ...]]:
         for number, text in enumerate(texts):
             for start, end in _spans(text, ends):
-                if words := unicodedata.normalize("NFKC", text[start:end]).casefold().split():
+                if words := _words(text[start:end]):
                     digest = xxhash.xxh3_64_intdigest(" ".join(words).encode()) - 2**63
-                    yield number, digest, start, end, len(words)
+                    yield number, digest, start
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in text_slices(batch["text"]):
-                owner, digest, *sizes = np.fromiter(describe(texts), (np.int64, 5)).T
-                columns = [batch["doc"].take(first + owner), digest, *np.int32(sizes)]
-                yield pa.record_batch(columns, names=["doc", "digest", "start", "end", "words"])
+                owner, digest, start = np.fromiter(describe(texts), (np.int64, 3)).T
+                columns = [batch["doc"].take(first + owner), digest, np.int32(start)]
+                yield pa.record_batch(columns, names=["doc", "digest", "start"])
 
     doc_type = docs.schema["doc"].dataType.simpleString()
-    return docs.mapInArrow(cut, f"doc {doc_type}, digest long, start int, end int, words int")
+    return docs.mapInArrow(cut, f"doc {doc_type}, digest long, start int")
+
+
+def _words(text: str) -> list[str]:
+    return unicodedata.normalize("NFKC", text).casefold().split()
 
 
 def _spans(text: str, ends: re.Pattern) -> Iterator[tuple[int, int]]:
@@ -152,20 +158,22 @@ def _repeats(units: DataFrame) -> DataFrame:
     return ordered.where(F.col("earliest") < place)
 
 
-def _cleaned(text: Column, repeats: Column, min_words: int) -> Column:
+def _cleaned(text: Column, repeats: Column, unit: str, min_words: int) -> Column:
+    ends = re.compile(UNIT_ENDS[unit])
+
     @F.arrow_udf("struct<text: string, removed: array<struct<start: int, end: int>>>")
     def without_repeats(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = (_cut_out(t.as_py(), s.as_py(), min_words) for t, s in zip(texts, spans))
+        rows = (_cut_out(t.as_py(), s.as_py(), ends, min_words) for t, s in zip(texts, spans))
         return pa.array(rows, CLEANED, size=len(texts))
 
     return without_repeats(text, repeats)
 
 
-def _cut_out(text: str | None, repeats: list[dict] | None, min_words: int) -> tuple:
+def _cut_out(text: str | None, repeats: dict | None, ends: re.Pattern, min_words: int) -> tuple:
     if text is None:
         return None, []
     removed, length = [], len(text.strip())
-    for start, end, words in _passages(text, repeats, _run_words(min_words)):
+    for start, end, words in _passages(text, repeats, ends, _run_words(min_words)):
         if end - start >= length and not (text[:start] + text[end:]).strip():
             return "", [(0, len(text))]
         if words < min_words:
@@ -178,14 +186,17 @@ def _cut_out(text: str | None, repeats: list[dict] | None, min_words: int) -> tu
     return "".join(text[start:end] for start, end in kept), removed
 
 
-def _passages(text: str, repeats: list[dict], width: int) -> list[tuple[int, int, int]]:
+def _passages(text: str, repeats: dict, ends: re.Pattern, width: int) -> list[tuple[int, int, int]]:
     """The offsets of each row of repeats that touch or overlap, and the sum of their words.
 
-    A repeat without ``words`` is a range of windows of ``width`` words. Only these overlap, and
-    each is long enough alone, so words that are counted twice decide nothing.
+    Units are known only by their starts, and are measured here, where the text is at hand.
+    ``windows`` are ranges of windows of ``width`` words. Only these overlap, and each is long
+    enough alone, so words that are counted twice decide nothing.
     """
-    spans = [(r["start"], r["end"], r["words"]) for r in repeats if r["words"]]
-    if windows := [r for r in repeats if not r["words"]]:
+    repeated = set(repeats["unit_starts"])
+    units = [(start, end) for start, end in _spans(text, ends) if start in repeated]
+    spans = [(start, end, len(_words(text[start:end]))) for start, end in units]
+    if windows := repeats.get("windows"):
         offsets = [*(word.start() for word in WORD.finditer(text)), len(text)]
         spans += [(offsets[w["start"]], offsets[w["end"] - 1 + width], width) for w in windows]
     passages = []

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.llm.batches import expand_ranges, run_starts, text_slices
@@ -41,7 +41,7 @@ def repeated_windows(texts: DataFrame, width: int) -> DataFrame:
         later.where(~copied)
         .select(F.inline(F.array(stretch, "earliest")))
         .groupBy("doc")
-        .agg(F.collect_set(F.struct("start", "end")).alias("stretches"))
+        .agg(merged_ranges().alias("stretches"))
     )
     place = F.struct("doc", "start")
     windows = scratch_table(_windows(texts.join(unsettled, "doc"), width))
@@ -51,6 +51,18 @@ def repeated_windows(texts: DataFrame, width: int) -> DataFrame:
     return later.where(copied).select(columns).union(single.select(columns))
 
 
+def merged_ranges() -> Column:
+    """An aggregate of a group's ``(start, end)`` ranges, in order, with those that touch joined.
+
+    Ranges may be given twice, but must not overlap otherwise or be empty.
+    """
+    starts, ends = F.collect_set("start"), F.collect_set("end")
+    return F.arrays_zip(
+        F.sort_array(F.array_except(starts, ends)).alias("start"),
+        F.sort_array(F.array_except(ends, starts)).alias("end"),
+    )
+
+
 def _stretches(texts: DataFrame, width: int) -> DataFrame:
     """``(doc, anchor, digest, start, end)`` for each row of windows around one anchor."""
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loanbook.llm import jobs
 from loanbook.llm.passages import remove_repeated_passages
+from loanbook.llm.word_runs import merged_ranges
 from tests.helpers import assert_same_rows, physical_plan, rows_of
 from tests.llm.corpus import ODD_ROWS, assert_extras_survive, documents, prose
 
@@ -132,3 +133,15 @@ def test_only_the_later_text_is_cut_whether_ids_are_unique_missing_or_shared(spa
     found = remove_repeated_passages(documents(spark, zip(ids, texts)))
     rows = [(row.doc_id, row.text, list(map(tuple, row.removed))) for row in found.collect()]
     assert_same_rows(rows, expected)
+
+
+def test_ranges_that_touch_or_come_twice_travel_as_one(spark):
+    ranges = [(9, 10), (0, 3), (4, 8), (3, 4), (0, 3), (12, 20), (20, 21)]
+    merged = spark.createDataFrame(ranges, "start int, end int").agg(merged_ranges())
+    assert [(r.start, r.end) for r in merged.first()[0]] == [(0, 8), (9, 10), (12, 21)]
+
+
+def test_words_are_counted_by_unit_where_no_space_parts_the_units(spark):
+    texts = ["甲。乙。丙。", "丁。甲。乙。丙。戊。", "己。甲。乙。庚。"]
+    expected = [(texts[0], []), ("丁。戊。", [(2, 8)]), (texts[2], [])]
+    assert cleaned(spark, texts, min_words=3) == expected
