Substring dedup: shuffle the texts once for both joins

Symptom: repeated_passages shuffled 447 MB, written and read, for 0.10 GB of documents.
Evidence: all texts were shuffled and sorted by document twice, 113 MB each time, to compare windows and again to be cut.
Fix: with unique ids, partition and sort the documents once and checkpoint them for both joins; with repeated or missing ids, keep the joins that Spark can split on a hot key.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 776 -> 954 s, shuffle 3.78 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.87 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 8012 -> 6059 s, shuffle 39.38 -> 22.15 GB, spill 0.10 -> 0.00 GB, read 43.19 -> 28.96 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 268 -> 302 MB; with hot keys, at 0.6 GB of input CPU 1276 -> 649 s, shuffle 1.32 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 0.93 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -8,7 +8,7 @@ to its true edges. Texts then meet their own repeats in a join.
 import re
 import unicodedata
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -21,7 +21,7 @@ from loanbook.llm.batches import text_slices
 from loanbook.llm.expressions import whole_text
 from loanbook.llm.word_runs import merged_ranges, repeated_windows
 from loanbook.operators.scans import min_before, scan
-from loanbook.workspace import scratch_table
+from loanbook.workspace import checkpoint, scratch_table
 
 # What ends each kind of unit. The white space that follows belongs to the unit.
 UNIT_ENDS = {
@@ -63,19 +63,26 @@ def remove_repeated_passages(
     """
     if unit not in UNIT_ENDS:
         raise ValueError(f"unit must be one of {tuple(UNIT_ENDS)}, not {unit!r}")
-    key = _document_key(_has_unique_ids(docs), rank)
+    unique_ids = _has_unique_ids(docs)
+    key = _document_key(unique_ids, rank)
 
     texts = docs.select(key.alias("doc"), whole_text().alias("text"))
+    rows = docs.select(key.alias("doc"), F.struct("*").alias("row"))
     with _shuffles_released(docs.sparkSession):
         units = _repeats(scratch_table(_units(texts, unit)))
         found = scratch_table(units.select("doc", F.col("start").alias("unit_start")))
         listed = [F.collect_set("unit_start").alias("unit_starts")]
         if unit == "sentence":
+            # Texts are joined twice, to compare windows and to be cut. One shuffle serves both,
+            # unless a key may be hot: Spark can only split a join that makes its own shuffles.
+            if unique_ids:
+                rows = _partitioned_by_doc(rows)
+                texts = rows.select("doc", whole_text("row.text").alias("text"))
             windows = repeated_windows(texts, _run_words(min_words))
             found = found.unionByName(windows, allowMissingColumns=True)
             listed.append(merged_ranges().alias("windows"))
         repeats = scratch_table(found.groupBy("doc").agg(F.struct(*listed).alias("repeats")))
-    joined = docs.select(key.alias("doc"), F.struct("*").alias("row")).join(repeats, "doc", "left")
+    joined = rows.join(repeats, "doc", "left")
     # Only the texts that may lose something are sent to Python.
     suspect = F.when(F.col("repeats").isNotNull(), whole_text("row.text"))
     cleaned = _cleaned(suspect, F.col("repeats"), unit, min_words)
@@ -101,15 +108,32 @@ def _document_key(unique_ids: bool, rank: Column | None) -> Column:
     return key
 
 
-@contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+def _partitioned_by_doc(rows: DataFrame) -> DataFrame:
+    """``rows``, stored so that joins on ``doc`` need neither shuffle nor sort them."""
+    spark = rows.sparkSession
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    # Keys read from Parquet have nullable fields. Casting to match in a join would shuffle again.
+    doc = F.col("doc").cast(rows.schema["doc"].dataType.simpleString())
+    dealt = rows.withColumn("doc", doc).repartition(partitions, "doc")
+    # The checkpoint of an adaptive plan forgets its partitioning.
+    with _setting(spark, "spark.sql.adaptive.enabled", "false"):
+        return checkpoint(dealt.sortWithinPartitions("doc"))
+
+
+def _shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
     """Let Spark free a step's shuffles once its result is stored, so that they do not pile up."""
-    before = spark.conf.get(RELEASE_SETTING, "false")
-    spark.conf.set(RELEASE_SETTING, "true")
+    return _setting(spark, RELEASE_SETTING, "true")
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(RELEASE_SETTING, before)
+        spark.conf.set(name, before)
 
 
 def _units(docs: DataFrame, unit: str) -> DataFrame:

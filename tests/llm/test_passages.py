@@ -1,6 +1,8 @@
 """Repeated passages go, their first occurrence stays, and the offsets say what went."""
 
 import random
+import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,8 +10,14 @@ from pyspark.sql import functions as F
 from loanbook.llm import jobs
 from loanbook.llm.passages import remove_repeated_passages
 from loanbook.llm.word_runs import merged_ranges
-from tests.helpers import assert_same_rows, physical_plan, rows_of
-from tests.llm.corpus import ODD_ROWS, assert_extras_survive, documents, prose
+from tests.helpers import assert_same_rows, physical_plan, rows_of, settings
+from tests.llm.corpus import (
+    ODD_ROWS,
+    assert_extras_survive,
+    documents,
+    prose,
+    with_clashing_columns,
+)
 
 
 def cleaned(spark, texts, **options):
@@ -145,3 +153,35 @@ def test_words_are_counted_by_unit_where_no_space_parts_the_units(spark):
     texts = ["甲。乙。丙。", "丁。甲。乙。丙。戊。", "己。甲。乙。庚。"]
     expected = [(texts[0], []), ("丁。戊。", [(2, 8)]), (texts[2], [])]
     assert cleaned(spark, texts, min_words=3) == expected
+
+
+def shuffles_rows(result):
+    """Whether the last step of the plan shuffles the documents themselves."""
+    return bool(re.search(r"\) Exchange\nInput .*\brow#", physical_plan(result)))
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("ranked", [False, True])
+def test_texts_are_not_shuffled_again_to_be_cut(spark, ranked):
+    text = prose(40, 0)
+    docs = with_clashing_columns(documents(spark, [(1, text, None), (2, text, "a"), (3, None)]))
+    found = remove_repeated_passages(docs, rank=F.col("lang") if ranked else None)
+    assert not shuffles_rows(found)
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    first, second = (2, 1) if ranked else (1, 2)
+    assert dict(rows_of(found, "doc_id", "text")) == {first: text, second: "", 3: None}
+    assert_extras_survive(found, "removed")
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_row_that_is_repeated_very_often_is_cut_in_several_tasks(spark):
+    text = prose(40, 0)
+    docs = documents(spark, [(1, text), *[(2, text)] * 2000]).repartition(4)
+    tiny_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    with settings(spark, tiny_tasks):
+        found = remove_repeated_passages(docs)
+        assert Counter(row[:2] for row in rows_of(found)) == {(1, text): 1, (2, ""): 2000}
+    assert "skew=true" in physical_plan(found)
